@@ -60,12 +60,21 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
 
 
-def header_table(lines: DataFrame) -> DataFrame:
-    """One row per file: its line count, cleaned header and each column's field position."""
-    headers = lines.groupBy("file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
-    )
+def header_table(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+    """One row per file: its line count, cleaned header and each column's field position.
+
+    The header is line 1 of `lines`, or, when given, the `line` of the file in
+    `header_lines` (file, line), as when headers arrived in earlier batches.
+    """
+    if header_lines is None:
+        headers = lines.groupBy("file").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
+        )
+    else:
+        counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
+        known = header_lines.groupBy("file").agg(F.max("line").alias("header_line"))
+        headers = counts.join(known, "file", "left")
     fields = F.transform(split_fields(clean_text(F.col("header_line"))), unquote)
     out = headers.select(
         "file",
@@ -85,16 +94,21 @@ def _number(raw: Column, kind: str) -> tuple[Column, Column]:
     return F.when(~missing, value), ~missing & value.isNull()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with `kind` ('header', 'blank', 'row' or 'bad'), `reason` and parsed values."""
-    meta = header_table(lines)
+def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+    """Every line with `kind` ('header', 'blank', 'row' or 'bad'), `reason` and parsed values.
+
+    `header_lines`, if given, supplies each file's header (file, line) instead
+    of line 1 of `lines`.
+    """
+    meta = header_table(lines, header_lines)
     values = ["header_text", "n_fields", *[f"pos_{name}" for name, _ in INPUT_COLUMNS]]
     joined = attach_by_key(lines, meta, ["file"], weight="n_lines", values=values)
     text = clean_text(F.col("line"))
-    with_text = joined.withColumn("_text", text).withColumn("_fields", split_fields(F.col("_text")))
-    # Raw field text first, in its own projection: each raw value is read by
-    # several later expressions, and one projection for everything would
-    # outgrow the size limit of generated code.
+    with_text = joined.withColumn("_text", text).withColumn("_split", split_fields(F.col("_text")))
+    # Fields are unquoted once, as an array, and raw values get their own
+    # projection: inlining the unquoting per column would outgrow the size
+    # limit of generated code.
+    with_text = with_text.withColumn("_fields", F.transform(F.col("_split"), unquote))
     raws = with_text.select(
         *LINE_COLUMNS,
         "_text",
@@ -104,7 +118,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[
             F.when(
                 F.col(f"pos_{name}") > 0,
-                unquote(F.try_element_at(F.col("_fields"), F.when(F.col(f"pos_{name}") > 0, F.col(f"pos_{name}")))),
+                F.try_element_at(F.col("_fields"), F.when(F.col(f"pos_{name}") > 0, F.col(f"pos_{name}"))),
             ).alias(f"_raw_{name}")
             for name, _ in INPUT_COLUMNS
         ],
