@@ -169,6 +169,7 @@ def bin_at_breaks(df: DataFrame, value: str, breaks: Column, *, include_lowest:
     if include_lowest:
         k = F.when(x == F.element_at(breaks, 1), F.lit(1)).otherwise(k)
     out = df.withColumn("bin", F.when((k >= 1) & (k < n_breaks), k).cast("int"))
-    return out.withColumn("lower", F.element_at(breaks, F.col("bin"))).withColumn(
-        "upper", F.element_at(breaks, F.col("bin") + 1)
+    has_bin = F.col("bin").isNotNull()
+    return out.withColumn("lower", F.when(has_bin, F.try_element_at(breaks, F.col("bin")))).withColumn(
+        "upper", F.when(has_bin, F.try_element_at(breaks, F.col("bin") + 1))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import count_where
 from cohortkit.operators.scan import later_minimum
 from cohortkit.plans import features as ft
+from cohortkit.session import work_dir
 from cohortkit.sources.manifest import classify_lines, parsed_rows, quarantined, read_manifest_lines
 from cohortkit.sources.passengers import INPUT_NAMES, tag_split
 
@@ -124,7 +125,15 @@ def manifest_features(upserted: DataFrame) -> DataFrame:
 
 
 def manifest_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifest_features(upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))))
+    """Parse, merge and derive features from the export lines under `data_dir`.
+
+    The merged passenger rows are checkpointed to the shared checkpoint folder
+    before the features are derived: that is where the job writes its
+    passenger tables, and it keeps the feature plan from repeating the parse.
+    """
+    work_dir(spark)
+    merged = upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))).checkpoint()
+    return manifest_features(merged)
 
 
 def write_manifest_build(lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -142,7 +151,10 @@ def write_manifest_build(lines: DataFrame, out_dir: str) -> dict[str, str]:
     upserted.where(F.col("split") == "test").drop("split", "Survived").write.mode("overwrite").parquet(
         paths["passenger_test"]
     )
-    manifest_features(upserted).write.mode("overwrite").parquet(paths["features"])
+    written = upserted.sparkSession.read.parquet(paths["passenger_train"]).withColumn("split", F.lit("train"))
+    written_test = upserted.sparkSession.read.parquet(paths["passenger_test"]).withColumn("split", F.lit("test"))
+    merged = written.unionByName(written_test, allowMissingColumns=True)
+    manifest_features(merged).write.mode("overwrite").parquet(paths["features"])
     return paths
 
 
