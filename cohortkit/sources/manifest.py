@@ -102,18 +102,25 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
     """
     meta = header_table(lines, header_lines)
     values = ["header_text", "n_fields", *[f"pos_{name}" for name, _ in INPUT_COLUMNS]]
-    joined = attach_by_key(lines, meta, ["file"], weight="n_lines", values=values)
+    # Everything that depends on the line alone is computed before the header
+    # is joined on. Filters on the result are pushed down into that join, and
+    # they then refer to these columns instead of repeating the splitting.
+    # Fields are unquoted once, as an array, which also keeps the generated
+    # code within its size limit.
     text = clean_text(F.col("line"))
-    with_text = joined.withColumn("_text", text).withColumn("_split", split_fields(F.col("_text")))
-    # Fields are unquoted once, as an array, and raw values get their own
-    # projection: inlining the unquoting per column would outgrow the size
-    # limit of generated code.
-    with_text = with_text.withColumn("_fields", F.transform(F.col("_split"), unquote))
-    raws = with_text.select(
+    prepared = lines.select(*LINE_COLUMNS).withColumn("_text", text).withColumn(
+        "_fields", F.transform(split_fields(F.col("_text")), unquote)
+    )
+    prepared = prepared.withColumn("_n", F.size(F.col("_fields"))).withColumn(
+        "_quotes", F.length(F.col("_text")) - F.length(F.regexp_replace(F.col("_text"), '"', ""))
+    )
+    joined = attach_by_key(prepared, meta, ["file"], weight="n_lines", values=values)
+    raws = joined.select(
         *LINE_COLUMNS,
         "_text",
         "header_text",
-        F.size(F.col("_fields")).alias("_n"),
+        "_n",
+        "_quotes",
         "n_fields",
         *[
             F.when(
@@ -137,10 +144,11 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
     for b in bad_numbers[1:]:
         any_bad_number = any_bad_number | b
     typed = raws.select(
-        *LINE_COLUMNS, "_text", "header_text", "_n", "n_fields", any_bad_number.alias("_bad_number"), *parsed
+        *LINE_COLUMNS, "_text", "header_text", "_n", "_quotes", "n_fields", any_bad_number.alias("_bad_number"),
+        *parsed,
     )
 
-    quotes = F.length(F.col("_text")) - F.length(F.regexp_replace(F.col("_text"), '"', ""))
+    quotes = F.col("_quotes")
     is_header = (F.col("line_no") == 1) | (F.col("_text") == F.col("header_text"))
     reason = (
         F.when(quotes % 2 == 1, "unbalanced_quote")
