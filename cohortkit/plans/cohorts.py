@@ -246,3 +246,38 @@ FARE_STATS_BY_CLASS_SQL = ft.with_features(
     "avg(Fare / group_size) AS mean_ind, min(Fare / group_size) AS min_ind, "
     "max(Fare / group_size) AS max_ind FROM features GROUP BY Pclass"
 )
+
+
+# --- further cohorts --------------------------------------------------------------------
+
+
+def rate_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate, labelled rows and all rows per family size (SibSp + Parch + 1)."""
+    rows = ft.row_features(load_combined(spark, data_dir))
+    return rows.groupBy("family_size").agg(
+        label_rate().alias("survival_rate"),
+        F.count("Survived").alias("n_labelled"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
+RATE_BY_FAMILY_SIZE_SQL = ft.with_features(
+    "SELECT family_size, avg(Survived::DOUBLE) AS survival_rate, count(Survived) AS n_labelled, count(*) AS n "
+    "FROM features GROUP BY family_size"
+)
+
+
+def rate_by_embarked_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate and row counts per port of embarkation and class; '' is a port of its own."""
+    rows = load_combined(spark, data_dir)
+    return rows.groupBy("Embarked", "Pclass").agg(
+        label_rate().alias("survival_rate"),
+        F.count("Survived").alias("n_labelled"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
+RATE_BY_EMBARKED_CLASS_SQL = ft.with_combined(
+    "SELECT Embarked, Pclass, avg(Survived::DOUBLE) AS survival_rate, count(Survived) AS n_labelled, "
+    "count(*) AS n FROM tagged GROUP BY Embarked, Pclass"
+)

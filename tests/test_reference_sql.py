@@ -24,6 +24,8 @@ PAIRS = {
     "cohort_rates": (cohorts.cohort_rates_by_sex_class_title, cohorts.COHORT_RATES_SQL),
     "lone_parent_rate": (cohorts.lone_parent_rate, cohorts.LONE_PARENT_RATE_SQL),
     "fare_stats_by_class": (cohorts.fare_stats_by_class, cohorts.FARE_STATS_BY_CLASS_SQL),
+    "rate_by_family_size": (cohorts.rate_by_family_size, cohorts.RATE_BY_FAMILY_SIZE_SQL),
+    "rate_by_embarked_class": (cohorts.rate_by_embarked_class, cohorts.RATE_BY_EMBARKED_CLASS_SQL),
     "master_age_stats": (ages.master_age_stats, ages.MASTER_AGE_STATS_SQL),
     "boys_without_title": (ages.boys_without_title, ages.BOYS_WITHOUT_TITLE_SQL),
     "masters_missing_age": (ages.masters_missing_age, ages.MASTERS_MISSING_AGE_SQL),
