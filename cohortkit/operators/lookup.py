@@ -28,12 +28,15 @@ HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(table: DataFrame, weight: str, *, hot_rows: int = HOT_ROWS,
+def hot_keys(table: DataFrame, weight: str, keys: Sequence[str] = (), *, hot_rows: int = HOT_ROWS,
              max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The heaviest keys of `table` with at least `hot_rows` rows, at most `max_hot_keys`."""
+    """The heaviest keys of `table` with at least `hot_rows` rows, at most `max_hot_keys`.
+
+    Ties are broken by the keys, so a recomputed stage picks the same keys.
+    """
     return (
         table.where(F.col(weight) >= hot_rows)
-        .orderBy(F.col(weight).desc())
+        .orderBy(F.col(weight).desc(), *[F.col(k).asc_nulls_first() for k in keys])
         .limit(max_hot_keys)
     )
 
@@ -61,7 +64,7 @@ def attach_by_key(
     if clash:
         raise ValueError(f"rows already have columns {sorted(clash)}")
 
-    hot_side = hot_keys(table, weight, hot_rows=hot_rows, max_hot_keys=max_hot_keys).select(
+    hot_side = hot_keys(table, weight, keys, hot_rows=hot_rows, max_hot_keys=max_hot_keys).select(
         *[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)],
         *[F.col(v).alias(f"__hv{i}") for i, v in enumerate(values)],
         F.lit(True).alias("__hot"),

@@ -98,7 +98,7 @@ def _duck(folder, sql):
 
 def _folders(root):
     names = ["sf0.001"]
-    odd = os.path.join(os.path.dirname(root), "odd")
+    odd = os.path.join(root, "odd")
     return [f"{root}/{n}" for n in names] + ([odd] if os.path.isdir(odd) else [])
 
 
