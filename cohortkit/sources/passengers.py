@@ -75,3 +75,28 @@ def combine_splits(train: DataFrame, test: DataFrame, *, distinct: bool = True)
 def load_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """`combine_splits` over the tables stored under `data_dir`."""
     return combine_splits(*read_passengers(spark, data_dir))
+
+
+def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Passenger CSV files with a header row, read by the rules of the original exports.
+
+    Blank text stays '' and text `NA` is missing; numbers are missing when blank
+    or `NA`, and a number that does not parse is missing too. Fields may be
+    double-quoted, with doubled quotes inside. Every column is read as text
+    first, so no inference pass is made and all-digit tickets stay text. A file
+    without `Survived` gives null labels.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    cols = []
+    for name, kind in INPUT_COLUMNS:
+        if name not in present:
+            cols.append(F.lit(None).cast(kind).alias(name))
+            continue
+        c = F.col(name)
+        if kind == "string":
+            text = F.coalesce(c, F.lit(""))
+            cols.append(F.when(text != "NA", text).alias(name))
+        else:
+            cols.append(F.when(c != "NA", c.try_cast(kind)).alias(name))
+    return raw.select(*cols)
