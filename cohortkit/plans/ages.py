@@ -21,7 +21,7 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 def master_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, median, mean, sample sd, min and max of raw ages of names titled Master."""
-    rows = load_combined(spark, data_dir).where(matches("Name", patterns.MASTER)).select("Age")
+    rows = load_combined(spark, data_dir, ["Name", "Age"]).where(matches("Name", patterns.MASTER)).select("Age")
     median = exact_quantiles(rows, "Age", [0.5]).scalar()
     return rows.agg(
         F.count(F.lit(1)).alias("n"),
@@ -39,7 +39,7 @@ MASTER_AGE_STATS_SQL = ft.with_combined(
 
 
 def boys_without_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Name", "Sex", "Age"])
     return combined.where(
         (F.col("Sex") == "male") & (F.col("Age") <= 15) & ~matches("Name", patterns.MASTER)
     ).select("PassengerId", "Name", "Age")
@@ -52,7 +52,7 @@ BOYS_WITHOUT_TITLE_SQL = ft.with_combined(
 
 
 def masters_missing_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ft.titled(load_combined(spark, data_dir))
+    rows = ft.titled(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
     return rows.where((F.col("title") == "Master.") & F.col("Age").isNull()).select("PassengerId", "Name", "Pclass")
 
 
@@ -63,7 +63,7 @@ MASTERS_MISSING_AGE_SQL = ft.with_titled(
 
 def mean_age_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputation table: mean known raw age per collapsed title and class."""
-    return ft.age_means(ft.titled(load_combined(spark, data_dir))).select("title", "Pclass", "mean_age", "n_known")
+    return ft.age_means(ft.titled(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))).select("title", "Pclass", "mean_age", "n_known")
 
 
 MEAN_AGE_BY_TITLE_CLASS_SQL = ft.with_titled(
@@ -83,7 +83,7 @@ def summary(rows: DataFrame, value: str, *, approximate: bool = False) -> DataFr
 
 def master_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of imputed ages of passengers titled Master., with ages still missing."""
-    rows = ft.imputed(load_combined(spark, data_dir)).where(F.col("title") == "Master.").select("Age")
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("title") == "Master.").select("Age")
     n_null = rows.agg(count_where(F.col("Age").isNull())).scalar()
     return summary(rows, "Age").withColumn("n_null", n_null)
 
@@ -96,7 +96,7 @@ MASTER_AGE_SUMMARY_SQL = ft.with_features(
 
 
 def girl_recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ft.imputed(load_combined(spark, data_dir))
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
     female = F.col("Sex") == "female"
     return rows.agg(
         count_where(female & (F.col("Age") <= ft.GIRL_MAX_AGE)).alias("n_rule"),
@@ -115,7 +115,7 @@ GIRL_RECODE_AUDIT_SQL = ft.with_features(
 def estimate_flag_fill_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per estimated-age flag after filling; missing ages show as 'imputed'."""
     # The filled flag depends on the raw age alone, so imputation is not needed.
-    rows = ft.flagged(load_combined(spark, data_dir)).withColumn(
+    rows = ft.flagged(load_combined(spark, data_dir, ["Age"])).withColumn(
         "age_estimated", F.coalesce(F.col("age_estimated"), F.lit("imputed"))
     )
     return rows.groupBy("age_estimated").agg(F.count(F.lit(1)).alias("n"))

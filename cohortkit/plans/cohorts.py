@@ -43,7 +43,7 @@ def with_deck(combined: DataFrame) -> DataFrame:
 
 
 def outcome_counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcome_counts(load_combined(spark, data_dir), ["Pclass", "Survived"])
+    return outcome_counts(load_combined(spark, data_dir, ["Pclass"]), ["Pclass", "Survived"])
 
 
 OUTCOME_COUNTS_BY_CLASS_SQL = ft.with_combined(
@@ -52,7 +52,7 @@ OUTCOME_COUNTS_BY_CLASS_SQL = ft.with_combined(
 
 
 def outcome_counts_by_sex_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcome_counts(load_combined(spark, data_dir), ["Sex", "Pclass", "Survived"])
+    return outcome_counts(load_combined(spark, data_dir, ["Sex", "Pclass"]), ["Sex", "Pclass", "Survived"])
 
 
 OUTCOME_COUNTS_BY_SEX_CLASS_SQL = ft.with_combined(
@@ -62,7 +62,7 @@ OUTCOME_COUNTS_BY_SEX_CLASS_SQL = ft.with_combined(
 
 def rate_by_sex_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate by sex and class over labelled rows."""
-    train = load_combined(spark, data_dir).where(F.col("train_test") == "train")
+    train = load_combined(spark, data_dir, ["Sex", "Pclass"]).where(F.col("train_test") == "train")
     return train.groupBy("Sex", "Pclass").agg(
         label_rate().alias("survival_rate"), F.count(F.lit(1)).alias("n")
     )
@@ -89,7 +89,7 @@ FROM (SELECT DISTINCT * FROM passenger_train) GROUP BY Sex
 
 
 def zero_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Name", "Sex", "Pclass", "Ticket", "Fare"])
     return combined.where(F.col("Fare") == 0).select("PassengerId", "Name", "Sex", "Pclass", "Ticket")
 
 
@@ -102,7 +102,7 @@ ZERO_FARE_ROWS_SQL = ft.with_combined(
 
 
 def count_by_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    decks = with_deck(load_combined(spark, data_dir)).where(F.col("deck") != "")
+    decks = with_deck(load_combined(spark, data_dir, ["Cabin"])).where(F.col("deck") != "")
     return decks.groupBy("deck").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -112,7 +112,7 @@ COUNT_BY_DECK_SQL = ft.with_features(
 
 
 def rate_by_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    decks = with_deck(load_combined(spark, data_dir)).where(F.col("deck") != "")
+    decks = with_deck(load_combined(spark, data_dir, ["Cabin"])).where(F.col("deck") != "")
     return decks.groupBy("deck").agg(label_rate().alias("survival_rate"), F.count(F.lit(1)).alias("n"))
 
 
@@ -123,7 +123,7 @@ RATE_BY_DECK_SQL = ft.with_features(
 
 
 def count_by_class_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    decks = with_deck(load_combined(spark, data_dir)).where(F.col("deck") != "")
+    decks = with_deck(load_combined(spark, data_dir, ["Pclass", "Cabin"])).where(F.col("deck") != "")
     return decks.groupBy("Pclass", "deck").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -133,7 +133,7 @@ COUNT_BY_CLASS_DECK_SQL = ft.with_features(
 
 
 def rate_by_class_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    decks = with_deck(load_combined(spark, data_dir)).where(F.col("deck") != "")
+    decks = with_deck(load_combined(spark, data_dir, ["Pclass", "Sex", "Cabin"])).where(F.col("deck") != "")
     return decks.groupBy("Pclass", "deck").agg(
         label_rate().alias("survival_rate"),
         F.avg((F.col("Sex") == "female").cast("double")).alias("female_share"),
@@ -148,7 +148,7 @@ RATE_BY_CLASS_DECK_SQL = ft.with_features(
 
 
 def rate_by_class_sex_deck(spark: SparkSession, data_dir: str) -> DataFrame:
-    decks = with_deck(load_combined(spark, data_dir))
+    decks = with_deck(load_combined(spark, data_dir, ["Pclass", "Sex", "Cabin"]))
     return decks.groupBy("Pclass", "Sex", "deck").agg(label_rate().alias("survival_rate"))
 
 
@@ -160,7 +160,7 @@ RATE_BY_CLASS_SEX_DECK_SQL = ft.with_features(
 
 def deck_preview(spark: SparkSession, data_dir: str, deck: str = "C", n: int = 20) -> DataFrame:
     """The first `n` passengers on `deck` by PassengerId, numbered from 1."""
-    decks = with_deck(load_combined(spark, data_dir)).where(F.col("deck") == deck)
+    decks = with_deck(load_combined(spark, data_dir, ["Name", "Pclass", "Cabin"])).where(F.col("deck") == deck)
     return first_rows(decks, ["PassengerId"], n).select("position", "PassengerId", "Name", "Pclass", "Cabin")
 
 
@@ -174,7 +174,7 @@ DECK_PREVIEW_SQL = ft.with_features(
 
 
 def female_outcomes_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ft.imputed(load_combined(spark, data_dir)).where(F.col("Sex") == "female")
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("Sex") == "female")
     return outcome_counts(rows, ["title", "Survived"])
 
 
@@ -185,7 +185,7 @@ FEMALE_OUTCOMES_BY_TITLE_SQL = ft.with_features(
 
 def cohort_rates_by_sex_class_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, labelled rows, survivors and rate per (Sex, Pclass, title)."""
-    return cohort_rates(ft.imputed(load_combined(spark, data_dir)), ["Sex", "Pclass", "title"])
+    return cohort_rates(ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])), ["Sex", "Pclass", "title"])
 
 
 COHORT_RATES_SQL = ft.with_features(
@@ -201,7 +201,7 @@ LONE_PARENT_TITLES = ["Mr.", "Mrs.", "Miss."]
 
 def lone_parent_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by sex of labelled adults with children aboard and no spouse or siblings."""
-    rows = ft.imputed(load_combined(spark, data_dir)).where(
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass", "SibSp", "Parch"])).where(
         F.col("Survived").isNotNull()
         & (F.col("SibSp") == 0)
         & (F.col("Parch") > 0)
@@ -224,7 +224,7 @@ LONE_PARENT_RATE_SQL = ft.with_features(
 
 def fare_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max of the party fare and of the fare per group member, by class."""
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Pclass", "Ticket", "Fare"])
     stats = ft.ticket_stats(combined).select("Ticket", "group_size")
     rows = attach_by_key(
         combined.select("Pclass", "Ticket", "Fare"), stats, ["Ticket"], weight="group_size",
@@ -253,7 +253,7 @@ FARE_STATS_BY_CLASS_SQL = ft.with_features(
 
 def rate_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate, labelled rows and all rows per family size (SibSp + Parch + 1)."""
-    rows = ft.row_features(load_combined(spark, data_dir))
+    rows = ft.with_family_size(load_combined(spark, data_dir, ["SibSp", "Parch"]))
     return rows.groupBy("family_size").agg(
         label_rate().alias("survival_rate"),
         F.count("Survived").alias("n_labelled"),
@@ -269,7 +269,7 @@ RATE_BY_FAMILY_SIZE_SQL = ft.with_features(
 
 def rate_by_embarked_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate and row counts per port of embarkation and class; '' is a port of its own."""
-    rows = load_combined(spark, data_dir)
+    rows = load_combined(spark, data_dir, ["Embarked", "Pclass"])
     return rows.groupBy("Embarked", "Pclass").agg(
         label_rate().alias("survival_rate"),
         F.count("Survived").alias("n_labelled"),

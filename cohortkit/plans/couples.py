@@ -76,7 +76,7 @@ def complete_pairs(rows: DataFrame, key: str = "last_name") -> DataFrame:
 
 def couple_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with surname, final title and the columns the couple test reads."""
-    rows = ft.row_features(ft.imputed(load_combined(spark, data_dir)))
+    rows = ft.row_features(ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass", "Ticket", "SibSp"])))
     return rows.select("last_name", *MEMBER_FIELDS)
 
 

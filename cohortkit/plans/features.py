@@ -144,10 +144,15 @@ def shared_fate_flags(df: DataFrame) -> DataFrame:
     )
 
 
+def with_family_size(df: DataFrame) -> DataFrame:
+    """Siblings and spouses, plus parents and children, plus the passenger."""
+    return df.withColumn("family_size", F.col("SibSp") + F.col("Parch") + F.lit(1))
+
+
 def row_features(df: DataFrame) -> DataFrame:
     """Family size, deck letter and surname: values of the row alone."""
     return (
-        df.withColumn("family_size", F.col("SibSp") + F.col("Parch") + F.lit(1))
+        with_family_size(df)
         .withColumn("deck", F.substring(F.col("Cabin"), 1, 1))
         .withColumn("last_name", first_match("Name", patterns.SURNAME))
     )

@@ -60,14 +60,14 @@ INCOMPLETE_ROWS_SQL = ft.with_combined(
 
 
 def missing_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_combined(spark, data_dir).where(F.col("Fare").isNull()).select("PassengerId", "train_test")
+    return load_combined(spark, data_dir, ["Fare"]).where(F.col("Fare").isNull()).select("PassengerId", "train_test")
 
 
 MISSING_FARE_ROWS_SQL = ft.with_combined("SELECT PassengerId, train_test FROM tagged WHERE Fare IS NULL")
 
 
 def missing_age_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Age"])
     missing = count_where(F.col("Age").isNull())
     return combined.groupBy("train_test").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -84,7 +84,7 @@ MISSING_AGE_BY_SPLIT_SQL = ft.with_combined(
 
 def flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (age_estimated, age_na) pairs before imputation."""
-    return ft.flagged(load_combined(spark, data_dir)).select("age_estimated", "age_na").distinct()
+    return ft.flagged(load_combined(spark, data_dir, ["Age"])).select("age_estimated", "age_na").distinct()
 
 
 FLAG_CONSISTENCY_SQL = ft.with_titled("SELECT DISTINCT age_estimated, age_na FROM flagged")
@@ -93,7 +93,7 @@ FLAG_CONSISTENCY_SQL = ft.with_titled("SELECT DISTINCT age_estimated, age_na FRO
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four checks that flag counts and split sizes agree with the raw data."""
     train, test = read_passengers(spark, data_dir)
-    rows = ft.flagged(load_combined(spark, data_dir))
+    rows = ft.flagged(load_combined(spark, data_dir, ["Age"]))
     age = F.col("Age")
     counts = rows.agg(
         count_where(age.isNotNull() & first_decimal_is_five(age)).alias("estimated_expected"),
@@ -135,8 +135,8 @@ UNION ALL SELECT 'test_rows', (SELECT count(*) FROM passenger_test),
 
 def family_group_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether SibSp + Parch + 1 equals the ticket's group size on every row."""
-    combined = load_combined(spark, data_dir)
-    rows = ft.attach_ticket_stats(ft.row_features(combined), ft.ticket_stats(combined))
+    combined = load_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
+    rows = ft.attach_ticket_stats(ft.with_family_size(combined), ft.ticket_stats(combined))
     differ = ~F.col("family_size").eqNullSafe(F.col("group_size"))
     return rows.agg(count_where(differ).alias("n_differ")).select(
         (F.col("n_differ") == 0).alias("all_agree"), "n_differ"
@@ -151,7 +151,7 @@ FAMILY_GROUP_AGREEMENT_SQL = ft.with_features(
 
 def cabin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cabin = F.col("Cabin")
-    return load_combined(spark, data_dir).agg(
+    return load_combined(spark, data_dir, ["Cabin"]).agg(
         count_where(cabin.isNull()).alias("n_null_cabin"),
         count_where(cabin.isNotNull() & (cabin != "")).alias("n_nonempty_cabin"),
     )
@@ -164,7 +164,7 @@ CABIN_COVERAGE_SQL = ft.with_combined(
 
 
 def deck_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_combined(spark, data_dir).where(F.col("Cabin") != "")
+    rows = load_combined(spark, data_dir, ["Cabin"]).where(F.col("Cabin") != "")
     return rows.select(F.substring("Cabin", 1, 1).alias("deck")).distinct()
 
 

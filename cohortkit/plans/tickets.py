@@ -44,7 +44,7 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticket queries use this instead of the full feature table: none of them
     reads imputed ages, so the imputation join is left out.
     """
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Name", "Ticket", "SibSp", "Parch", "Cabin"])
     return ft.attach_ticket_stats(ft.row_features(combined), ft.ticket_stats(combined))
 
 
@@ -52,7 +52,7 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Ticket"])
     return combined.select(
         "PassengerId",
         ticket_initial().alias("initial"),
@@ -69,7 +69,7 @@ TICKET_SHAPE_SQL = ft.with_combined(
 
 
 def ticket_initials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_combined(spark, data_dir).select(ticket_initial().alias("initial")).distinct()
+    return load_combined(spark, data_dir, ["Ticket"]).select(ticket_initial().alias("initial")).distinct()
 
 
 TICKET_INITIALS_SQL = ft.with_combined(
@@ -78,7 +78,7 @@ TICKET_INITIALS_SQL = ft.with_combined(
 
 
 def lettered_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_combined(spark, data_dir).where(F.col("Ticket").rlike(patterns.LEAD_UPPER)).select("Ticket").distinct()
+    return load_combined(spark, data_dir, ["Ticket"]).where(F.col("Ticket").rlike(patterns.LEAD_UPPER)).select("Ticket").distinct()
 
 
 LETTERED_TICKETS_SQL = ft.with_combined(
@@ -88,7 +88,7 @@ LETTERED_TICKETS_SQL = ft.with_combined(
 
 def lettered_ticket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticket starting with a capital: size, survivors, rate; fully labelled tickets only."""
-    rows = load_combined(spark, data_dir).where(F.col("Ticket").rlike(patterns.LEAD_UPPER))
+    rows = load_combined(spark, data_dir, ["Ticket"]).where(F.col("Ticket").rlike(patterns.LEAD_UPPER))
     per_ticket = rows.groupBy("Ticket").agg(
         F.count(F.lit(1)).alias("group_size"),
         count_where(_y() == 1).alias("n_survived"),
@@ -118,7 +118,7 @@ def prefix_outcomes(combined: DataFrame) -> DataFrame:
 
 
 def ticket_prefix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prefix_outcomes(load_combined(spark, data_dir))
+    return prefix_outcomes(load_combined(spark, data_dir, ["Ticket", "Sex"]))
 
 
 PREFIX_SQL = r"nullif(regexp_extract(Ticket, '^.+/([A-Za-z]+|\d+)|^[A-Za-z]+'), '')"
@@ -134,7 +134,7 @@ TICKET_PREFIX_OUTCOMES_SQL = ft.with_combined(PREFIX_OUTCOMES_SQL)
 
 def ticket_prefix_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean labelled rows and survivors over prefixes, each prefix weighing once."""
-    per_prefix = prefix_outcomes(load_combined(spark, data_dir))
+    per_prefix = prefix_outcomes(load_combined(spark, data_dir, ["Ticket", "Sex"]))
     return per_prefix.agg(
         F.avg("n_labelled").alias("avg_n"), F.avg("n_survived").alias("avg_survived")
     ).withColumn("prop_survived", F.try_divide(F.col("avg_survived"), F.col("avg_n")))
@@ -153,7 +153,7 @@ def class_counts(cond=None) -> list:
 
 def numeric_ticket_length_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """By length of tickets starting with a digit, counting labelled rows only."""
-    rows = load_combined(spark, data_dir).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT))
+    rows = load_combined(spark, data_dir, ["Ticket", "Sex", "Pclass"]).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT))
     known = _y().isNotNull()
     return rows.groupBy(ticket_length().alias("ticket_length")).agg(
         F.count(_y()).alias("n_labelled"),
@@ -187,7 +187,7 @@ def length_outcomes_all_rows(rows: DataFrame) -> DataFrame:
 
 
 def numeric_ticket_length_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return length_outcomes_all_rows(load_combined(spark, data_dir).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT)))
+    return length_outcomes_all_rows(load_combined(spark, data_dir, ["Ticket", "Pclass"]).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT)))
 
 
 LENGTH_ALL_SQL = (
@@ -201,7 +201,7 @@ NUMERIC_TICKET_LENGTH_ALL_SQL = ft.with_combined(LENGTH_ALL_SQL.format(where="WH
 
 
 def ticket_length_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return length_outcomes_all_rows(load_combined(spark, data_dir))
+    return length_outcomes_all_rows(load_combined(spark, data_dir, ["Ticket", "Pclass"]))
 
 
 TICKET_LENGTH_ALL_SQL = ft.with_combined(LENGTH_ALL_SQL.format(where=""))
@@ -209,7 +209,7 @@ TICKET_LENGTH_ALL_SQL = ft.with_combined(LENGTH_ALL_SQL.format(where=""))
 
 def ticket_length_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and survivors by ticket length, as long-format series for one chart."""
-    wide = length_outcomes_all_rows(load_combined(spark, data_dir))
+    wide = length_outcomes_all_rows(load_combined(spark, data_dir, ["Ticket", "Pclass"]))
     return wide.select(
         "ticket_length",
         F.explode(
@@ -231,7 +231,7 @@ TICKET_LENGTH_SERIES_SQL = ft.with_combined(
 
 
 def count_by_leading_digit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_combined(spark, data_dir).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT))
+    rows = load_combined(spark, data_dir, ["Ticket"]).where(F.col("Ticket").rlike(patterns.LEAD_DIGIT))
     return rows.groupBy(ticket_digit().alias("digit")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -242,7 +242,7 @@ COUNT_BY_LEADING_DIGIT_SQL = ft.with_combined(
 
 
 def tickets_starting_with_four(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_combined(spark, data_dir).where(F.col("Ticket").startswith("4"))
+    rows = load_combined(spark, data_dir, ["Ticket", "Name"]).where(F.col("Ticket").startswith("4"))
     return rows.select("PassengerId", "Ticket", "Name", "Survived")
 
 
@@ -253,7 +253,7 @@ TICKETS_STARTING_WITH_FOUR_SQL = ft.with_combined(
 
 def distinct_ticket_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tickets, a missing ticket counting as one value."""
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Ticket"])
     return combined.agg(
         (F.count_distinct("Ticket") + F.max(F.col("Ticket").isNull().cast("int"))).cast("bigint").alias("n_tickets")
     )
@@ -266,7 +266,7 @@ DISTINCT_TICKET_COUNT_SQL = ft.with_combined(
 
 def distinct_ticket_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ count of distinct tickets; with rsd 0.005 a 2% error is four standard errors."""
-    combined = load_combined(spark, data_dir)
+    combined = load_combined(spark, data_dir, ["Ticket"])
     return combined.agg(
         (F.approx_count_distinct("Ticket", rsd) + F.max(F.col("Ticket").isNull().cast("int"))).cast("bigint").alias("n_tickets")
     )
@@ -276,7 +276,7 @@ def distinct_ticket_count_approx(spark: SparkSession, data_dir: str, rsd: float
 
 
 def ticket_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.ticket_stats(load_combined(spark, data_dir))
+    return ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
 
 
 TICKET_GROUP_SUMMARY_SQL = ft.with_features(
@@ -285,7 +285,7 @@ TICKET_GROUP_SUMMARY_SQL = ft.with_features(
 
 
 def count_by_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = ft.ticket_stats(load_combined(spark, data_dir))
+    stats = ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
     return stats.groupBy("group_size").agg(F.sum("group_size").cast("bigint").alias("n"))
 
 
@@ -296,7 +296,7 @@ COUNT_BY_GROUP_SIZE_SQL = ft.with_features(
 
 def group_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of group size over people: each ticket weighs by its size."""
-    stats = ft.ticket_stats(load_combined(spark, data_dir))
+    stats = ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
     counts = stats.groupBy(F.col("group_size").cast("double").alias("v")).agg(
         F.sum("group_size").cast("bigint").alias("c")
     )

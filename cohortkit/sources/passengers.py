@@ -60,21 +60,36 @@ def tag_split(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.withColumn(SPLIT, F.when(F.col(label).isNull(), "test").otherwise("train"))
 
 
-def combine_splits(train: DataFrame, test: DataFrame, *, distinct: bool = True) -> DataFrame:
+def combine_splits(
+    train: DataFrame, test: DataFrame, *, distinct: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """Stack both splits by column name, each distinct row once, tagged by split.
 
-    Unlabelled rows get a null label. Removing exact copies is one shuffle that
-    hashes every column, so no single value can crowd one task.
+    Unlabelled rows get a null label. Removing copies is one shuffle that hashes
+    the compared columns, so no single value can crowd one task.
+
+    `columns` keeps only the named input columns (PassengerId and Survived are
+    always kept). Within a table, rows that share a PassengerId are copies of
+    each other, so comparing (table, PassengerId, columns) removes exactly the
+    same rows as comparing whole rows, while the scan reads only those columns.
     """
-    stacked = conform(train).unionByName(conform(test))
+    if columns is None:
+        stacked = conform(train).unionByName(conform(test))
+        return tag_split(stacked.distinct() if distinct else stacked)
+    keep = [c for c in INPUT_NAMES if c in {"PassengerId", LABEL, *columns}]
+    parts = [
+        conform(t).select(*keep, F.lit(source).alias("_source"))
+        for t, source in ((train, "train"), (test, "test"))
+    ]
+    stacked = parts[0].unionByName(parts[1])
     if distinct:
         stacked = stacked.distinct()
-    return tag_split(stacked)
+    return tag_split(stacked.drop("_source"))
 
 
-def load_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_combined(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """`combine_splits` over the tables stored under `data_dir`."""
-    return combine_splits(*read_passengers(spark, data_dir))
+    return combine_splits(*read_passengers(spark, data_dir), columns=columns)
 
 
 def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
