@@ -149,13 +149,14 @@ def with_family_size(df: DataFrame) -> DataFrame:
     return df.withColumn("family_size", F.col("SibSp") + F.col("Parch") + F.lit(1))
 
 
+def with_surname(df: DataFrame) -> DataFrame:
+    """The surname: the leading run of letters, bars and apostrophes of the name."""
+    return df.withColumn("last_name", first_match("Name", patterns.SURNAME))
+
+
 def row_features(df: DataFrame) -> DataFrame:
     """Family size, deck letter and surname: values of the row alone."""
-    return (
-        with_family_size(df)
-        .withColumn("deck", F.substring(F.col("Cabin"), 1, 1))
-        .withColumn("last_name", first_match("Name", patterns.SURNAME))
-    )
+    return with_surname(with_family_size(df).withColumn("deck", F.substring(F.col("Cabin"), 1, 1)))
 
 
 def attach_ticket_stats(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
