@@ -4,15 +4,21 @@ A grouped value such as a ticket's size is computed with `groupBy`, which
 combines rows map-side before the shuffle, so a hot key costs nothing there.
 Putting the value back on every row is a join on that key, and a plain
 shuffle join would send all rows of a hot key to one task. `attach_by_key`
-splits the rows instead:
+reads the rows once and joins them twice:
 
 * hot keys, the heaviest at most `max_hot_keys` keys with at least `hot_rows`
-  rows each, are joined by broadcast, so their rows never move;
-* the remaining rows go through an ordinary shuffle join. No key left there
-  holds more than `hot_rows` rows unless more than `max_hot_keys` keys are
-  that heavy, and then each holds at most 1/`max_hot_keys` of the rows.
-
-The broadcast side is bounded by `max_hot_keys` rows whatever the data.
+  rows each, are joined by broadcast, in the task that reads the row;
+* then one shuffle join on (key, spread) brings the values of the other
+  keys. A row of a cold key has spread 0 and finds its key's row; a row of a
+  hot key has a nonzero spread taken from a hash of the row, so it matches
+  nothing and its key's rows are scattered over all tasks instead of one.
+  No cold key holds more than `hot_rows` rows unless more than
+  `max_hot_keys` keys are that heavy, and then each holds at most
+  1/`max_hot_keys` of the rows.
+
+The broadcast side is bounded by `max_hot_keys` rows whatever the data. When
+the whole table is small, adaptive execution turns the shuffle join into a
+broadcast at run time, and no row moves at all.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, MapType
 
 from cohortkit.functions.columns import null_safe_equal
 
@@ -74,18 +81,23 @@ def attach_by_key(
         null_safe_equal([rows[k] for k in keys], [hot_side[f"__hk{i}"] for i in range(len(keys))]),
         "left",
     )
-    from_hot = marked.where(F.col("__hot")).select(
-        *rows.columns, *[F.col(f"__hv{i}").alias(v) for i, v in enumerate(values)]
-    )
-
-    cold_rows = marked.where(F.col("__hot").isNull()).select(*rows.columns)
+    hashable = [F.col(f.name) for f in rows.schema.fields if isinstance(f.dataType, AtomicType)] or [
+        F.col(f.name) for f in rows.schema.fields if not isinstance(f.dataType, MapType)
+    ]
+    spread = F.when(F.col("__hot"), F.xxhash64(*hashable).bitwiseOR(F.lit(1))).otherwise(F.lit(0).cast("long"))
+    marked = marked.withColumn("__spread", spread)
     cold_side = table.select(
         *[F.col(k).alias(f"__ck{i}") for i, k in enumerate(keys)],
         *[F.col(v).alias(f"__cv{i}") for i, v in enumerate(values)],
+        # Zero for every key, written so that the optimizer keeps it a join key.
+        (F.col(weight) - F.col(weight)).cast("long").alias("__cs"),
+    )
+    on = null_safe_equal(
+        [F.col(k) for k in keys], [cold_side[f"__ck{i}"] for i in range(len(keys))]
+    ) & (F.col("__spread") == cold_side["__cs"])
+    joined = marked.join(cold_side, on, "left")
+    hot = F.col("__hot").isNotNull()
+    return joined.select(
+        *rows.columns,
+        *[F.when(hot, F.col(f"__hv{i}")).otherwise(F.col(f"__cv{i}")).alias(v) for i, v in enumerate(values)],
     )
-    from_cold = cold_rows.join(
-        cold_side,
-        null_safe_equal([cold_rows[k] for k in keys], [cold_side[f"__ck{i}"] for i in range(len(keys))]),
-        "left",
-    ).select(*rows.columns, *[F.col(f"__cv{i}").alias(v) for i, v in enumerate(values)])
-    return from_hot.unionByName(from_cold)

@@ -3,7 +3,8 @@
 A ticket identifies a travelling party, but one shared ticket can hold a large
 share of all rows. Everything per ticket is therefore a `groupBy`, which
 combines rows map-side, and per-row ticket values come back through
-`attach_by_key`, which broadcasts hot tickets instead of shuffling their rows.
+`attach_by_key`, which broadcasts hot tickets' values and spreads their rows
+over all tasks of the join.
 Counts of people per group size need no join at all: a ticket of size s adds
 s people to size s.
 """

@@ -3,9 +3,10 @@
 The exports arrive as one table row per physical line: file name, line number,
 text and load time. Parsing is a projection over lines, so it scales with the
 number of lines and never groups a file into one task. The only per-file input
-is the header, found with a `groupBy(file)` that Spark combines map-side and
-attached with `attach_by_key`, which broadcasts large files' headers instead of
-shuffling their lines.
+is the header, taken from the first lines, with per-file line counts from a
+`groupBy(file)` that Spark combines map-side. It is attached with
+`attach_by_key`, which broadcasts large files' headers and spreads their lines
+over all tasks, so no file is parsed in one task.
 
 Line rules:
 
@@ -66,15 +67,13 @@ def header_table(lines: DataFrame, header_lines: DataFrame | None = None) -> Dat
     The header is line 1 of `lines`, or, when given, the `line` of the file in
     `header_lines` (file, line), as when headers arrived in earlier batches.
     """
+    # Line counts are a hash aggregate of the file column alone; the header text
+    # is taken from the first lines only, so no aggregate holds every line's text.
     if header_lines is None:
-        headers = lines.groupBy("file").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
-        )
-    else:
-        counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
-        known = header_lines.groupBy("file").agg(F.max("line").alias("header_line"))
-        headers = counts.join(known, "file", "left")
+        header_lines = lines.where(F.col("line_no") == 1).select("file", "line")
+    counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"))
+    known = header_lines.groupBy("file").agg(F.max("line").alias("header_line"))
+    headers = counts.join(known, "file", "left")
     fields = F.transform(split_fields(clean_text(F.col("header_line"))), unquote)
     out = headers.select(
         "file",

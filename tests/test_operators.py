@@ -68,6 +68,26 @@ def test_attach_by_key_matches_a_plain_join(spark, hot_rows):
     assert sorted(map(tuple, got.select("id", "first_id").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_attach_by_key_spreads_a_hot_key_over_join_tasks(spark):
+    """With the lookup forced to a shuffle join, a key holding most rows still lands in many tasks."""
+    rows = spark.range(4000).select(
+        F.col("id"), F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), F.col("id"))).otherwise("hot").alias("k")
+    )
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = attach_by_key(rows, table, ["k"], weight="n", values=["first_id"], hot_rows=100)
+        tasks = got.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert got.where(F.col("first_id").isNull()).count() == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+
+
 @SLOW
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=50), st.sampled_from([2, 3, 5]))
 def test_later_minimum_matches_brute_force(spark, loads, block):
