@@ -281,3 +281,41 @@ RATE_BY_EMBARKED_CLASS_SQL = ft.with_combined(
     "SELECT Embarked, Pclass, avg(Survived::DOUBLE) AS survival_rate, count(Survived) AS n_labelled, "
     "count(*) AS n FROM tagged GROUP BY Embarked, Pclass"
 )
+
+
+def rate_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate and labelled rows per final title ('Girl' included) and class.
+
+    Titles are those of the feature table: collapsed, then 'Girl' for females
+    aged at most 14.5 after imputation; a female of unknown age has no title.
+    """
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
+    labelled = rows.where(F.col("Survived").isNotNull())
+    return labelled.groupBy("title", "Pclass").agg(
+        label_rate().alias("survival_rate"), F.count(F.lit(1)).alias("n_labelled")
+    )
+
+
+RATE_BY_TITLE_CLASS_SQL = ft.with_features(
+    "SELECT title, Pclass, avg(Survived::DOUBLE) AS survival_rate, count(*) AS n_labelled "
+    "FROM features WHERE Survived IS NOT NULL GROUP BY title, Pclass"
+)
+
+
+def group_vs_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (family_size, group_size): where relatives aboard and ticket parties disagree.
+
+    The ticket's size comes back to its rows through `attach_by_key`, and the
+    result is one grouped aggregate over the small pair of sizes.
+    """
+    combined = load_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
+    rows = ft.attach_ticket_stats(ft.with_family_size(combined), ft.ticket_stats(combined))
+    return rows.groupBy("family_size", "group_size").agg(
+        F.count(F.lit(1)).alias("n"), F.count("Survived").alias("n_labelled")
+    )
+
+
+GROUP_VS_FAMILY_SIZE_SQL = ft.with_features(
+    "SELECT family_size, group_size, count(*) AS n, count(Survived) AS n_labelled "
+    "FROM features GROUP BY family_size, group_size"
+)

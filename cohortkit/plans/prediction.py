@@ -75,3 +75,37 @@ def survival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = model_frame(ft.feature_table(load_combined(spark, data_dir)))
     model = fit_survival_model(frame)
     return predict(model, frame.where(F.col("label").isNull()))
+
+
+HOLD_OUT_FOLDS = 5
+
+
+def held_out(column: str = "PassengerId", folds: int = HOLD_OUT_FOLDS) -> F.Column:
+    """One passenger in `folds`, chosen by a hash of the id: the same on every run and layout."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(folds)) == 0
+
+
+def survival_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the survival model predicts labelled passengers it was not fitted on.
+
+    Every labelled passenger is used: one in five (by `held_out`) is kept out
+    of fitting and scored, the rest fit the model. One row: the number of rows
+    fitted and held out, accuracy on each, the held-out share of survivors, and
+    the accuracy of always guessing the held-out rows' commoner outcome, the
+    baseline a useful model beats. Scoring is one transform and one aggregate.
+    """
+    frame = model_frame(ft.feature_table(load_combined(spark, data_dir)))
+    labelled = frame.where(F.col("label").isNotNull()).withColumn("held_out", held_out())
+    model = fit_survival_model(labelled.where(~F.col("held_out")))
+    scored = model.transform(labelled)
+    correct = (F.col("prediction") == F.col("label")).cast("double")
+    test, fit = F.col("held_out"), ~F.col("held_out")
+    share = F.avg(F.when(test, F.col("label")))
+    return scored.agg(
+        F.count(F.when(fit, 1)).alias("n_fitted"),
+        F.count(F.when(test, 1)).alias("n_held_out"),
+        F.avg(F.when(fit, correct)).alias("fitted_accuracy"),
+        F.avg(F.when(test, correct)).alias("held_out_accuracy"),
+        share.alias("held_out_survivor_share"),
+        F.greatest(share, 1 - share).alias("majority_accuracy"),
+    )

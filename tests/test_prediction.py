@@ -17,3 +17,14 @@ def test_held_out_accuracy_beats_the_majority_class(spark, data_root):
     ).first()
     majority = max(stats["positive_share"], 1 - stats["positive_share"])
     assert stats["accuracy"] > majority + 0.02
+
+
+def test_accuracy_query_holds_out_a_fifth_and_beats_the_baseline(spark, data_root):
+    from cohortkit.plans.prediction import survival_prediction_accuracy
+
+    folder = f"{data_root}/sf0.01"
+    row = survival_prediction_accuracy(spark, folder).first()
+    n_labelled = load_combined(spark, folder).where(F.col("Survived").isNotNull()).count()
+    assert row["n_fitted"] + row["n_held_out"] == n_labelled
+    assert 0.1 < row["n_held_out"] / n_labelled < 0.3
+    assert row["held_out_accuracy"] > row["majority_accuracy"] + 0.02

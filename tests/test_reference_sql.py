@@ -26,6 +26,8 @@ PAIRS = {
     "fare_stats_by_class": (cohorts.fare_stats_by_class, cohorts.FARE_STATS_BY_CLASS_SQL),
     "rate_by_family_size": (cohorts.rate_by_family_size, cohorts.RATE_BY_FAMILY_SIZE_SQL),
     "rate_by_embarked_class": (cohorts.rate_by_embarked_class, cohorts.RATE_BY_EMBARKED_CLASS_SQL),
+    "rate_by_title_class": (cohorts.rate_by_title_class, cohorts.RATE_BY_TITLE_CLASS_SQL),
+    "group_vs_family_size": (cohorts.group_vs_family_size, cohorts.GROUP_VS_FAMILY_SIZE_SQL),
     "master_age_stats": (ages.master_age_stats, ages.MASTER_AGE_STATS_SQL),
     "boys_without_title": (ages.boys_without_title, ages.BOYS_WITHOUT_TITLE_SQL),
     "masters_missing_age": (ages.masters_missing_age, ages.MASTERS_MISSING_AGE_SQL),
