@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import label_rate
 from cohortkit.operators.quantiles import approx_quantiles, bin_at_breaks, breaks_array, exact_quantiles
 from cohortkit.plans import features as ft
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 DECILES = [i / 10 for i in range(11)]
@@ -41,8 +42,13 @@ def fare_bins(rows: DataFrame, *, approximate: bool = False, include_lowest: boo
     return binned.drop("breaks")
 
 
+def stored_per_person_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`per_person_fares`, materialized: the quantile passes and the binning all read it."""
+    return materialize(per_person_fares(spark, data_dir))
+
+
 def fare_decile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    binned = fare_bins(per_person_fares(spark, data_dir))
+    binned = fare_bins(stored_per_person_fares(spark, data_dir))
     return binned.select("PassengerId", "per_person", "bin", "lower", "upper")
 
 
@@ -53,11 +59,11 @@ def survival_by_bin(binned: DataFrame) -> DataFrame:
 
 
 def fare_decile_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survival_by_bin(fare_bins(per_person_fares(spark, data_dir)))
+    return survival_by_bin(fare_bins(stored_per_person_fares(spark, data_dir)))
 
 
 def fare_decile_survival_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survival_by_bin(fare_bins(per_person_fares(spark, data_dir), approximate=True))
+    return survival_by_bin(fare_bins(stored_per_person_fares(spark, data_dir), approximate=True))
 
 
 _FARE_CTES = """, kept AS (

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import patterns
 from cohortkit.functions.columns import count_where, first_decimal_is_five, first_match, in_values
 from cohortkit.operators.lookup import attach_by_key
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import INPUT_NAMES, load_combined
 
 FEATURE_COLUMNS = [
@@ -178,8 +179,13 @@ def feature_table(combined: DataFrame) -> DataFrame:
 
 
 def passenger_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of both passenger tables under `data_dir`."""
-    return feature_table(load_combined(spark, data_dir)).select(*FEATURE_COLUMNS)
+    """The feature table of both passenger tables under `data_dir`.
+
+    The stacked, de-duplicated table is read by the rows and by both lookups
+    (age means, ticket counts), so it is materialized once: one de-duplicating
+    shuffle instead of one per reader.
+    """
+    return feature_table(materialize(load_combined(spark, data_dir))).select(*FEATURE_COLUMNS)
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 CATEGORICAL = ["Sex", "title", "deck", "Embarked", "age_estimated"]
@@ -70,9 +71,19 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def stored_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs of the tables under `data_dir`, materialized once.
+
+    Fitting reads its input once per indexer, once for the imputer and on
+    every optimizer iteration; reading a stored frame keeps those passes from
+    rebuilding the feature table each time.
+    """
+    return materialize(model_frame(ft.feature_table(load_combined(spark, data_dir))))
+
+
 def survival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted survival for every unlabelled passenger of the tables under `data_dir`."""
-    frame = model_frame(ft.feature_table(load_combined(spark, data_dir)))
+    frame = stored_model_frame(spark, data_dir)
     model = fit_survival_model(frame)
     return predict(model, frame.where(F.col("label").isNull()))
 
@@ -94,7 +105,7 @@ def survival_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFram
     the accuracy of always guessing the held-out rows' commoner outcome, the
     baseline a useful model beats. Scoring is one transform and one aggregate.
     """
-    frame = model_frame(ft.feature_table(load_combined(spark, data_dir)))
+    frame = stored_model_frame(spark, data_dir)
     labelled = frame.where(F.col("label").isNotNull()).withColumn("held_out", held_out())
     model = fit_survival_model(labelled.where(~F.col("held_out")))
     scored = model.transform(labelled)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here expects. They are Spark's defaults in recent
 # versions; stating them keeps behaviour the same on older clusters.
@@ -66,3 +66,17 @@ def work_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """`df` computed once and saved in the shared work folder, its lineage cut.
+
+    For plans that read one intermediate table several times (a per-key
+    lookup reads its table twice, a quantile search reads its values in
+    several passes, a model fit in several stages): without it, Spark would
+    recompute the table, shuffles included, for every reader. The rows are a
+    reliable checkpoint in `spark.checkpoint.dir`, so losing an executor
+    later does not lose them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

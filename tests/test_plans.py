@@ -60,3 +60,17 @@ def test_late_lines_windows_are_blocked(spark, folder):
     assert partitions, plan
     # Only the top level, over super-blocks, is partitioned by file alone.
     assert sum(1 for p in partitions if "_b" not in p) <= 1
+
+
+def test_feature_table_reads_the_stored_stack_instead_of_the_files(spark, folder):
+    # The stacked table is de-duplicated once and stored; the rows and both
+    # lookups read that copy, so no branch scans and re-de-duplicates the files.
+    plan = _plan(features.passenger_feature_table(spark, folder))
+    assert "FileScan parquet" not in plan
+
+
+def test_export_lines_are_scanned_whole_once(spark, folder):
+    # Other scans of the lines read only the file column or the first lines.
+    plan = _plan(classify_lines(read_manifest_lines(spark, folder)))
+    whole = [s for s in re.findall(r"FileScan parquet \[(.*?)\]", plan) if "line#" in s and "loaded_at" in s]
+    assert len(whole) == 1, plan
