@@ -147,6 +147,16 @@ def approx_quantiles(
     return row.select(*cols)
 
 
+def quantile_columns(quantile_row: DataFrame) -> list[Column]:
+    """The columns of a one-row frame as values usable in another query.
+
+    They come from one scalar subquery returning a struct, so the quantile
+    search behind them runs once however many of its values are used.
+    """
+    row = quantile_row.select(F.struct(*[F.col(c) for c in quantile_row.columns]).alias("q")).scalar()
+    return [row.getField(c) for c in quantile_row.columns]
+
+
 def breaks_array(quantile_row: DataFrame) -> DataFrame:
     """The quantile columns of a one-row frame as one array column `breaks`."""
     return quantile_row.select(F.array(*[F.col(c) for c in quantile_row.columns]).alias("breaks"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import patterns
 from cohortkit.functions.columns import count_where, matches
-from cohortkit.operators.quantiles import approx_quantiles, exact_quantiles
+from cohortkit.operators.quantiles import approx_quantiles, exact_quantiles, quantile_columns
 from cohortkit.plans import features as ft
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -21,8 +22,8 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 def master_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, median, mean, sample sd, min and max of raw ages of names titled Master."""
-    rows = load_combined(spark, data_dir, ["Name", "Age"]).where(matches("Name", patterns.MASTER)).select("Age")
-    median = exact_quantiles(rows, "Age", [0.5]).scalar()
+    rows = materialize(load_combined(spark, data_dir, ["Name", "Age"]).where(matches("Name", patterns.MASTER)).select("Age"))
+    (median,) = quantile_columns(exact_quantiles(rows, "Age", [0.5]))
     return rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("Age").alias("mean"),
@@ -73,8 +74,7 @@ MEAN_AGE_BY_TITLE_CLASS_SQL = ft.with_titled(
 
 def summary(rows: DataFrame, value: str, *, approximate: bool = False) -> DataFrame:
     """min, q1, median, mean, q3 and max of the non-null values, in one row."""
-    quant = (approx_quantiles if approximate else exact_quantiles)(rows, value, QUARTILES)
-    q = [quant.select(c).scalar() for c in ("q0", "q1", "q2")]
+    q = quantile_columns((approx_quantiles if approximate else exact_quantiles)(rows, value, QUARTILES))
     v = F.col(value).cast("double")
     return rows.agg(F.min(v).alias("min"), F.avg(v).alias("mean"), F.max(v).alias("max")).select(
         "min", q[0].alias("q1"), q[1].alias("median"), "mean", q[2].alias("q3"), "max"
@@ -83,7 +83,9 @@ def summary(rows: DataFrame, value: str, *, approximate: bool = False) -> DataFr
 
 def master_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of imputed ages of passengers titled Master., with ages still missing."""
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("title") == "Master.").select("Age")
+    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("title") == "Master.")
+    # The ages are read by the null count, the quantile passes and the summary, so they are stored once.
+    rows = materialize(rows.select("Age"))
     n_null = rows.agg(count_where(F.col("Age").isNull())).scalar()
     return summary(rows, "Age").withColumn("n_null", n_null)
 

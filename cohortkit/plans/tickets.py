@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import patterns
 from cohortkit.functions.columns import count_where, first_match, label_rate
-from cohortkit.operators.quantiles import approx_quantiles, quantiles_of_counts
+from cohortkit.operators.quantiles import APPROX_ACCURACY, quantile_columns, quantiles_of_counts
 from cohortkit.operators.rank import first_rows
 from cohortkit.plans import features as ft
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 
@@ -298,11 +299,11 @@ COUNT_BY_GROUP_SIZE_SQL = ft.with_features(
 def group_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of group size over people: each ticket weighs by its size."""
     stats = ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
-    counts = stats.groupBy(F.col("group_size").cast("double").alias("v")).agg(
+    # One row per distinct size, stored, since the quantile search reads it in several passes.
+    counts = materialize(stats.groupBy(F.col("group_size").cast("double").alias("v")).agg(
         F.sum("group_size").cast("bigint").alias("c")
-    )
-    quant = quantiles_of_counts(counts, [0.25, 0.5, 0.75])
-    q = [quant.select(c).scalar() for c in ("q0", "q1", "q2")]
+    ))
+    q = quantile_columns(quantiles_of_counts(counts, [0.25, 0.5, 0.75]))
     people = F.sum("c")
     return counts.agg(
         F.min("v").alias("min"),
@@ -319,12 +320,13 @@ GROUP_SIZE_SUMMARY_SQL = ft.with_features(
 
 
 def group_size_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `group_size_summary`, with quartiles from one sketch pass over people."""
+    """As `group_size_summary`, with quartiles from a sketch: one aggregate pass over people."""
     rows = grouped_features(spark, data_dir).select(F.col("group_size").cast("double").alias("g"))
-    quant = approx_quantiles(rows, "g", [0.25, 0.5, 0.75])
-    q = [quant.select(c).scalar() for c in ("q0", "q1", "q2")]
-    return rows.agg(F.min("g").alias("min"), F.avg("g").alias("mean"), F.max("g").alias("max")).select(
-        "min", q[0].alias("q1"), q[1].alias("median"), "mean", q[2].alias("q3"), "max"
+    quartiles = F.percentile_approx("g", [0.25, 0.5, 0.75], APPROX_ACCURACY)
+    return rows.agg(
+        F.min("g").alias("min"), quartiles.alias("q"), F.avg("g").alias("mean"), F.max("g").alias("max")
+    ).select(
+        "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max"
     )
 
 
