@@ -83,7 +83,7 @@ def summary(rows: DataFrame, value: str, *, approximate: bool = False) -> DataFr
 
 def master_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of imputed ages of passengers titled Master., with ages still missing."""
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("title") == "Master.")
+    rows = ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("title") == "Master.")
     # The ages are read by the null count, the quantile passes and the summary, so they are stored once.
     rows = materialize(rows.select("Age"))
     n_null = rows.agg(count_where(F.col("Age").isNull())).scalar()
@@ -98,7 +98,7 @@ MASTER_AGE_SUMMARY_SQL = ft.with_features(
 
 
 def girl_recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
+    rows = ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
     female = F.col("Sex") == "female"
     return rows.agg(
         count_where(female & (F.col("Age") <= ft.GIRL_MAX_AGE)).alias("n_rule"),

@@ -174,7 +174,7 @@ DECK_PREVIEW_SQL = ft.with_features(
 
 
 def female_outcomes_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("Sex") == "female")
+    rows = ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])).where(F.col("Sex") == "female")
     return outcome_counts(rows, ["title", "Survived"])
 
 
@@ -185,7 +185,7 @@ FEMALE_OUTCOMES_BY_TITLE_SQL = ft.with_features(
 
 def cohort_rates_by_sex_class_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, labelled rows, survivors and rate per (Sex, Pclass, title)."""
-    return cohort_rates(ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])), ["Sex", "Pclass", "title"])
+    return cohort_rates(ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])), ["Sex", "Pclass", "title"])
 
 
 COHORT_RATES_SQL = ft.with_features(
@@ -201,7 +201,7 @@ LONE_PARENT_TITLES = ["Mr.", "Mrs.", "Miss."]
 
 def lone_parent_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate by sex of labelled adults with children aboard and no spouse or siblings."""
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass", "SibSp", "Parch"])).where(
+    rows = ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass", "SibSp", "Parch"])).where(
         F.col("Survived").isNotNull()
         & (F.col("SibSp") == 0)
         & (F.col("Parch") > 0)
@@ -224,7 +224,7 @@ LONE_PARENT_RATE_SQL = ft.with_features(
 
 def fare_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max of the party fare and of the fare per group member, by class."""
-    combined = load_combined(spark, data_dir, ["Pclass", "Ticket", "Fare"])
+    combined = ft.stored_combined(spark, data_dir, ["Pclass", "Ticket", "Fare"])
     stats = ft.ticket_stats(combined).select("Ticket", "group_size")
     rows = attach_by_key(
         combined.select("Pclass", "Ticket", "Fare"), stats, ["Ticket"], weight="group_size",
@@ -289,7 +289,7 @@ def rate_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
     Titles are those of the feature table: collapsed, then 'Girl' for females
     aged at most 14.5 after imputation; a female of unknown age has no title.
     """
-    rows = ft.imputed(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
+    rows = ft.imputed(ft.stored_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"]))
     labelled = rows.where(F.col("Survived").isNotNull())
     return labelled.groupBy("title", "Pclass").agg(
         label_rate().alias("survival_rate"), F.count(F.lit(1)).alias("n_labelled")
@@ -308,7 +308,7 @@ def group_vs_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
     The ticket's size comes back to its rows through `attach_by_key`, and the
     result is one grouped aggregate over the small pair of sizes.
     """
-    combined = load_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
+    combined = ft.stored_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
     rows = ft.attach_ticket_stats(ft.with_family_size(combined), ft.ticket_stats(combined))
     return rows.groupBy("family_size", "group_size").agg(
         F.count(F.lit(1)).alias("n"), F.count("Survived").alias("n_labelled")

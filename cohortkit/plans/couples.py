@@ -77,7 +77,7 @@ def complete_pairs(rows: DataFrame, key: str = "last_name") -> DataFrame:
 def couple_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with surname, final title and the columns the couple test reads."""
     columns = ["Name", "Sex", "Age", "Pclass", "Ticket", "SibSp"]
-    rows = ft.with_surname(ft.imputed(load_combined(spark, data_dir, columns)))
+    rows = ft.with_surname(ft.imputed(ft.stored_combined(spark, data_dir, columns)))
     return rows.select("last_name", *MEMBER_FIELDS)
 
 

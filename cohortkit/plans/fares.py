@@ -28,7 +28,7 @@ DECILES = [i / 10 for i in range(11)]
 
 def per_person_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a nonzero fare, and that fare per member of the ticket's group."""
-    combined = load_combined(spark, data_dir, ["Ticket", "Fare", "Sex"])
+    combined = ft.stored_combined(spark, data_dir, ["Ticket", "Fare", "Sex"])
     rows = ft.attach_ticket_stats(combined, ft.ticket_stats(combined))
     kept = rows.where(F.col("Fare").isNotNull() & (F.col("Fare") != 0))
     return kept.withColumn("per_person", F.col("Fare") / F.col("group_size"))

@@ -48,6 +48,16 @@ GIRL_TITLE = "Girl"
 GIRL_MAX_AGE = 14.5
 
 
+def stored_combined(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """`load_combined`, materialized, for plans that read the stacked table more than once.
+
+    Imputing ages or attaching ticket counts reads it three times (the rows and
+    both sides of the lookup); stored, it is de-duplicated by one shuffle
+    instead of three.
+    """
+    return materialize(load_combined(spark, data_dir, columns))
+
+
 def flag_ages(df: DataFrame, age: str = "Age") -> DataFrame:
     """`age_na` and, before imputation, `age_estimated` (null where age is)."""
     a = F.col(age)

@@ -135,7 +135,7 @@ UNION ALL SELECT 'test_rows', (SELECT count(*) FROM passenger_test),
 
 def family_group_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether SibSp + Parch + 1 equals the ticket's group size on every row."""
-    combined = load_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
+    combined = ft.stored_combined(spark, data_dir, ["SibSp", "Parch", "Ticket"])
     rows = ft.attach_ticket_stats(ft.with_family_size(combined), ft.ticket_stats(combined))
     differ = ~F.col("family_size").eqNullSafe(F.col("group_size"))
     return rows.agg(count_where(differ).alias("n_differ")).select(

@@ -46,7 +46,7 @@ def grouped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticket queries use this instead of the full feature table: none of them
     reads imputed ages, so the imputation join is left out.
     """
-    combined = load_combined(spark, data_dir, ["Name", "Ticket", "SibSp", "Parch", "Cabin"])
+    combined = ft.stored_combined(spark, data_dir, ["Name", "Ticket", "SibSp", "Parch", "Cabin"])
     return ft.attach_ticket_stats(ft.row_features(combined), ft.ticket_stats(combined))
 
 
