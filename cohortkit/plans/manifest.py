@@ -46,29 +46,40 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(lines: DataFrame) -> DataFrame:
-    """Per file: lines by outcome, repeated and late lines, and the load-time range."""
+    """Per file: lines by outcome, repeated and late lines, and the load-time range.
+
+    The parsed lines are read once: a first aggregate per (file, line text)
+    counts each outcome and the copies of a data line, and a second one per
+    file totals them. Both combine map-side, so a file or a line text that
+    repeats very often costs one partial row per task.
+    """
     classified = classify_lines(lines)
     kind = F.col("kind")
-    per_file = classified.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        count_where(kind == "header").alias("header_lines"),
-        count_where(kind == "blank").alias("blank_lines"),
-        count_where(kind == "row").alias("parsed_rows"),
-        count_where(kind == "bad").alias("bad_lines"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    per_text = classified.groupBy("file", "line").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(kind == "header").alias("h"),
+        count_where(kind == "blank").alias("b"),
+        count_where(kind == "row").alias("r"),
+        count_where(kind == "bad").alias("x"),
+        F.min("loaded_at").alias("first"),
+        F.max("loaded_at").alias("last"),
     )
-    repeats = (
-        classified.where(kind.isin("row", "bad"))
-        .groupBy("file", "line")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .groupBy("file")
-        .agg(F.sum(F.col("k") - 1).alias("repeated_lines"))
+    per_file = per_text.groupBy("file").agg(
+        F.sum("n").alias("lines"),
+        F.sum("h").alias("header_lines"),
+        F.sum("b").alias("blank_lines"),
+        F.sum("r").alias("parsed_rows"),
+        F.sum("x").alias("bad_lines"),
+        # Copies of a data line beyond its first, whether it parsed or not.
+        F.sum(F.greatest(F.col("r") + F.col("x") - 1, F.lit(0))).alias("repeated_lines"),
+        F.min("first").alias("first_loaded_at"),
+        F.max("last").alias("last_loaded_at"),
     )
     late = late_line_rows(lines).groupBy("file").agg(F.count(F.lit(1)).alias("late_lines"))
-    report = per_file.join(repeats, "file", "left").join(late, "file", "left")
+    report = per_file.join(late, "file", "left")
     return report.select(
-        "file", "lines", "header_lines", "blank_lines", "parsed_rows", "bad_lines",
+        "file",
+        *[F.col(c).cast("bigint").alias(c) for c in ("lines", "header_lines", "blank_lines", "parsed_rows", "bad_lines")],
         F.coalesce("repeated_lines", F.lit(0)).cast("bigint").alias("repeated_lines"),
         F.coalesce("late_lines", F.lit(0)).cast("bigint").alias("late_lines"),
         "first_loaded_at", "last_loaded_at",
