@@ -47,25 +47,27 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    configure(spark)
     work_dir(spark)
-    return spark
+    return configure(spark)
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is `spark.checkpoint.dir`, which names storage every
-    executor can reach. Only when the session leaves it unset, as on a laptop
-    or in tests, does this create a local temporary folder and set it.
+    This is the cluster's `spark.checkpoint.dir`, which names storage every
+    executor can reach, or else the folder given to `setCheckpointDir`. A
+    session that runs on this machine alone and has neither gets a temporary
+    folder; on a cluster that is an error, because executors could not read it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="cohortkit-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="cohortkit-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
