@@ -55,12 +55,12 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is the cluster's `spark.checkpoint.dir`, which names storage every
-    executor can reach, or else the folder given to `setCheckpointDir`. A
-    session that runs on this machine alone and has neither gets a temporary
+    executor can reach, unless `setCheckpointDir` has named another. A session
+    that runs on this machine alone and has neither gets a temporary
     folder; on a cluster that is an error, because executors could not read it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")

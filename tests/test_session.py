@@ -1,7 +1,9 @@
 """The work folder of sessions started with and without a checkpoint folder."""
 
+import os
 import subprocess
 import sys
+import tempfile
 
 SCRIPT = """
 from pyspark.sql import SparkSession
@@ -13,7 +15,9 @@ print("FOLDER", work_dir(spark))
 
 
 def _folder(start: str) -> str:
-    run = subprocess.run([sys.executable, "-c", SCRIPT.format(start=start)], capture_output=True, text=True, timeout=300)
+    no_defaults = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="cohortkit-conf-")}
+    script = [sys.executable, "-c", SCRIPT.format(start=start)]
+    run = subprocess.run(script, capture_output=True, text=True, timeout=300, env=no_defaults)
     assert run.returncode == 0, run.stderr[-2000:]
     return run.stdout.split("FOLDER")[1].strip()
 
