@@ -209,7 +209,8 @@ class PassageIndex:
 
 
 def _shared(stretches: DataFrame) -> DataFrame:
-    """The stretches whose anchor occurs in more than one document."""
+    """The stretches whose anchor occurs in more than one document; two readers need all of them."""
+    stretches = stored(stretches, "all-stretches")
     anchors = stretches.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return stretches.join(anchors.where("first != last").select("anchor"), "anchor", "left_semi")
 
