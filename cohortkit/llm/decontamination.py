@@ -77,6 +77,8 @@ class ItemSearch:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, distance, first word and end of each item's best match in the text."""
+        if not self.items:
+            return []
         words = WORD.findall(text.lower())
         line = " ".join(["", *words, ""])
         starts = defaultdict(set)

@@ -78,8 +78,9 @@ def parse_expression(text: str) -> list[str]:
                 output.append(operator)
         else:
             break
-    if wants_name and held and held[-1] != "(":
-        held.pop()  # an operator without a right side
+    if wants_name:  # the last operator has no right side
+        while held and held.pop() == "(":
+            pass
     return output + [operator for operator in reversed(held) if operator != "("]
 
 

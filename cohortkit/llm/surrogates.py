@@ -33,7 +33,9 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-NAME = re.compile(rf"\b({'|'.join(sorted(GENDERS, key=len, reverse=True))})(\.?[ \t]+)([^\W\d_a-z][^\W\d_]+(?:[ -][^\W\d_a-z][^\W\d_]+){{0,2}})")
+ANY_TITLE = "|".join(sorted(GENDERS, key=len, reverse=True))
+NAME_WORD = rf"(?!(?:{ANY_TITLE})\b)[^\W\d_a-z][^\W\d_]+"
+NAME = re.compile(rf"\b({ANY_TITLE})(\.?[ \t]+)({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})")
 # Syllables by script, and endings of given names by gender.
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "za", "lu", "pe", "ru"],
