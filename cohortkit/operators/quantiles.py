@@ -40,7 +40,9 @@ def value_counts(df: DataFrame, value: str | Column, weight: str | Column | None
 
 
 def _positions(n: Column, probs: Sequence[float]) -> list[Column]:
-    return [F.lit(1.0) + F.lit(float(p)) * (n.cast("double") - F.lit(1.0)) for p in probs]
+    """Places of the quantiles among `n` sorted values, from 1; whole where only rounding makes them fractions."""
+    places = [F.lit(1.0) + F.lit(float(p)) * (n.cast("double") - F.lit(1.0)) for p in probs]
+    return [F.when(F.abs(x - F.round(x)) <= F.lit(1e-15) * n, F.round(x)).otherwise(x) for x in places]
 
 
 def count_below(bounds: Column, x: Column, size: int) -> Column:

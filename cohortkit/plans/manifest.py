@@ -171,10 +171,12 @@ def write_manifest_build(lines: DataFrame, out_dir: str) -> dict[str, str]:
 
 # Reference SQL (DuckDB dialect) over a view named manifest_lines.
 def _unquote_sql(f: str) -> str:
-    return f"CASE WHEN regexp_matches({f}, '^\".*\"$') THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END"
+    inner, rest = (f"regexp_extract({f}, {_QUOTED_SQL}, {group})" for group in (1, 2))
+    return f"CASE WHEN regexp_matches({f}, {_QUOTED_SQL}) THEN replace({inner}, '\"\"', '\"') || {rest} ELSE {f} END"
 
 
-_FIELD_SQL = "'(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)'"
+_QUOTED_SQL = "'(?s)^\"([^\"]*(?:\"\"[^\"]*)*)\"(.*)$'"
+_FIELD_SQL = "',(\"[^\"]*(?:\"\"[^\"]*)*\"[^,]*|[^,]*)'"
 _NUMERIC_SQL = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
 
 
@@ -203,11 +205,11 @@ WITH l0 AS (
   SELECT file, line_no, line, timezone('UTC', loaded_at) AS loaded_at,
          regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS t
   FROM manifest_lines
-), l AS (SELECT *, regexp_extract_all(t, {_FIELD_SQL}, 1) AS fields FROM l0
+), l AS (SELECT *, regexp_extract_all(',' || t, {_FIELD_SQL}, 1) AS fields FROM l0
 ), h0 AS (
   SELECT file, max(t) FILTER (WHERE line_no = 1) AS header_text FROM l0 GROUP BY file
 ), h1 AS (
-  SELECT *, list_transform(regexp_extract_all(header_text, {_FIELD_SQL}, 1),
+  SELECT *, list_transform(regexp_extract_all(',' || header_text, {_FIELD_SQL}, 1),
                            lambda f: {_unquote_sql('f')}) AS hf FROM h0
 ), h AS (
   SELECT file, header_text, len(hf) AS n_fields,

@@ -32,8 +32,11 @@ from cohortkit.operators.lookup import attach_by_key
 from cohortkit.sources.passengers import INPUT_COLUMNS
 
 LINE_COLUMNS = ["line_id", "file", "line_no", "line", "loaded_at"]
-# One CSV field after a line start or a comma: a quoted field, or a run of non-commas.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A quoted text with doubled quotes inside. It repeats per doubled quote, not per
+# character, so that a long one does not exhaust the regex engine's stack.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+# One CSV field after a comma: a quoted text and what may follow it, or a run of non-commas.
+FIELD = rf',({QUOTED}[^,]*|[^,]*)'
 # Text of an integer, and of a decimal number with an optional exponent.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -48,17 +51,18 @@ def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(line: Column) -> Column:
     """The line without a leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
-    """A quoted field's inner text with doubled quotes made single; others unchanged."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    """A quoted field's inner text with doubled quotes made single, and any text after it; others unchanged."""
+    parts = rf"(?s)^{QUOTED}(.*)$"
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(parts), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def header_table(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
@@ -94,7 +98,7 @@ def _number(raw: Column, kind: str) -> tuple[Column, Column]:
 
 
 def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
-    """Every line with `kind` ('header', 'blank', 'row' or 'bad'), `reason` and parsed values.
+    """Every line with `kind` ('header', 'waiting', 'blank', 'row' or 'bad'), `reason` and parsed values.
 
     `header_lines`, if given, supplies each file's header (file, line) instead
     of line 1 of `lines`.
@@ -154,7 +158,9 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
         .when(F.col("_n") != F.col("n_fields"), "field_count")
         .when(F.col("_bad_number"), "bad_number")
     )
-    kind = F.when(is_header, "header").when(F.col("_text") == "", "blank").when(reason.isNull(), "row").otherwise("bad")
+    # Without its header a line cannot be read; it waits for one, as in the stream.
+    waits = F.col("header_text").isNull()
+    kind = F.when(is_header, "header").when(waits, "waiting").when(F.col("_text") == "", "blank").when(reason.isNull(), "row").otherwise("bad")
     return typed.select(
         *LINE_COLUMNS,
         kind.alias("kind"),

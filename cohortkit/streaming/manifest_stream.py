@@ -55,9 +55,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         _batch_path(out_dir, "headers", batch_id)
     )
     headers = _read_batches(spark, out_dir, "headers", batch_id, "file STRING, line STRING")
-    waiting = (
-        _read_batches(spark, out_dir, "pending", batch_id - 1, LINE_SCHEMA) if batch_id > 0 else None
-    )
+    # The last batch already holds all lines that earlier ones left waiting.
+    waiting = spark.read.schema(LINE_SCHEMA).parquet(_batch_path(out_dir, "pending", batch_id - 1)) if batch_id > 0 else None
     candidates = lines if waiting is None else lines.unionByName(waiting.select(*LINE_COLUMNS))
     known = headers.select("file").distinct()
     ready = candidates.join(known, "file", "left_semi")
