@@ -77,7 +77,8 @@ RATE_BY_SEX_CLASS_SQL = ft.with_combined(
 def rate_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline rate by sex over the labelled table alone, copies once."""
     train, _ = read_passengers(spark, data_dir)
-    return conform(train).distinct().groupBy("Sex").agg(
+    # Rows that share an id are copies, so these columns tell them apart.
+    return conform(train).select("PassengerId", "Sex", "Survived").distinct().groupBy("Sex").agg(
         F.avg((F.col("Survived") == 1).cast("double")).alias("survival_rate"), F.count(F.lit(1)).alias("n")
     )
 

@@ -12,6 +12,8 @@ leak it into the model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,15 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
-from cohortkit.session import materialize
-from cohortkit.sources.passengers import load_combined
+from cohortkit.plans.manifest import upsert_passengers
+from cohortkit.session import materialize, work_dir
+from cohortkit.sources.manifest import classify_lines, read_manifest_lines
+from cohortkit.sources.passengers import conform, load_combined, read_passengers, tag_split
 
 CATEGORICAL = ["Sex", "title", "deck", "Embarked", "age_estimated"]
 NUMERIC = ["Pclass", "Age", "SibSp", "Parch", "Fare", "family_size", "group_size"]
 
 
-def model_frame(features: DataFrame) -> DataFrame:
-    """The model's inputs: numbers as doubles; null and empty categories get names of their own."""
+def model_frame(features: DataFrame, *keep: str) -> DataFrame:
+    """The model's inputs: numbers as doubles; null and empty categories get names of their own.
+
+    Columns named in `keep` come along unchanged.
+    """
 
     def category(c: str) -> F.Column:
         return F.when(F.col(c).isNull(), "(missing)").when(F.col(c) == "", "(empty)").otherwise(F.col(c))
@@ -38,6 +45,7 @@ def model_frame(features: DataFrame) -> DataFrame:
         F.col("Survived").cast("double").alias("label"),
         *[category(c).alias(c) for c in CATEGORICAL],
         *[F.col(c).cast("double").alias(c) for c in NUMERIC],
+        *keep,
     )
     return out
 
@@ -120,3 +128,27 @@ def survival_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFram
         share.alias("held_out_survivor_share"),
         F.greatest(share, 1 - share).alias("majority_accuracy"),
     )
+
+
+def score_exports(model: PipelineModel, merged: DataFrame) -> DataFrame:
+    """Survival of every merged export row by `model`; labels are only passed on, as `actual`."""
+    rows = model_frame(ft.feature_table(tag_split(merged)), "split", "file", "line_no")
+    scored = model.transform(rows).withColumn("survival_probability", vector_to_array("probability")[1])
+    return scored.select(
+        "split", "file", "line_no", "PassengerId", F.col("label").cast("int").alias("actual"),
+        "survival_probability", (F.col("survival_probability") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def manifest_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn survival from the stored labelled passengers and score those of the raw exports.
+
+    The fitted model is saved in the work folder and loaded again for scoring,
+    as a job that scores later exports would.
+    """
+    train, _ = read_passengers(spark, data_dir)
+    labelled = materialize(tag_split(conform(train).distinct()))
+    path = f"{work_dir(spark)}/survival-model-{uuid.uuid4().hex}"
+    fit_survival_model(materialize(model_frame(ft.feature_table(labelled)))).write().save(path)
+    merged = materialize(upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))))
+    return score_exports(PipelineModel.load(path), merged)

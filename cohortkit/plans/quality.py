@@ -252,7 +252,7 @@ def passenger_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def assert_tables_valid(checks: DataFrame) -> DataFrame:
     """Fail when a check other than the informational ones has failing rows."""
     bad = checks.where(~F.col("check").isin(sorted(INFORMATIONAL_CHECKS)) & (F.col("failing") > 0))
-    found = bad.limit(5).collect()
+    found = bad.collect()  # one row per check at most
     if found:
         detail = ", ".join(f"{r['table']}.{r['check']}={r['failing']}" for r in found)
         raise ValueError(f"passenger tables fail domain checks: {detail}")

@@ -11,15 +11,13 @@ s people to size s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import patterns
 from cohortkit.functions.columns import count_where, first_match, label_rate
-from cohortkit.operators.quantiles import APPROX_ACCURACY, quantile_columns, quantiles_of_counts
 from cohortkit.operators.rank import first_rows
 from cohortkit.plans import features as ft
-from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 
@@ -296,20 +294,25 @@ COUNT_BY_GROUP_SIZE_SQL = ft.with_features(
 )
 
 
+def people_by_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people (`c`) travel in groups of each size (`v`).
+
+    n people have at most about the square root of 2n different group sizes, so
+    one task can hold this table at any scale.
+    """
+    stats = ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
+    return stats.groupBy(F.col("group_size").cast("double").alias("v")).agg(F.sum("group_size").cast("bigint").alias("c"))
+
+
+def _size_range() -> list:
+    return [F.min("v").alias("min"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"), F.max("v").alias("max")]
+
+
 def group_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of group size over people: each ticket weighs by its size."""
-    stats = ft.ticket_stats(load_combined(spark, data_dir, ["Ticket"]))
-    # One row per distinct size, stored, since the quantile search reads it in several passes.
-    counts = materialize(stats.groupBy(F.col("group_size").cast("double").alias("v")).agg(
-        F.sum("group_size").cast("bigint").alias("c")
-    ))
-    q = quantile_columns(quantiles_of_counts(counts, [0.25, 0.5, 0.75]))
-    people = F.sum("c")
-    return counts.agg(
-        F.min("v").alias("min"),
-        (F.sum(F.col("v") * F.col("c")) / people).alias("mean"),
-        F.max("v").alias("max"),
-    ).select("min", q[0].alias("q1"), q[1].alias("median"), "mean", q[2].alias("q3"), "max")
+    quartiles = F.percentile("v", [0.25, 0.5, 0.75], F.col("c")).alias("q")
+    row = people_by_group_size(spark, data_dir).agg(*_size_range(), quartiles)
+    return row.select("min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max")
 
 
 GROUP_SIZE_SUMMARY_SQL = ft.with_features(
@@ -320,14 +323,15 @@ GROUP_SIZE_SUMMARY_SQL = ft.with_features(
 
 
 def group_size_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `group_size_summary`, with quartiles from a sketch: one aggregate pass over people."""
-    rows = grouped_features(spark, data_dir).select(F.col("group_size").cast("double").alias("g"))
-    quartiles = F.percentile_approx("g", [0.25, 0.5, 0.75], APPROX_ACCURACY)
-    return rows.agg(
-        F.min("g").alias("min"), quartiles.alias("q"), F.avg("g").alias("mean"), F.max("g").alias("max")
-    ).select(
-        "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max"
-    )
+    """As `group_size_summary`, with quartiles that are group sizes themselves, not interpolated between two."""
+    upto = Window.orderBy("v")
+    ranked = people_by_group_size(spark, data_dir).select("v", "c", F.sum("c").over(upto).alias("upto"), F.sum("c").over(Window.partitionBy()).alias("n"))
+
+    def quartile(p: float):
+        return F.min(F.when(F.col("upto") >= F.round(1 + p * (F.col("n") - 1)), F.col("v")))
+
+    row = ranked.agg(*_size_range(), quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
+    return row.select("min", "q1", "median", "mean", "q3", "max")
 
 
 def roster_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ REASONS = ["unbalanced_quote", "field_count", "bad_number"]
 PARSED_COLUMNS = ["file", "line_no", *[name for name, _ in INPUT_COLUMNS]]
 
 
-def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/manifest_lines.parquet").select(*LINE_COLUMNS)
+def read_manifest_lines(spark: SparkSession, data_dir: str, table: str = "manifest_lines") -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*LINE_COLUMNS)
 
 
 def clean_text(line: Column) -> Column:

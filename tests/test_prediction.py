@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
+from cohortkit.plans import manifest, prediction
 from cohortkit.plans.prediction import fit_survival_model, model_frame, predict
 from cohortkit.sources.passengers import load_combined
 
@@ -28,3 +29,13 @@ def test_accuracy_query_holds_out_a_fifth_and_beats_the_baseline(spark, data_roo
     assert row["n_fitted"] + row["n_held_out"] == n_labelled
     assert 0.1 < row["n_held_out"] / n_labelled < 0.3
     assert row["held_out_accuracy"] > row["majority_accuracy"] + 0.02
+
+
+def test_scores_of_exported_passengers(spark, data_root):
+    rows = prediction.manifest_survival_scoring(spark, f"{data_root}/sf0.001").collect()
+    merged = manifest.manifest_passenger_upsert(spark, f"{data_root}/sf0.001")
+    assert sorted((r["file"], r["line_no"]) for r in rows) == sorted((r["file"], r["line_no"]) for r in merged.collect())
+    assert all(0 <= r["survival_probability"] <= 1 and r["predicted"] == (r["survival_probability"] >= 0.5) for r in rows)
+    known = [r for r in rows if r["actual"] is not None]
+    survived = sum(r["actual"] for r in known)
+    assert sum(r["actual"] == r["predicted"] for r in known) > max(survived, len(known) - survived)

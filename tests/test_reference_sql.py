@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cohortkit.plans import ages, cohorts, couples, fares, features, manifest, quality, tickets
+from cohortkit.plans import ages, cohorts, couples, fares, features, manifest, parties, quality, tickets
 
 PAIRS = {
     "outcome_counts_by_class": (cohorts.outcome_counts_by_class, cohorts.OUTCOME_COUNTS_BY_CLASS_SQL),
@@ -79,6 +79,12 @@ PAIRS = {
     "deck_values": (quality.deck_values, quality.DECK_VALUES_SQL),
     "load_manifest_csv": (manifest.load_manifest_csv, manifest.LOAD_MANIFEST_CSV_SQL),
     "manifest_quarantine": (manifest.manifest_quarantine, manifest.MANIFEST_QUARANTINE_SQL),
+    "survival_by_party_outcome": (parties.survival_by_party_outcome, parties.SURVIVAL_BY_PARTY_OUTCOME_SQL),
+    "party_outlook": (parties.party_outlook, parties.PARTY_OUTLOOK_SQL),
+    "parent_rate_by_children": (parties.parent_rate_by_children, parties.PARENT_RATE_BY_CHILDREN_SQL),
+    "wife_rate_by_family_outcome": (parties.wife_rate_by_family_outcome, parties.WIFE_RATE_BY_FAMILY_OUTCOME_SQL),
+    "split_balance": (parties.split_balance, parties.SPLIT_BALANCE_SQL),
+    "feature_relevance": (parties.feature_relevance, parties.FEATURE_RELEVANCE_SQL),
     "late_lines": (manifest.late_lines, manifest.LATE_LINES_SQL),
     "manifest_load_report": (manifest.manifest_load_report, manifest.MANIFEST_LOAD_REPORT_SQL),
     "manifest_passenger_upsert": (manifest.manifest_passenger_upsert, manifest.MANIFEST_PASSENGER_UPSERT_SQL),
