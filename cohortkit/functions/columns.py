@@ -17,15 +17,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def if_else(cond: Column, yes, no) -> Column:
-    """Yes where `cond` holds, no where it fails, and null where it is null.
-
-    `otherwise` would send a null condition to the no branch; two `when`
-    branches keep it missing.
-    """
-    return F.when(cond, yes).when(~cond, no)
-
-
 def in_values(c: str | Column, values: Iterable) -> Column:
     """Membership that is false, never null, for a missing value."""
     return F.coalesce(col(c).isin(list(values)), F.lit(False))
@@ -57,11 +48,6 @@ def count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def sum_or_zero(c: str | Column) -> Column:
-    """Sum skipping missing values; 0 when none remain."""
-    return F.coalesce(F.sum(col(c)), F.lit(0))
-
-
 def rate(positive: Column, known: Column) -> Column:
     """Share of known rows that are positive; null when no row is known."""
     return F.try_divide(count_where(known & positive).cast("double"), count_where(known))
