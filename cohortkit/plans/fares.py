@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import label_rate
+from cohortkit.operators.lookup import attach_by_key
 from cohortkit.operators.quantiles import approx_quantiles, bin_at_breaks, breaks_array, exact_quantiles
 from cohortkit.plans import features as ft
 from cohortkit.session import materialize
@@ -27,11 +28,12 @@ DECILES = [i / 10 for i in range(11)]
 
 
 def per_person_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with a nonzero fare, and that fare per member of the ticket's group."""
+    """PassengerId, Sex, Survived and the fare per member of the ticket's group, where that fare is not zero."""
     combined = ft.stored_combined(spark, data_dir, ["Ticket", "Fare", "Sex"])
-    rows = ft.attach_ticket_stats(combined, ft.ticket_stats(combined))
-    kept = rows.where(F.col("Fare").isNotNull() & (F.col("Fare") != 0))
-    return kept.withColumn("per_person", F.col("Fare") / F.col("group_size"))
+    sizes = combined.groupBy("Ticket").agg(F.count(F.lit(1)).alias("group_size"))
+    paid = combined.where(F.col("Fare").isNotNull() & (F.col("Fare") != 0))
+    rows = attach_by_key(paid, sizes, ["Ticket"], weight="group_size", values=["group_size"])
+    return rows.select("PassengerId", "Sex", "Survived", (F.col("Fare") / F.col("group_size")).alias("per_person"))
 
 
 def fare_bins(rows: DataFrame, *, approximate: bool = False, include_lowest: bool = False) -> DataFrame:

@@ -24,6 +24,7 @@ from cohortkit.functions.columns import count_where, first_decimal_is_five, firs
 from cohortkit.operators.lookup import attach_by_key
 from cohortkit.session import materialize
 from cohortkit.sources.passengers import INPUT_NAMES, load_combined
+from cohortkit.sources.versions import replace_table, table_folder
 
 FEATURE_COLUMNS = [
     *INPUT_NAMES,
@@ -189,18 +190,14 @@ def feature_table(combined: DataFrame) -> DataFrame:
 
 
 def passenger_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of both passenger tables under `data_dir`.
+    """The feature table of both passenger tables under `data_dir`, written and read back.
 
     The stacked, de-duplicated table is read by the rows and by both lookups
     (age means, ticket counts), so it is materialized once: one de-duplicating
     shuffle instead of one per reader.
     """
-    return feature_table(materialize(load_combined(spark, data_dir))).select(*FEATURE_COLUMNS)
-
-
-def write_feature_table(features: DataFrame, path: str) -> None:
-    """Write the table, replacing any earlier copy whole."""
-    features.write.mode("overwrite").parquet(path)
+    features = feature_table(stored_combined(spark, data_dir)).select(*FEATURE_COLUMNS)
+    return replace_table(features, table_folder(spark, data_dir, "passenger-features"))
 
 
 # Reference SQL (DuckDB dialect) for the stages above, over views named

@@ -9,6 +9,8 @@ works in blocks rather than over a whole file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,26 @@ from cohortkit.functions.columns import count_where
 from cohortkit.operators.scan import later_minimum
 from cohortkit.plans import features as ft
 from cohortkit.session import work_dir
-from cohortkit.sources.manifest import classify_lines, parsed_rows, quarantined, read_manifest_lines
+from cohortkit.sources.manifest import classify_lines, parsed_rows, quarantined, read_manifest_lines, write_manifest_load
 from cohortkit.sources.passengers import INPUT_NAMES, tag_split
+from cohortkit.sources.versions import read_table, replace_table, table_folder
 
 SPLIT_PREFIXES = {"train": "train-", "test": "test-"}
 
 
+def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and bad export lines under `data_dir`, parsed, written and read back."""
+    return write_manifest_load(read_manifest_lines(spark, data_dir), table_folder(spark, data_dir, "manifest-lines"))
+
+
 def load_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed passenger rows of every good data line, keyed by file and line number."""
-    return parsed_rows(classify_lines(read_manifest_lines(spark, data_dir)))
+    return parsed_rows(load_lines(spark, data_dir))
 
 
 def manifest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be parsed, with their text and the first reason that applies."""
-    return quarantined(classify_lines(read_manifest_lines(spark, data_dir)))
+    return quarantined(load_lines(spark, data_dir))
 
 
 def late_line_rows(lines: DataFrame) -> DataFrame:
@@ -107,7 +115,11 @@ def upsert_passengers(classified: DataFrame) -> DataFrame:
     same lines again, in any order or batches, gives the same rows.
     """
     rows = classified.where(F.col("kind") == "row").withColumn("split", split_of(F.col("file")))
-    rows = rows.where(F.col("split").isNotNull())
+    return latest_rows(rows.where(F.col("split").isNotNull()))
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest row of each (split, PassengerId)."""
     latest = F.max(F.struct("loaded_at", "file", "line_no", *INPUT_NAMES)).alias("w")
     merged = rows.groupBy("split", "PassengerId").agg(latest)
     return merged.select(
@@ -117,8 +129,23 @@ def upsert_passengers(classified: DataFrame) -> DataFrame:
     )
 
 
+def write_passenger_upsert(classified: DataFrame, table_dir: str) -> DataFrame:
+    """Merge parsed lines into the passengers stored under `table_dir`; returns them as written.
+
+    Labelled passengers lie in `split=train`, unlabelled ones in `split=test`.
+    Lines that were merged before change nothing, so a stopped run is simply
+    run again.
+    """
+    merged = upsert_passengers(classified)
+    stored = read_table(classified.sparkSession, table_dir)
+    if stored is not None:
+        merged = latest_rows(merged.unionByName(stored))
+    return replace_table(merged, table_dir, partition_by="split")
+
+
 def manifest_passenger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir)))
+    """The export lines under `data_dir` merged into new passenger tables, bad lines set aside."""
+    return write_passenger_upsert(load_lines(spark, data_dir), f"{work_dir(spark)}/manifest-passengers-{uuid.uuid4().hex}")
 
 
 def manifest_features(upserted: DataFrame) -> DataFrame:
@@ -135,38 +162,19 @@ def manifest_features(upserted: DataFrame) -> DataFrame:
     return out.select(*ft.FEATURE_COLUMNS, "file", "line_no")
 
 
-def manifest_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse, merge and derive features from the export lines under `data_dir`.
+def write_manifest_build(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the parsed and the bad lines, the passenger tables and the feature table; returns the last.
 
-    The merged passenger rows are checkpointed to the shared checkpoint folder
-    before the features are derived: that is where the job writes its
-    passenger tables, and it keeps the feature plan from repeating the parse.
+    They are the tables `lines`, `passengers` and `features` under `out_dir`.
+    Lines of earlier runs stay merged into the passengers.
     """
-    work_dir(spark)
-    merged = upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))).checkpoint()
-    return manifest_features(merged)
+    merged = write_passenger_upsert(write_manifest_load(lines, f"{out_dir}/lines"), f"{out_dir}/passengers")
+    return replace_table(manifest_features(merged), f"{out_dir}/features")
 
 
-def write_manifest_build(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Quarantine bad lines and write the passenger tables and the feature table.
-
-    Each table is replaced whole, so a rerun after a stop gives the same tables.
-    Returns the paths written.
-    """
-    base = out_dir.rstrip("/")
-    classified = classify_lines(lines)
-    paths = {name: f"{base}/{name}" for name in ("quarantine", "passenger_train", "passenger_test", "features")}
-    quarantined(classified).write.mode("overwrite").parquet(paths["quarantine"])
-    upserted = upsert_passengers(classified)
-    upserted.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(paths["passenger_train"])
-    upserted.where(F.col("split") == "test").drop("split", "Survived").write.mode("overwrite").parquet(
-        paths["passenger_test"]
-    )
-    written = upserted.sparkSession.read.parquet(paths["passenger_train"]).withColumn("split", F.lit("train"))
-    written_test = upserted.sparkSession.read.parquet(paths["passenger_test"]).withColumn("split", F.lit("test"))
-    merged = written.unionByName(written_test, allowMissingColumns=True)
-    manifest_features(merged).write.mode("overwrite").parquet(paths["features"])
-    return paths
+def manifest_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the export lines under `data_dir` to a written feature table, in a folder of its own."""
+    return write_manifest_build(read_manifest_lines(spark, data_dir), f"{work_dir(spark)}/manifest-build-{uuid.uuid4().hex}")
 
 
 # Reference SQL (DuckDB dialect) over a view named manifest_lines.

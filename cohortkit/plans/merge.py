@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import count_where
-from cohortkit.session import materialize, work_dir
-from cohortkit.sources.manifest import classify_lines, quarantined, read_manifest_lines
+from cohortkit.session import work_dir
+from cohortkit.sources.manifest import read_manifest_lines, write_manifest_load
 from cohortkit.sources.passengers import INPUT_NAMES, LABEL, conform, read_passengers
+from cohortkit.sources.versions import replace_table
 
 UPDATES = "manifest_updates"
 SOURCE_TYPES = {"file": "string", "line_no": "bigint", "loaded_at": "timestamp"}
@@ -42,16 +43,14 @@ def merge_passengers(passengers: DataFrame, classified: DataFrame) -> DataFrame:
 def write_passenger_merge(train: DataFrame, test: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Merge `lines` into both tables under `out_dir`; returns the merged rows as written.
 
-    Writes `quarantine`, the lines that cannot be read, and `passengers`, with
-    the labelled table in `split=train` and the unlabelled one in `split=test`.
-    Each is replaced whole, so running again after a stop loses and repeats nothing.
+    Writes the tables `lines`, with the lines that cannot be read in `kind=bad`,
+    and `passengers`, with the labelled ones in `split=train` and the others in
+    `split=test`. Each is replaced whole, so running again after a stop loses
+    and repeats nothing.
     """
-    base, spark = out_dir.rstrip("/"), lines.sparkSession
-    classified = materialize(classify_lines(lines))
-    quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
+    classified = write_manifest_load(lines, f"{out_dir}/lines")
     merged = merge_passengers(conform(train).unionByName(conform(test)), classified)
-    merged.write.mode("overwrite").partitionBy("split").parquet(f"{base}/passengers")
-    return spark.read.schema(merged.schema).parquet(f"{base}/passengers").select(*MERGED_COLUMNS)
+    return replace_table(merged, f"{out_dir}/passengers", partition_by="split")
 
 
 def passenger_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

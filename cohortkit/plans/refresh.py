@@ -7,54 +7,27 @@ the table from the passenger tables as they are now, merges it by
 PassengerId against the last written version to count what was added,
 replaced, removed or left alone, and writes the result as a new version.
 
-Layout under `table_dir`:
-
-* `data/v=<n>/`: version n of the table;
-* `log/`: one row per committed version with its change counts.
-
-A version counts only once its log row is written, after its data. A run that
-stops before that leaves nothing visible; the next run computes the same
-version number and overwrites the partial folder. The written table is a
-function of the passenger tables alone, so it does not depend on how many
-runs the changes were spread over.
+The log of versions holds the counts. The written table is a function of the
+passenger tables alone, so it does not depend on how many runs the changes were
+spread over, or on runs that stopped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
-from cohortkit.session import work_dir
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import combine_splits, read_passengers
-
-LOG_SCHEMA = (
-    "version BIGINT, committed_at TIMESTAMP, added BIGINT, replaced BIGINT, removed BIGINT, unchanged BIGINT"
-)
-
-
-def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{table_dir}/log")
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], LOG_SCHEMA)
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the last committed version, or None. Reads one aggregate value."""
-    return read_log(spark, table_dir).agg(F.max("version")).first()[0]
+from cohortkit.sources.versions import read_table, replace_table, table_folder
 
 
 def read_feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    version = latest_version(spark, table_dir)
-    if version is None:
+    table = read_table(spark, table_dir)
+    if table is None:
         raise FileNotFoundError(f"no committed feature table under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/data/v={version}")
+    return table
 
 
 def change_counts(old: DataFrame | None, new: DataFrame, key: str = "PassengerId") -> DataFrame:
@@ -82,29 +55,12 @@ def change_counts(old: DataFrame | None, new: DataFrame, key: str = "PassengerId
     )
 
 
-def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str) -> int:
-    """Write the feature table of `train` and `test` as the next version; return its number."""
-    spark = train.sparkSession
-    table_dir = table_dir.rstrip("/")
-    previous = latest_version(spark, table_dir)
-    version = 0 if previous is None else previous + 1
-    new = ft.feature_table(combine_splits(train, test)).select(*ft.FEATURE_COLUMNS)
-    new.write.mode("overwrite").parquet(f"{table_dir}/data/v={version}")
-    written = spark.read.parquet(f"{table_dir}/data/v={version}")
-    old = None if previous is None else spark.read.parquet(f"{table_dir}/data/v={previous}")
-    counts = change_counts(old, written)
-    log_row = counts.select(
-        F.lit(version).cast("bigint").alias("version"),
-        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp").alias("committed_at"),
-        "added", "replaced", "removed", "unchanged",
-    )
-    log_row.write.mode("append").parquet(f"{table_dir}/log")
-    return version
+def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str) -> DataFrame:
+    """Write the feature table of `train` and `test` as the next version; returns it as written."""
+    features = ft.feature_table(materialize(combine_splits(train, test))).select(*ft.FEATURE_COLUMNS)
+    return replace_table(features, table_dir, describe=change_counts)
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a new table folder from the passenger tables under `data_dir`; return the table."""
-    table_dir = f"{work_dir(spark)}/feature-table-{uuid.uuid4().hex}"
-    train, test = read_passengers(spark, data_dir)
-    refresh_feature_table(train, test, table_dir)
-    return read_feature_table(spark, table_dir)
+    """Bring the stored feature table of the passenger tables under `data_dir` up to date; returns it."""
+    return refresh_feature_table(*read_passengers(spark, data_dir), table_folder(spark, data_dir, "feature-table"))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.lookup import attach_by_key
 from cohortkit.sources.passengers import INPUT_COLUMNS
+from cohortkit.sources.versions import replace_table
 
 LINE_COLUMNS = ["line_id", "file", "line_no", "line", "loaded_at"]
 # A quoted text with doubled quotes inside. It repeats per doubled quote, not per
@@ -179,11 +180,11 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "bad").select("file", "line_no", "line", "reason")
 
 
-def write_manifest_load(classified: DataFrame, out_dir: str) -> None:
-    """Write the parsed rows and the quarantined lines side by side.
+def write_manifest_load(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Parse `lines` and write good rows (kind=row) and bad lines (kind=bad) in one pass.
 
-    Both are replaced whole, so running again after a stop gives the same tables.
+    Returns both as written, for `parsed_rows` and `quarantined`. Only bad
+    lines keep their text.
     """
-    base = out_dir.rstrip("/")
-    parsed_rows(classified).write.mode("overwrite").parquet(f"{base}/parsed")
-    quarantined(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
+    kept = classify_lines(lines).where(F.col("kind").isin("row", "bad"))
+    return replace_table(kept.withColumn("line", F.when(F.col("kind") == "bad", F.col("line"))), table_dir, partition_by="kind")

@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 from cohortkit.plans import merge
-from cohortkit.sources.manifest import classify_lines
+from cohortkit.sources.manifest import classify_lines, quarantined
 from cohortkit.sources.passengers import conform
+from cohortkit.sources.versions import read_table
 from fixture import fixture_tables
 
 TRAIN = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -42,7 +43,7 @@ def test_merge_and_its_summary(spark, lines, scratch_dir):
     assert (by_id[18]["split"], by_id[18]["Age"], by_id[18]["line_no"]) == ("train", 22, 2)
     assert (by_id[2]["Age"], by_id[2]["Cabin"], by_id[2]["line_no"]) == (None, "", 3)
     assert by_id[900]["split"] == "train" and by_id[17]["split"] == "test"
-    assert [row["reason"] for row in spark.read.parquet(f"{scratch_dir}/quarantine").collect()] == ["field_count"]
+    assert [row["reason"] for row in quarantined(read_table(spark, f"{scratch_dir}/lines")).collect()] == ["field_count"]
 
     changes = {row["column"]: tuple(row)[1:] for row in merge.column_changes(conform(train).unionByName(conform(test)), merged).collect()}
     assert len(changes) == 11 and all(sum(counts) == 22 for counts in changes.values())

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
-from cohortkit.plans.refresh import read_feature_table, read_log, refresh_feature_table
+from cohortkit.plans.refresh import read_feature_table, refresh_feature_table
 from cohortkit.sources.passengers import combine_splits
 from fixture import fixture_tables
 
@@ -14,15 +14,15 @@ def test_refresh_follows_additions_replacements_and_removals(spark, scratch_dir)
     train, test = fixture_tables(spark)
     table = f"{scratch_dir}/features"
     first_train = train.where("PassengerId <= 12")
-    assert refresh_feature_table(first_train, test, table) == 0
+    refresh_feature_table(first_train, test, table)
     # Replace one row (a new age), remove another, and add the rest.
     changed_train = train.where("PassengerId != 3").withColumn(
         "Age", F.when(F.col("PassengerId") == 6, F.lit(20.0)).otherwise(F.col("Age"))
     )
-    assert refresh_feature_table(changed_train, test, table) == 1
+    refresh_feature_table(changed_train, test, table)
     want = ft.feature_table(combine_splits(changed_train, test))
     assert _rows(read_feature_table(spark, table)) == _rows(want)
-    log = read_log(spark, table).orderBy("version").collect()
+    log = spark.read.parquet(f"{table}/log").orderBy("version").collect()
     assert [r["version"] for r in log] == [0, 1]
     assert log[1]["removed"] == 1 and log[1]["added"] == 4 and log[1]["replaced"] >= 1
 
