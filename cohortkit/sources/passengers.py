@@ -92,16 +92,17 @@ def load_combined(spark: SparkSession, data_dir: str, columns: list[str] | None
     return combine_splits(*read_passengers(spark, data_dir), columns=columns)
 
 
-def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_passenger_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Passenger CSV files with a header row, read by the rules of the original exports.
 
     Blank text stays '' and text `NA` is missing; numbers are missing when blank
     or `NA`, and a number that does not parse is missing too. Fields may be
     double-quoted, with doubled quotes inside. Every column is read as text
     first, so no inference pass is made and all-digit tickets stay text. A file
-    without `Survived` gives null labels.
+    without `Survived` gives null labels. Quoted text may hold line breaks; if it
+    has none, `line_breaks=False` lets Spark split large files among tasks.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=line_breaks).csv(path)
     present = set(raw.columns)
     cols = []
     for name, kind in INPUT_COLUMNS:
@@ -115,3 +116,13 @@ def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.when(c != "NA", c.try_cast(kind)).alias(name))
     return raw.select(*cols)
+
+
+def import_passenger_csv(spark: SparkSession, train_csv: str, test_csv: str, tables_dir: str) -> DataFrame:
+    """Turn two passenger CSV files into the tables that every job reads from a folder.
+
+    `tables_dir` must not hold these tables yet. Returns both stacked, as `combine_splits` does.
+    """
+    for path, name in ((train_csv, "passenger_train"), (test_csv, "passenger_test")):
+        read_passenger_csv(spark, path).write.parquet(f"{tables_dir}/{name}.parquet")
+    return load_combined(spark, tables_dir)

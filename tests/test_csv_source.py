@@ -1,4 +1,5 @@
-from cohortkit.sources.passengers import INPUT_NAMES, conform, read_passenger_csv
+from cohortkit.plans import cohorts, features
+from cohortkit.sources.passengers import INPUT_NAMES, conform, import_passenger_csv, read_passenger_csv
 from fixture import fixture_tables
 
 
@@ -24,3 +25,21 @@ def test_text_na_is_missing_and_all_digit_tickets_stay_text(spark, scratch_dir):
     assert rows[2]["Name"] == 'Elm, Mrs. Bo "B"' and rows[2]["Cabin"] == "" and rows[2]["Fare"] is None
     assert rows[2]["Survived"] is None
     assert read_passenger_csv(spark, path).columns == INPUT_NAMES
+
+
+def test_jobs_run_on_imported_csv_files(spark, scratch_dir):
+    # Made-up passengers; one name holds a line break, a backslash and outer spaces, one row comes twice.
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+    name = ' "Ash"\\,\nMrs. Io '
+    with open(f"{scratch_dir}/train.csv", "w") as f:
+        quoted = name.replace('"', '""')
+        f.write(header + f'1,1,2,"{quoted}",female,0.1,0,0,T 1,7.123456789012345,,S\n' + '2,0,2,"Bay, Miss. Oo",female,,0,0,T 1,3,B2,S\n' * 2)
+    with open(f"{scratch_dir}/test.csv", "w") as f:
+        f.write(header.replace("Survived,", "") + '3,2,"Cob, Miss. Ee",female,30,0,0,T 1,3,B2,S\n')
+    tables = f"{scratch_dir}/tables"
+    rows = {row["PassengerId"]: row for row in import_passenger_csv(spark, f"{scratch_dir}/train.csv", f"{scratch_dir}/test.csv", tables).collect()}
+    assert len(rows) == 3 and rows[1]["Name"] == name and rows[1]["Fare"] == 7.123456789012345
+    assert (rows[2]["Age"], rows[3]["Survived"], rows[3]["train_test"]) == (None, None, "test")
+    (rate,) = cohorts.rate_by_sex_class(spark, tables).collect()
+    assert (rate["Sex"], rate["Pclass"], rate["survival_rate"]) == ("female", 2, 0.5)
+    assert {row["group_size"] for row in features.passenger_feature_table(spark, tables).collect()} == {3}
