@@ -33,14 +33,13 @@ def matches(c: str | Column, pattern: str) -> Column:
 
 
 def first_decimal_is_five(c: str | Column) -> Column:
-    """Whether the first digit after the decimal point is 5.
+    """Whether the first digit after the decimal point is 5; false for a missing number.
 
-    Worked on the number rather than its text, so that very small or very large
-    values, which Spark prints in scientific notation, are judged by their
-    plain decimal form.
+    Read off the shortest text that names the number. As a decimal it is written
+    out in full, where Spark prints a large double in scientific notation.
     """
-    tenths = (F.abs(col(c)) * F.lit(10.0)) % F.lit(10.0)
-    return (tenths >= 5.0) & (tenths < 6.0)
+    text = col(c).try_cast("decimal(38,18)").cast("string")
+    return F.coalesce(text.rlike(r"^-?[0-9]+\.5[0-9]*$"), F.lit(False))
 
 
 def count_where(cond: Column) -> Column:

@@ -219,7 +219,7 @@ combined AS (
 TITLED_SQL = COMBINED_SQL + r""", flagged AS (
   SELECT *, CASE WHEN Age IS NULL THEN 'YES' ELSE 'NO' END AS age_na,
          CASE WHEN Age IS NULL THEN NULL
-              WHEN (abs(Age) * 10.0) % 10.0 >= 5 AND (abs(Age) * 10.0) % 10.0 < 6 THEN 'YES'
+              WHEN regexp_matches(CAST(Age AS VARCHAR), '^-?[0-9]+[.]5[0-9]*$') THEN 'YES'
               ELSE 'NO' END AS age_estimated,
          nullif(regexp_extract(Name, '[A-Za-z]+\.'), '') AS raw_title
   FROM tagged

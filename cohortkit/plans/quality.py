@@ -121,7 +121,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_COUNTS_SQL = ft.with_titled("""
 SELECT 'estimated_flag' AS "check",
-       count(*) FILTER (WHERE Age IS NOT NULL AND (abs(Age) * 10.0) % 10.0 >= 5 AND (abs(Age) * 10.0) % 10.0 < 6)
+       count(*) FILTER (WHERE Age IS NOT NULL AND regexp_matches(CAST(Age AS VARCHAR), '^-?[0-9]+[.]5[0-9]*$'))
          AS expected,
        count(*) FILTER (WHERE age_estimated = 'YES') AS actual FROM flagged
 UNION ALL SELECT 'missing_flag', count(*) FILTER (WHERE Age IS NULL), count(*) FILTER (WHERE age_na = 'YES')

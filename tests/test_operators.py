@@ -97,3 +97,11 @@ def test_later_minimum_matches_brute_force(spark, loads, block):
     for seq, pos, _ in rows:
         later = [v for s, p, v in rows if s == seq and p > pos]
         assert got[(seq, pos)] == (min(later) if later else None)
+
+
+def test_first_decimal_follows_the_shortest_text(spark):
+    from cohortkit.functions.columns import first_decimal_is_five
+
+    expected = {28.5: True, 3.5999999999999996: True, 0.57: True, 12345678.5: True, 3.6: False, 0.05: False, 1.5e-7: False, 5.0: False, 1.5e30: False, None: False}
+    rows = spark.createDataFrame([(x,) for x in expected], "x double")
+    assert {row["x"]: row["five"] for row in rows.select("x", first_decimal_is_five("x").alias("five")).collect()} == expected
