@@ -21,18 +21,23 @@ def folder(data_root):
     return f"{data_root}/sf0.001"
 
 
+def _computed_features(spark, folder):
+    """The feature table before it is written; what the job returns only reads the result."""
+    return features.feature_table(features.stored_combined(spark, folder))
+
+
 def test_no_python_in_any_plan(spark, folder):
     for df in (
-        features.passenger_feature_table(spark, folder),
+        _computed_features(spark, folder),
         couples.couple_outcomes(spark, folder),
-        manifest.load_manifest_csv(spark, folder),
+        classify_lines(read_manifest_lines(spark, folder)),
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_feature_table_has_no_window_and_bounded_broadcasts(spark, folder):
-    plan = _plan(features.passenger_feature_table(spark, folder))
+    plan = _plan(_computed_features(spark, folder))
     assert "Window" not in plan
     # Each broadcast carries either the bounded set of hot keys or a small aggregate.
     assert plan.count("TakeOrderedAndProject(limit=10000") >= 2
@@ -65,7 +70,7 @@ def test_late_lines_windows_are_blocked(spark, folder):
 def test_feature_table_reads_the_stored_stack_instead_of_the_files(spark, folder):
     # The stacked table is de-duplicated once and stored; the rows and both
     # lookups read that copy, so no branch scans and re-de-duplicates the files.
-    plan = _plan(features.passenger_feature_table(spark, folder))
+    plan = _plan(_computed_features(spark, folder))
     assert "FileScan parquet" not in plan
 
 
