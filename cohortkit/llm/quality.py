@@ -24,6 +24,8 @@ el los las y del se por con una no su al como más
 CHARACTER_CLASSES = {"upper": "[A-Z]", "digit": "[0-9]", "symbol": "[#*$%&|<>]"}
 # A language needs this share of all documents to have a reference of its own, so there are at most 1,000.
 LEAST_SHARE = 0.001
+# Texts whose common words are this near to those of their language are never unlike it, however long they are.
+NEAR_WORDS = 0.15
 
 
 def split_words(text: Column) -> Column:
@@ -151,7 +153,7 @@ def judge_quality(
     max_repeat_percent: int = 20,
     min_words_judged: int = 30,
     max_character_distance: float = 0.3,
-    max_word_distance: float = 0.6,
+    max_word_ratio: float = 1.6,
 ) -> DataFrame:
     """Counts and verdict of every document, one row per row.
 
@@ -161,6 +163,14 @@ def judge_quality(
     too short for a distribution and pass that test. A document without a
     language, or in a rare one, is compared with all documents. Null texts count
     as empty.
+
+    Short texts hold few common words, so their word distance is larger by
+    chance: it falls with the square root of the length. The limit is
+    `max_word_ratio` times what is usual in the language for a text as long. A
+    text without any common word fails at every length, unless its language
+    does without them too. All documents together have no usual distance, as
+    they mix languages: what is compared with them fails only without any common
+    word, and not at all if it names a rare language, which may have others.
     """
     features = stored(_features(documents), "quality-features")
     references = F.broadcast(_references(features, min_words_judged))
@@ -174,11 +184,23 @@ def judge_quality(
         ((F.col("n_words") < min_words) | repeats).alias("base_failed"),
         distances[0].alias("character_distance"),
         distances[1].alias("word_distance"),
+        "lang",
+        F.col("own_1").isNotNull().alias("has_reference"),
+        (F.get("common_words", F.lit(len(COMMON_WORDS))) == 1).alias("no_common_word"),
     )
-    near = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= max_word_distance)
+    judged = stored(judged, "quality-distances")
+    scaled = F.col("word_distance") * F.sqrt("n_words")
+    usual = judged.where(F.col("has_reference") & (F.col("n_words") >= min_words_judged)).groupBy("lang").agg(F.percentile_approx(scaled, 0.5).alias("usual"))
+    judged = judged.join(F.broadcast(usual), "lang", "left")
+    unusual = F.coalesce(scaled > max_word_ratio * F.col("usual"), F.lit(False))
+    wordless = F.col("no_common_word") & (F.col("has_reference") | F.col("lang").isNull())
+    far = (F.col("word_distance") > NEAR_WORDS) & (unusual | wordless)
+    near = (F.col("character_distance") <= max_character_distance) & ~far
     kept = ~F.col("base_failed") & ((F.col("n_words") < min_words_judged) | F.coalesce(near, F.lit(True)))
-    columns = judged.columns
-    return judged.select(*columns[:7], kept.alias("kept"), *columns[7:])
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        kept.alias("kept"), "character_distance", "word_distance",
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

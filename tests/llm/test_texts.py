@@ -5,12 +5,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tests_prose import prose
 
 from cohortkit.llm import surrogates
 from cohortkit.llm.decontamination import find_contamination, nearest
 from cohortkit.llm.licenses import evaluate, parse_expression, scan_licenses
-from cohortkit.llm.quality import judge_quality
+from cohortkit.llm.quality import COMMON_WORDS, judge_quality
 from cohortkit.llm.surrogates import replace_private_data, surrogate
 from cohortkit.llm.toxicity import drop_toxic_documents, fit_toxicity, score_toxicity
 
@@ -89,6 +90,24 @@ def test_quality_rejects_what_is_unlike_its_language(make_documents):
     assert {row["doc_id"] for row in rows if not row["kept"]} == {99}
 
 
+def test_quality_rejects_texts_without_common_words(make_documents):
+    def worded(i, n):
+        # Made-up prose with the function words of English in every third place.
+        rng = random.Random(i)
+        return " ".join(rng.choice(["the", "of", "and", "to", "in", "is"]) if k % 3 == 0 else word for k, word in enumerate(prose(i, n).split()))
+
+    def listed(i, n):
+        return " | ".join(word for word in prose(i, n).split() if word not in COMMON_WORDS)
+
+    good = [(i, worded(i, 40 + 10 * i)) for i in range(60)]
+    bad = [(100 + i, listed(i, 50 + 40 * i)) for i in range(6)]  # made-up word lists
+    documents = make_documents(good + bad)
+    nameless = documents.where("doc_id in (1, 101)").withColumn("lang", F.lit(None).cast("string"))
+    rows = judge_quality(documents.where("doc_id not in (1, 101)").unionByName(nameless)).collect()
+    assert {row["doc_id"] for row in rows if not row["kept"]} == {i for i, _ in bad}
+    assert all(row["character_distance"] <= 0.3 for row in rows)
+
+
 @pytest.mark.parametrize(
     ("text", "licences", "free"),
     [
