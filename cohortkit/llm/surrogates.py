@@ -8,7 +8,13 @@ keep their check digit right, or wrong.
 Names have no such closed set of values. Each word of a name gets an invented
 word of its script, with an ending of its gender for given names. Those can
 coincide, so the distinct names of the corpus are checked for collisions first,
-and names that collide get another word.
+and names that collide get another word. Initials become other letters, and
+particles such as "van der" stay.
+
+A name is found behind a title. Its words are then replaced wherever they stand
+in the same text with a capital, so later mentions without a title lead to the
+same surrogate. An office behind a title ("Mr President") is taken for a name,
+and people who never have a title in a text are not found.
 """
 
 from __future__ import annotations
@@ -31,11 +37,22 @@ ROUNDS = 6
 TITLES = {
     "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"],
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
+    "": ["Dr", "Dra", "Prof", "Professor"],
 }
 GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
 ANY_TITLE = "|".join(sorted(GENDERS, key=len, reverse=True))
-NAME_WORD = rf"(?!(?:{ANY_TITLE})\b)[^\W\d_a-z][^\W\d_]+"
-NAME = re.compile(rf"\b({ANY_TITLE})(\.?[ \t]+)({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})")
+LETTER = r"[^\W\d_]"
+CAPITAL = rf"[^\W\d_{''.join(char for char in map(chr, range(0x2000)) if char.islower() and char.isalpha())}]"
+# An apostrophe belongs to the name in O'Brien, but not in Smith's or Smith'll.
+APOSTROPHES = rf"(?:['’](?!(?:s|d|ll|re|ve)\b){LETTER}+)*"
+WORD = re.compile(rf"(?<!\w){CAPITAL}{LETTER}*{APOSTROPHES}")
+INITIAL = rf"{CAPITAL}(?:\.[ ]?|[ ])(?={CAPITAL}|{LETTER}+[ ]{CAPITAL})"
+# Articles alone are none: they stand before offices and things (Monsieur le Directeur).
+PARTICLE = r"(?:v[ao]n(?: de[mnr]?)?|von und zu|de(?: l[ao]s?)?|del|della|di|da|dos|du|ter|ten|bin|ibn)[ ]|(?:al|el)-|d['’]"
+NAME_WORD = rf"(?:{INITIAL})*(?:{PARTICLE})?(?!(?:{ANY_TITLE})\b){CAPITAL}(?:{LETTER}+|(?=['’]{LETTER}{{2}})){APOSTROPHES}"
+GAP = r"(?:\.[ \t]*|[ \t]+)"
+NAME = re.compile(rf"\b((?:{ANY_TITLE})(?:{GAP}(?:{ANY_TITLE})\b)*)({GAP})({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}|{CAPITAL}(?![\w'’]))")
+NAME_OR_WORD = re.compile(rf"{NAME.pattern}|{WORD.pattern}")
 # Syllables by script, and endings of given names by gender.
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "za", "lu", "pe", "ru"],
@@ -152,10 +169,15 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     return _characters(key, kind, value, lambda _, char: DIGITS if char.isdigit() else "")
 
 
+def folded(word: str) -> str:
+    """A name word as it is compared: in lower case, with a straight apostrophe."""
+    return word.casefold().replace("’", "'")
+
+
 def invented_name(key: bytes, word: str, gender: str, attempt: int, syllables: int) -> str:
     """A made-up name word in the script of `word`; upper case stays upper case."""
     script = "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
-    number, name = _number(key, "name", gender, attempt, word.casefold()), ""
+    number, name = _number(key, "name", gender, attempt, folded(word)), ""
     for _ in range(syllables):
         number, at = divmod(number, len(SYLLABLES[script]))
         name += SYLLABLES[script][at]
@@ -163,10 +185,27 @@ def invented_name(key: bytes, word: str, gender: str, attempt: int, syllables: i
     return name.upper() if word.isupper() else name.capitalize()
 
 
+def new_initial(key: bytes, letter: str) -> str:
+    """Another capital of the same alphabet."""
+    alphabet = next((letters for letters in (UPPER, "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ") if letter in letters), "")
+    return _characters(key, "initial", letter, lambda *_: alphabet) if alphabet else UPPER[_number(key, "initial", letter) % len(UPPER)]
+
+
 def name_words(match: re.Match) -> list[tuple[str, str]]:
-    """The words of a found name with the gender of given names; a last name has none."""
-    words = re.split(r"[ -]", match[3])
-    return [(word, GENDERS[match[1]] if i < len(words) - 1 else "") for i, word in enumerate(words)]
+    """The words and initials of a found name with the gender of given names; a last name has none."""
+    words = WORD.findall(match[3])
+    gender = next(filter(None, (GENDERS[title] for title in re.findall(LETTER + "+", match[1]))), "")
+    return [(word, gender if i < len(words) - 1 else "") for i, word in enumerate(words)]
+
+
+def names_in(text: str) -> dict[str, str]:
+    """Every word of the names that stand behind a title, in lower case, with its gender where a title tells it."""
+    found: dict[str, str] = {}
+    for match in NAME.finditer(text):
+        for word, gender in name_words(match):
+            if len(word) > 1:
+                found[folded(word)] = found.get(folded(word)) or gender
+    return found
 
 
 def _holds_title(text: str) -> bool:
@@ -179,11 +218,10 @@ def _name_retries(texts: DataFrame, key: bytes) -> tuple[dict[tuple[str, str], i
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {
-                (word.casefold(), gender)
+                name
                 for text in batch.column("text").to_pylist()
                 if _holds_title(text)
-                for match in NAME.finditer(text)
-                for word, gender in name_words(match)
+                for name in names_in(text).items()
             }
             columns = zip(*found, strict=True) if found else [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["word", "gender"])
@@ -219,23 +257,40 @@ def replace_private_data(documents: DataFrame, key: bytes) -> DataFrame:
 
     def replace(text: str) -> tuple[str, int, str]:
         kinds: list[str] = []
+        known: dict[str, str] = {}
+        end = -1
 
         def entity(match: re.Match) -> str:
             kinds.append(match.lastgroup)
             return surrogate(key, match.lastgroup, match[0])
 
-        def name(match: re.Match) -> str:
-            kinds.append("name")
-            words = iter(name_words(match))
-            return match[1] + match[2] + re.sub(r"[^ -]+", lambda _: new_word(*next(words)), match[3])
+        def new_word(match: re.Match) -> str:
+            word = match[0]
+            if len(word) == 1:
+                return new_initial(key, word)
+            name = (folded(word), known[folded(word)])
+            return invented_name(key, word, name[1], retries.get(name, 0), syllables)
 
-        def new_word(word: str, gender: str) -> str:
-            return invented_name(key, word, gender, retries.get((word.casefold(), gender), 0), syllables)
+        def name(match: re.Match) -> str:
+            nonlocal end
+            if match[1]:
+                new = match[1] + match[2] + WORD.sub(new_word, match[3])
+            elif len(match[0]) > 1 and folded(match[0]) in known:
+                new = new_word(match)
+            else:
+                return match[0]
+            # Words of one mention, such as a given and a last name, count once.
+            if match[1] or end < 0 or text[end : match.start()] not in (" ", "-"):
+                kinds.append("name")
+            end = match.end()
+            return new
 
         if re.search(r"[\d@]", text):
             text = ENTITY.sub(entity, text)
         if _holds_title(text):
-            text = NAME.sub(name, text)
+            known, end = names_in(text), -1
+            if known or NAME.search(text):
+                text = NAME_OR_WORD.sub(name, text)
         return text, len(kinds), ",".join(sorted(set(kinds)))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -174,6 +174,25 @@ def test_private_data_is_replaced_everywhere_alike(make_documents, odd_documents
     assert replace_private_data(no_documents, b"key").count() == 0
 
 
+# Made-up people.
+@pytest.mark.parametrize(
+    ("text", "private", "shape"),
+    [
+        ("Mrs. Anna Smith wrote. Later Smith said, and SMITH's note", "Anna Smith SMITH", r"Mrs\. (\w+) (?P<last>\w+) wrote\. Later (?P=last) said, and [A-Z]+'s note"),
+        ("Smith came. Mr. J. Smith left", "J. Smith", r"(?P<last>\w+) came\. Mr\. [A-Z]\. (?P=last) left"),
+        ("Mr O'Brien's car; O’Brien", "Brien", r"Mr \w+'s car; \w+"),
+        ("Mr van der Berg and Berg", "Berg", r"Mr van der (?P<last>\w+) and (?P=last)"),
+        ("Dr. Smith met Prof. Dr. Anna Lee; Mrs Anna Lee", "Smith Anna Lee", r"Dr\. \w+ met Prof\. Dr\. (?P<name>\w+na \w+); Mrs (?P=name)"),
+        ("Mr John F. Kennedy", "John F. Kennedy", r"Mr \w+ [A-Z]\. \w+"),
+        ("I told Mr. Smith I would. Monsieur le Directeur", "Smith", r"I told Mr\. \w+ I would\. Monsieur le Directeur"),
+    ],
+)
+def test_names_are_replaced_at_every_mention(make_documents, text, private, shape):
+    new = replace_private_data(make_documents([(1, text)]), b"key").first()["text"]
+    assert re.fullmatch(shape, new), new
+    assert not set(private.split()) & set(re.findall(r"\w+\.?", new)), new
+
+
 def test_colliding_names_get_other_surrogates(make_documents, monkeypatch):
     monkeypatch.setattr(surrogates, "MAX_RETRIES", 100)
     names = ["Q" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(2000)]
