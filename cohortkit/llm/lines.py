@@ -161,9 +161,10 @@ def _candidates(entries: DataFrame, limit: int) -> DataFrame:
 
 
 def _occurrences(documents: DataFrame, min_chars: int, *columns: str) -> DataFrame:
-    """doc_id, line_no (from 0) and line (its hash) of every line that is long enough."""
+    """doc_id, line_no (from 0) and line (its hash) of every line that is long enough and not blank."""
     lines = texts_of(documents).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line_text"))
-    return lines.where(F.length("line_text") >= min_chars).select("doc_id", "line_no", F.xxhash64("line_text").alias("line"), *columns)
+    lines = lines.where((F.length("line_text") >= min_chars) & F.col("line_text").rlike(r"[^\x20\x09-\x0D]"))
+    return lines.select("doc_id", "line_no", F.xxhash64("line_text").alias("line"), *columns)
 
 
 def similar_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -188,11 +189,14 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20
 
     Lines at most `max_edits` edits apart are one class, also through other
     lines. The first line of a class stays, by document id and line number, and
-    the others are to be removed. Lines under `min_chars` characters say too
-    little to be called copies and stay. One row per row; documents without an
-    id lose nothing, and rows with the same id count as one document.
+    the others are to be removed. In lines under `min_chars` characters a few
+    edits make another text, so only equal ones are copies. Blank lines stay.
+    The limit is the same at every length: a long line in which a whole word was
+    exchanged is no copy.
+    One row per row; documents without an id lose nothing, and rows with the
+    same id count as one document.
     """
-    places = stored(_occurrences(documents.where(F.col("doc_id").isNotNull()), min_chars), "lines")
+    places = stored(_occurrences(documents.where(F.col("doc_id").isNotNull()), 1), "lines")
     classes = connected_components(similar_lines(documents, max_edits, min_chars)).select(F.col("vertex").alias("line"), "component")
     placed = places.join(classes, "line", "left").select("doc_id", "line_no", F.coalesce("component", "line").alias("class"))
     firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -111,11 +111,11 @@ def test_lines_equal_brute_force(make_documents):
                 at = rng.randrange(len(chars))
                 chars[at : at + 1] = rng.choice([[], ["x"], [chars[at], "y"]])
             own.append("".join(chars))
-        rows.append((i, "\n".join([*own, "short", ""])))
+        rows.append((i, "\n".join([*own, "short", f"short{i % 7}", " ", ""])))
     rows += [(40, None), (41, ""), (None, rows[0][1]), (42, rows[0][1])]
-    places = [(i, n, line) for i, t in rows if i is not None for n, line in enumerate((t or "").split("\n")) if len(line) >= 20]
+    places = [(i, n, line) for i, t in rows if i is not None for n, line in enumerate((t or "").split("\n")) if line.strip()]
     texts = sorted({line for *_, line in places})
-    group = components_of(texts, [(a, b) for a in texts for b in texts if a < b and distance(a, b) <= 2])
+    group = components_of(texts, [(a, b) for a in texts for b in texts if a < b and min(len(a), len(b)) >= 20 and distance(a, b) <= 2])
     first = {}
     for i, n, line in sorted(places):
         first.setdefault(group[line], (i, n))
