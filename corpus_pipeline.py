@@ -28,10 +28,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    """One row, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so rows that share an id or
+    have none are judged by their texts. A row without an id stays only if
+    no row of its group has one.
+    """
+    numbered = tables.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    texts = numbered.select(F.col("row").alias("doc_id"), "document.text")
+    groups = near_duplicates.near_duplicate_groups(texts, shingle_words=4, max_distance=4).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    members = tables.stored(groups.join(numbered.select("row", order.alias("place")), "row"), "group-members")
+    firsts = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    others = members.join(firsts, "component_id").where(F.col("place.row") != F.col("first.row")).select("row")
+    return numbered.join(others, "row", "left_anti").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
