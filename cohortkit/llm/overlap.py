@@ -37,8 +37,8 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 MAX_BROADCAST_TEXTS = 1_000_000
 # Entries of a block that one task multiplies; larger blocks are cut.
 BLOCK_ENTRIES = 4_000_000
-# Numbers of a product that are held at once.
-PRODUCT_CELLS = 4_000_000
+# Terms of a product that are held at once, but for those of a single row.
+PRODUCT_TERMS = 4_000_000
 
 
 def grams_of(text: str, gram_words: int) -> np.ndarray:
@@ -136,7 +136,8 @@ def connecting_pairs(columns: list[np.ndarray], sizes: np.ndarray, percent: int)
             by_column = np.repeat(np.arange(len(waiting)), lengths[waiting])[order]
             transposed = waiting, by_column, np.searchsorted(flat[entries][order], np.arange(flat.max() + 2))
         others, by_column, column_starts = transposed
-        block, reached = np.split(reached, [max(1, PRODUCT_CELLS // len(others))])
+        # Each row meets every entry of the waiting rows at most once.
+        block, reached = np.split(reached, [max(1, PRODUCT_TERMS // len(by_column))])
         terms = flat[_spans(starts[block], lengths[block])]
         counts = np.diff(column_starts)[terms]
         of = np.repeat(np.repeat(np.arange(len(block)), lengths[block]), counts)
