@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than they do apart.
 
 A phrase of several words is looked for among all suffixes of the texts, each
-cut after its fourth word. How often the first two words of a suffix stand
-together anywhere decides first whether it can start a frequent phrase. The
-others are dealt to tasks by their first three words, so that every phrase of
+cut after its fourth word. How often its first two and three words stand
+together anywhere decides whether a suffix can start a frequent phrase. Those
+that can are dealt to tasks by their first three words, so that every phrase of
 that length or more is counted in one place.
 
 There, a quicksort with several keys parts the suffixes into those whose next
@@ -32,9 +32,9 @@ from cohortkit.llm.tables import read_table, stored
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 MAX_WORDS = 4
 # Words that are sorted and counted at once, unless a single text has more.
-WORDS_AT_ONCE = 2_000_000
-# Bits of the table that tells which two words can start a frequent phrase. Chance hits only cost time.
-PAIR_BITS = 1 << 26
+WORDS_AT_ONCE = 1_000_000
+# Bits of the table that tells which words can start a frequent phrase. Chance hits only cost time.
+TABLE_BITS = 1 << 26
 # Parts in which the phrases of a language are ranked before they are ranked together.
 RANKING_PARTS = 64
 
@@ -76,61 +76,77 @@ def phrase_id(*words: np.ndarray) -> np.ndarray:
     return found
 
 
-def _leading_words(texts: DataFrame) -> DataFrame:
-    """id and n of all words, with lang and word, and of all pairs of words, counted in each batch."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """id, lang, word and n, the number of times it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sequence in _sequences(batches):
-            first, second = sequence[:-1], sequence[1:]
-            pairs, n_pairs = np.unique(phrase_id(first, second)[(first > 0) & (second > 0)], return_counts=True)
-            singles, n_singles = np.unique(sequence[sequence > 0], return_counts=True)
+            found, counts = np.unique(sequence[sequence > 0], return_counts=True)
             names = {number: (lang, word.decode()) for lang, own in words.items() for word, number in own.items()}
-            langs, texts = zip(*(names[number] for number in singles.tolist()), strict=True) if len(singles) else ((), ())
-            none = [None] * len(pairs)
-            columns = [
-                pa.array(np.concatenate([singles, pairs]).view(np.int64)),
-                pa.array(np.concatenate([n_singles, n_pairs])),
-                pa.array([*langs, *none], pa.string()),
-                pa.array([*texts, *none], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "lang", "word"])
-
-    return texts.mapInArrow(count, "id bigint, n bigint, lang string, word string")
-
-
-def _pair_table(pairs: DataFrame, min_count: int) -> np.ndarray:
-    """Bits, one of which is set for each pair of words that is frequent enough."""
-    frequent = pairs.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.pmod("id", F.lit(PAIR_BITS))
-    one = F.expr(f"shiftleft(1L, cast(pmod(id, {PAIR_BITS}) % 64 as int))")
-    found = frequent.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table = np.zeros(PAIR_BITS // 64, np.int64)
-    table[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return table
+            langs, texts = zip(*(names[number] for number in found.tolist()), strict=True) if len(found) else ((), ())
+            columns = [pa.array(found.view(np.int64)), pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "word", "n"])
+
+    counted = texts.mapInArrow(count, "id bigint, lang string, word string, n bigint")
+    return counted.groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
+
+
+def _ids(sequence: np.ndarray, places: np.ndarray, n_words: int) -> np.ndarray:
+    return phrase_id(*(sequence[places + i] for i in range(n_words)))
+
+
+def _listed(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the bit of each phrase is set."""
+    bits = ids & np.uint64(64 * len(table) - 1)
+    return table[bits >> np.uint64(6)] >> (bits & np.uint64(63)).astype(np.int64) & 1 == 1
+
+
+def _possible(sequence: np.ndarray, table: np.ndarray, n_words: int) -> np.ndarray:
+    """Places at which so many words stand together, all shorter parts of which may be frequent."""
+    places = np.flatnonzero(sequence)
+    for length in range(2, n_words + 1):
+        known = np.zeros(len(sequence) + 1, bool)
+        known[places] = True
+        places = places[known[places + 1]]
+        if length < n_words:
+            places = places[_listed(table, _ids(sequence, places, length))]
+    return places
+
+
+def _add_frequent(texts: DataFrame, table: np.ndarray, n_words: int, min_count: int) -> np.ndarray:
+    """`table` with a bit set for each frequent phrase of so many words; it must hold the shorter ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sequence in _sequences(batches):
+            ids, counts = np.unique(_ids(sequence, _possible(sequence, table, n_words), n_words), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["id", "n"])
+
+    frequent = texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bit = F.pmod("id", F.lit(TABLE_BITS))
+    set_bit = F.expr(f"shiftleft(1L, cast(pmod(id, {TABLE_BITS}) % 64 as int))")
+    found = frequent.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(set_bit).alias("bits")).toArrow()
+    added = table.copy()
+    added[found.column("place").to_numpy()] |= found.column("bits").to_numpy()
+    return added
 
 
 def _suffixes(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """route, four words and n: suffixes of three or four words, and pairs, that the table lets pass; 0 stands for no word."""
+    """Words a to d and n: pairs, and suffixes of three or four words, that may be frequent; 0 stands for no word."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sequence in _sequences(batches):
-            places = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
-            # pmod of the signed id, which the table was made by, keeps its low bits.
-            bits = phrase_id(sequence[places], sequence[places + 1]) & np.uint64(PAIR_BITS - 1)
-            places = places[table[bits >> np.uint64(6)] >> (bits & np.uint64(63)).astype(np.int64) & 1 == 1]
-            frequent = np.zeros(len(sequence) + 2, bool)
-            frequent[places] = True
-            pairs = [sequence[places], sequence[places + 1], *np.zeros((2, len(places)), np.uint64)]
-            longer = places[frequent[places + 1]]
-            last = np.where(frequent[longer + 2], sequence[np.minimum(longer + 3, len(sequence) - 1)], 0).astype(np.uint64)
-            words = [sequence[longer], sequence[longer + 1], sequence[longer + 2], last]
-            for kind, n_leading in ((pairs, 2), (words, 3)):
-                _, firsts, counts = np.unique(phrase_id(*kind), return_index=True, return_counts=True)
-                kept = [column[firsts] for column in kind]
-                columns = [phrase_id(*kept[:n_leading]), *kept, counts.astype(np.uint64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], ["route", "a", "b", "c", "d", "n"])
-
-    return texts.mapInArrow(cut, "route bigint, a bigint, b bigint, c bigint, d bigint, n bigint")
+            for n_words in (2, 3):
+                places = _possible(sequence, table, n_words)
+                places = places[_listed(table, _ids(sequence, places, n_words))]
+                words = [sequence[places + i] if i < n_words else np.zeros(len(places), np.uint64) for i in range(MAX_WORDS)]
+                if n_words == 3:
+                    goes_on = np.isin(places, _possible(sequence, table, 4), assume_unique=True)
+                    words[3][goes_on] = sequence[places[goes_on] + 3]
+                _, firsts, counts = np.unique(phrase_id(*words), return_index=True, return_counts=True)
+                columns = [*(word[firsts].view(np.int64) for word in words), counts]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "c", "d", "n"])
+
+    return texts.mapInArrow(cut, "a bigint, b bigint, c bigint, d bigint, n bigint")
 
 
 def frequent_sequences(words: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[tuple[int, int, int]]:
@@ -163,7 +179,7 @@ def _frequent_phrases(suffixes: DataFrame, min_count: int) -> DataFrame:
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, *words, counts), _ in whole_runs(batches, n_keys=1):
+        for (*words, counts), _ in whole_runs(batches, n_keys=3):
             matrix, found = np.stack(words, axis=1).view(np.uint64), []
             pair = matrix[:, 2] == 0
             for rows, shortest in ((np.flatnonzero(pair), 2), (np.flatnonzero(~pair), 3)):
@@ -186,7 +202,7 @@ def _frequent_phrases(suffixes: DataFrame, min_count: int) -> DataFrame:
 
     numbers = pa.list_(pa.int64())
     schema = pa.schema([("id", pa.int64()), ("a", pa.int64()), ("words", numbers), ("firsts", numbers), ("rests", numbers), ("inner", numbers)])
-    dealt = suffixes.repartition("route").sortWithinPartitions("route")
+    dealt = suffixes.repartition("a", "b", "c").sortWithinPartitions("a", "b", "c")
     return dealt.mapInArrow(mine, "id bigint, a bigint, words array<bigint>, firsts array<bigint>, rests array<bigint>, inner array<bigint>")
 
 
@@ -215,9 +231,10 @@ def collocations(documents: DataFrame, min_count: int = 30, top: int = 2_000, he
     repeated rows count each time.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    leading = stored(_leading_words(texts), "leading-words")
-    words = stored(leading.where("word is not null").groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "words")
-    table = _pair_table(leading.where("word is null"), min_count)
+    words = stored(_word_counts(texts), "words")
+    table = np.zeros(TABLE_BITS // 64, np.int64)
+    for n_words in (2, 3):
+        table = _add_frequent(texts, table, n_words, min_count)
     phrases = stored(_frequent_phrases(_suffixes(texts, table), min_count), "frequent-phrases")
 
     frequent = words.where(F.col("n") >= min_count)

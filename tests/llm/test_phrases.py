@@ -62,8 +62,8 @@ def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_a_full_pair_table_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "PAIR_BITS", 64)
+def test_a_full_table_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TABLE_BITS", 64)
     rows = made_up(2, 100)
     table = spark.createDataFrame([(i, text, lang, "made up", 1, "x", 2) for i, (lang, text) in enumerate(rows)], SCHEMA)
     assert sorted(tuple(row) for row in phrases.collocations(table, min_count=5).collect()) == expected(rows, 5, 2_000)
