@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.sources.csv_records import read_csv_text
+
 # Input columns and their Spark types, in table order.
 INPUT_COLUMNS: list[tuple[str, str]] = [
     ("PassengerId", "bigint"),
@@ -99,10 +101,11 @@ def read_passenger_csv(spark: SparkSession, path: str, line_breaks: bool = True)
     or `NA`, and a number that does not parse is missing too. Fields may be
     double-quoted, with doubled quotes inside. Every column is read as text
     first, so no inference pass is made and all-digit tickets stay text. A file
-    without `Survived` gives null labels. Quoted text may hold line breaks; if it
-    has none, `line_breaks=False` lets Spark split large files among tasks.
+    without `Survived` gives null labels. Quoted text may hold line breaks, and
+    large files are still split among tasks; if it has none, `line_breaks=False`
+    saves counting quotes.
     """
-    raw = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=line_breaks).csv(path)
+    raw = read_csv_text(spark, path) if line_breaks else spark.read.options(header=True, escape='"', inferSchema=False).csv(path)
     present = set(raw.columns)
     cols = []
     for name, kind in INPUT_COLUMNS:

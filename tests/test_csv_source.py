@@ -1,4 +1,9 @@
+import random
+
+import pytest
+
 from cohortkit.plans import cohorts, features
+from cohortkit.sources.csv_records import csv_records, read_csv_text
 from cohortkit.sources.passengers import INPUT_NAMES, conform, import_passenger_csv, read_passenger_csv
 from fixture import fixture_tables
 
@@ -43,3 +48,33 @@ def test_jobs_run_on_imported_csv_files(spark, scratch_dir):
     (rate,) = cohorts.rate_by_sex_class(spark, tables).collect()
     assert (rate["Sex"], rate["Pclass"], rate["survival_rate"]) == ("female", 2, 0.5)
     assert {row["group_size"] for row in features.passenger_feature_table(spark, tables).collect()} == {3}
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Splits of a few lines each, so that quoted text goes on over several of them."""
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_across_splits(spark, scratch_dir, small_splits, end):
+    draw = random.Random(4)
+    # Made-up fields: line breaks, doubled quotes, commas, blank lines and long texts over several splits.
+    parts = ["a", "é", ",", '""', end, end * 2, " ", "word " * 30]
+    for file in range(3):
+        with open(f"{scratch_dir}/{file}.csv", "w", newline="") as f:
+            f.write(f'id,"note, of{end}two lines",last{end}')
+            for i in range(200):
+                text = "".join(draw.choice(parts) for _ in range(draw.randrange(12)))
+                f.write(f'{file * 1000 + i},"{text}",{draw.choice(["", "x", "NA", chr(34) * 2])}{end}' + end * (i % 50 == 0))
+    found = read_csv_text(spark, scratch_dir)
+    whole = spark.read.options(header=True, escape='"', multiLine=True).csv(scratch_dir)
+    assert found.columns == whole.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert found.count() == 600
+    assert csv_records(spark, scratch_dir).rdd.getNumPartitions() > 20
