@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import count_where
+from cohortkit.operators.blocks import stack_positions
 from cohortkit.operators.scan import later_minimum
 from cohortkit.plans import features as ft
 from cohortkit.session import work_dir
 from cohortkit.sources.manifest import classify_lines, parsed_rows, quarantined, read_manifest_lines, write_manifest_load
-from cohortkit.sources.passengers import INPUT_NAMES, tag_split
+from cohortkit.sources.passengers import INPUT_NAMES, LABEL, tag_split
 from cohortkit.sources.versions import read_table, replace_table, table_folder
 
 SPLIT_PREFIXES = {"train": "train-", "test": "test-"}
@@ -40,6 +41,24 @@ def manifest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined(load_lines(spark, data_dir))
 
 
+def missing_values(rows: DataFrame) -> DataFrame:
+    """Where values are missing in parsed rows: position, column, file and line_no.
+
+    Positions count all rows from 1, those of labelled files first, then by file
+    name and line. Files without labels don't miss them.
+    """
+    splits = F.when(F.startswith("file", F.lit(SPLIT_PREFIXES["train"])), 0).when(F.startswith("file", F.lit(SPLIT_PREFIXES["test"])), 1)
+    absent = [F.when(F.col(name).isNull() & ((splits == 0) | F.lit(name != LABEL)), F.lit(name)) for name in INPUT_NAMES]
+    narrow = rows.select(splits.alias("split"), "file", "line_no", F.array_compact(F.array(*absent)).alias("missing"))
+    placed = stack_positions(narrow.where("split is not null"), "split", "file", "line_no")
+    return placed.select("position", F.explode("missing").alias("column"), "file", "line_no")
+
+
+def missing_value_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing value of the exports, found again by its row's position."""
+    return missing_values(load_manifest_csv(spark, data_dir))
+
+
 def late_line_rows(lines: DataFrame) -> DataFrame:
     """Lines loaded after some later line of the same file, and by how many seconds."""
     scanned = later_minimum(lines.select("file", "line_no", "loaded_at"), "file", "line_no", "loaded_at")
@@ -250,6 +269,15 @@ LOAD_MANIFEST_CSV_SQL = _CLASSIFIED_SQL + "\nSELECT file, line_no, " + ", ".join
 MANIFEST_QUARANTINE_SQL = _CLASSIFIED_SQL + (
     "\nSELECT file, line_no, line, reason0 AS reason FROM classified WHERE kind = 'bad'"
 )
+MISSING_VALUE_POSITIONS_SQL = _CLASSIFIED_SQL + """, placed AS (
+  SELECT *, row_number() OVER (ORDER BY starts_with(file, 'test-'), file, line_no) AS position
+  FROM classified WHERE kind = 'row'
+)
+""" + "\nUNION ALL ".join(
+    f"SELECT position, '{name}' AS \"column\", file, line_no FROM placed WHERE {name} IS NULL"
+    + " AND starts_with(file, 'train-')" * (name == LABEL)
+    for name in INPUT_NAMES
+)
 _LATE_SQL = """
 SELECT file, line_no, loaded_at,
        (epoch_us(loaded_at) - epoch_us(later_min)) / 1000000.0 AS delay_seconds

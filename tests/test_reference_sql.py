@@ -6,9 +6,11 @@ import os
 import duckdb
 import pytest
 
-from cohortkit.plans import ages, cohorts, couples, fares, features, manifest, parties, quality, tickets
+from cohortkit.plans import ages, cohorts, couples, fares, features, manifest, parties, quality, roster, tickets
 
 PAIRS = {
+    "passenger_roster": (roster.passenger_roster, roster.PASSENGER_ROSTER_SQL),
+    "missing_value_positions": (manifest.missing_value_positions, manifest.MISSING_VALUE_POSITIONS_SQL),
     "outcome_counts_by_class": (cohorts.outcome_counts_by_class, cohorts.OUTCOME_COUNTS_BY_CLASS_SQL),
     "outcome_counts_by_sex_class": (cohorts.outcome_counts_by_sex_class, cohorts.OUTCOME_COUNTS_BY_SEX_CLASS_SQL),
     "female_outcomes_by_title": (cohorts.female_outcomes_by_title, cohorts.FEMALE_OUTCOMES_BY_TITLE_SQL),
