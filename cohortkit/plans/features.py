@@ -104,13 +104,14 @@ def age_means(df: DataFrame, keys=("title", "Pclass"), age: str = "Age") -> Data
     )
 
 
-def impute_group_mean(df: DataFrame, keys=("title", "Pclass"), age: str = "Age") -> DataFrame:
+def impute_group_mean(df: DataFrame, keys=("title", "Pclass"), age: str = "Age", means: DataFrame | None = None) -> DataFrame:
     """Fill missing ages with their group's mean; a group with no known age stays null.
 
     The mean table has one row per group, and groups are few and large, so the
-    lookup broadcasts them and leaves the rows where they are.
+    lookup broadcasts them and leaves the rows where they are. `means`, if
+    given, has the keys, mean_age and n_rows.
     """
-    means = age_means(df, keys, age).select(*keys, "mean_age", "n_rows")
+    means = (age_means(df, keys, age) if means is None else means).select(*keys, "mean_age", "n_rows")
     joined = attach_by_key(df, means, list(keys), weight="n_rows", values=["mean_age"])
     return joined.withColumn(age, F.coalesce(F.col(age), F.col("mean_age"))).drop("mean_age")
 
@@ -128,7 +129,12 @@ def recode_girls(df: DataFrame, age: str = "Age", sex: str = "Sex") -> DataFrame
 
 def imputed(combined: DataFrame) -> DataFrame:
     """Titled rows with ages imputed, 'Girl' titles set and the estimate flag filled."""
-    out = recode_girls(impute_group_mean(titled(combined)))
+    return impute_ages(titled(combined))
+
+
+def impute_ages(rows: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """What `imputed` adds to titled rows, by their own mean ages or by given ones."""
+    out = recode_girls(impute_group_mean(rows, means=means))
     return out.withColumn("age_estimated", F.coalesce(F.col("age_estimated"), F.lit("imputed")))
 
 

@@ -1,66 +1,118 @@
 """Keeping a written feature table current as the passenger tables change.
 
-Any change can ripple: a new age moves its title-and-class mean and so every
-imputed age and 'Girl' title of that group, and a new passenger changes the
-counts and flags of everyone on the ticket. The refresh therefore recomputes
-the table from the passenger tables as they are now, merges it by
-PassengerId against the last written version to count what was added,
-replaced, removed or left alone, and writes the result as a new version.
-
-The log of versions holds the counts. The written table is a function of the
-passenger tables alone, so it does not depend on how many runs the changes were
-spread over, or on runs that stopped.
+A change to one passenger can alter two groups of rows: those on the same
+ticket, through its counts and flags, and those without an age in the same title
+and class, through the mean that stands in for it.
+
+So the table is stored in parts by a hash of the ticket. Each part has a digest
+of the input rows it was made of, and the sums of its known ages per title and
+class. A refresh compares digests, which takes one narrow aggregate over the
+passenger tables, and rewrites only the parts that differ. The sums of all parts
+give the means, which readers put in for missing ages: a few numbers sent to
+every task instead of a rewrite of every row that lacks an age.
+
+The list of parts is replaced as a whole, and its log holds the counts of
+changed rows. A run that stops before has no effect, and the table does not
+depend on how many runs the changes were spread over.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import count_where
 from cohortkit.plans import features as ft
 from cohortkit.session import materialize
-from cohortkit.sources.passengers import combine_splits, read_passengers
+from cohortkit.sources.passengers import INPUT_NAMES, combine_splits, conform, read_passengers
 from cohortkit.sources.versions import read_table, replace_table, table_folder
 
+PARTS = 256
+
+
+def _part(parts: int) -> F.Column:
+    return F.pmod(F.xxhash64("Ticket"), F.lit(parts)).cast("int")
+
+
+def _digests(train: DataFrame, test: DataFrame, parts: int) -> DataFrame:
+    """One row per part: what its input rows add up to, in any order."""
+    row = F.xxhash64(*INPUT_NAMES).cast("decimal(20,0)")
+    stacked = conform(train).unionByName(conform(test))
+    return stacked.groupBy(_part(parts).alias("part")).agg(F.sum(row).alias("digest"), F.count(F.lit(1)).alias("n_inputs"))
+
+
+def _row_and_ticket_features(combined: DataFrame) -> DataFrame:
+    """All features but those that need other tickets' rows: ages stay missing, titles as collapsed."""
+    return ft.attach_ticket_stats(ft.row_features(ft.titled(combined)), ft.ticket_stats(combined)).select(*ft.FEATURE_COLUMNS)
+
+
+def _stored_rows(spark: SparkSession, table_dir: str, parts: DataFrame | None) -> DataFrame:
+    """The rows of some parts as they are stored. There are at most as many paths as parts."""
+    places = [] if parts is None else parts.select("folder", "part").collect()
+    if not places:
+        return _row_and_ticket_features(combine_splits(*[conform(spark.createDataFrame([], "PassengerId bigint"))] * 2))
+    return spark.read.parquet(*(f"{table_dir}/{place['folder']}/part={place['part']}" for place in places))
+
 
 def read_feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    table = read_table(spark, table_dir)
-    if table is None:
+    """The current feature table, with missing ages imputed."""
+    parts = read_table(spark, table_dir)
+    if parts is None:
         raise FileNotFoundError(f"no committed feature table under {table_dir}")
-    return table
+    sums = parts.select(F.explode("ages").alias("age")).select("age.*").groupBy("title", "Pclass")
+    means = sums.agg((F.sum("total") / F.sum("n_known")).alias("mean_age"), F.sum("n_rows").alias("n_rows"))
+    return ft.impute_ages(_stored_rows(spark, table_dir, parts), means).select(*ft.FEATURE_COLUMNS)
 
 
-def change_counts(old: DataFrame | None, new: DataFrame, key: str = "PassengerId") -> DataFrame:
+def change_counts(old: DataFrame, new: DataFrame, key: str = "PassengerId") -> DataFrame:
     """One row: rows added, replaced, removed and unchanged, matching rows by `key`."""
-    def digest(df: DataFrame) -> DataFrame:
-        return df.select(key, F.xxhash64(*[F.col(c) for c in ft.FEATURE_COLUMNS]).alias("h"))
-
-    if old is None:
-        return new.agg(
-            F.count(F.lit(1)).alias("added"), F.lit(0).cast("bigint").alias("replaced"),
-            F.lit(0).cast("bigint").alias("removed"), F.lit(0).cast("bigint").alias("unchanged"),
-        )
-    a, b = digest(old).alias("a"), digest(new).alias("b")
+    a, b = (df.select(key, F.xxhash64(*ft.FEATURE_COLUMNS).alias("h")).alias(side) for df, side in ((old, "a"), (new, "b")))
     joined = a.join(b, F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}")), "full_outer")
-    had, has = F.col("a.h").isNotNull(), F.col("b.h").isNotNull()
-
-    def count(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
+    had, has, same = F.col("a.h").isNotNull(), F.col("b.h").isNotNull(), F.col("a.h") == F.col("b.h")
     return joined.agg(
-        count(~had & has).alias("added"),
-        count(had & has & (F.col("a.h") != F.col("b.h"))).alias("replaced"),
-        count(had & ~has).alias("removed"),
-        count(had & has & (F.col("a.h") == F.col("b.h"))).alias("unchanged"),
+        count_where(~had & has).alias("added"),
+        count_where(had & has & ~same).alias("replaced"),
+        count_where(had & ~has).alias("removed"),
+        count_where(had & has & same).alias("unchanged"),
     )
 
 
-def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str) -> DataFrame:
-    """Write the feature table of `train` and `test` as the next version; returns it as written."""
-    features = ft.feature_table(materialize(combine_splits(train, test))).select(*ft.FEATURE_COLUMNS)
-    return replace_table(features, table_dir, describe=change_counts)
+def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str, parts: int = PARTS) -> DataFrame:
+    """Bring the feature table in `table_dir` up to date with `train` and `test`; returns it as written.
+
+    `parts` must stay the same for a table. The log counts rows whose own or
+    ticket's values changed; a new mean age alone replaces no row.
+    """
+    spark = train.sparkSession
+    old, digests = read_table(spark, table_dir), materialize(_digests(train, test, parts))
+    same = digests.limit(0) if old is None else digests.join(old.select("part", "digest", "n_inputs"), ["part", "digest", "n_inputs"])
+    changed = [row["part"] for row in digests.join(same, "part", "left_anti").select("part").collect()]
+    kept = None if old is None else old.join(same.select("part"), "part", "left_semi")
+    if old is not None and not changed and kept.count() == old.count():
+        return read_feature_table(spark, table_dir)
+
+    rows = materialize(combine_splits(train, test).where(_part(parts).isin(changed)))
+    folder = f"parts/{uuid.uuid4().hex}"
+    # Rows of a part go to one file, or to several if one ticket has very many.
+    dealt = _row_and_ticket_features(rows).withColumn("part", _part(parts)).hint("rebalance", "part")
+    dealt.write.partitionBy("part").parquet(f"{table_dir}/{folder}")
+    written = spark.createDataFrame([(part, folder) for part in changed], "part int, folder string")
+    new = _stored_rows(spark, table_dir, written)
+
+    ages = new.groupBy(_part(parts).alias("part"), "title", "Pclass").agg(
+        F.sum("Age").alias("total"), F.count("Age").alias("n_known"), F.count(F.lit(1)).alias("n_rows")
+    )
+    ages = ages.groupBy("part").agg(F.collect_list(F.struct("title", "Pclass", "total", "n_known", "n_rows")).alias("ages"))
+    entries = digests.join(written, "part").join(ages, "part").select("part", "digest", "n_inputs", "folder", "ages")
+    replaced = _stored_rows(spark, table_dir, None if old is None else old.join(same.select("part"), "part", "left_anti"))
+    untouched = F.lit(0) if kept is None else F.coalesce(kept.select(F.explode("ages.n_rows").alias("n")).agg(F.sum("n")).scalar(), F.lit(0))
+    counts = change_counts(replaced, new).withColumn("unchanged", F.col("unchanged") + untouched)
+    replace_table(entries if kept is None else entries.unionByName(kept.select(*entries.columns)), table_dir, describe=lambda *_: counts)
+    return read_feature_table(spark, table_dir)
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored feature table of the passenger tables under `data_dir` up to date; returns it."""
-    return refresh_feature_table(*read_passengers(spark, data_dir), table_folder(spark, data_dir, "feature-table"))
+    return refresh_feature_table(*read_passengers(spark, data_dir), table_folder(spark, data_dir, "feature-table-parts"))

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans import features as ft
 from cohortkit.plans.refresh import read_feature_table, refresh_feature_table
 from cohortkit.sources.passengers import combine_splits
+from cohortkit.sources.versions import read_table
 from fixture import fixture_tables
 
 
@@ -34,3 +35,32 @@ def test_refresh_result_does_not_depend_on_the_number_of_runs(spark, scratch_dir
     refresh_feature_table(train.where("PassengerId < 8"), test.where("PassengerId < 20"), twice)
     refresh_feature_table(train, test, twice)
     assert _rows(read_feature_table(spark, once)) == _rows(read_feature_table(spark, twice))
+
+
+def test_one_changed_passenger_rewrites_only_the_parts_of_its_tickets(spark, scratch_dir):
+    train, test = fixture_tables(spark)
+    table = f"{scratch_dir}/features"
+    refresh_feature_table(train, test, table)
+    before = {row["part"]: row["folder"] for row in read_table(spark, table).collect()}
+    assert len(before) > 5
+    # Made-up changes: one passenger moves to another ticket and has an age now, which shifts a mean.
+    one = F.col("PassengerId") == 6
+    changed = train.withColumn("Ticket", F.when(one, "NEW 1").otherwise(F.col("Ticket"))).withColumn("Age", F.when(one, 33.0).otherwise(F.col("Age")))
+    refresh_feature_table(changed, test, table)
+    after = {row["part"]: row["folder"] for row in read_table(spark, table).collect()}
+    tickets = [row["Ticket"] for row in train.where(one).collect()] + ["NEW 1"]
+    touched = {row[0] for row in spark.createDataFrame([(t,) for t in tickets], "Ticket string").select(F.expr("cast(pmod(xxhash64(Ticket), 256) as int)")).collect()}
+    assert {part for part in before | after if before.get(part) != after.get(part)} == touched
+    assert _rows(read_feature_table(spark, table)) == _rows(ft.feature_table(combine_splits(changed, test)))
+    # Nothing changed since, so nothing is written.
+    refresh_feature_table(changed, test, table)
+    assert spark.read.parquet(f"{table}/log").count() == 2
+
+
+def test_refresh_to_and_from_empty_tables(spark, scratch_dir):
+    train, test = fixture_tables(spark)
+    table = f"{scratch_dir}/features"
+    assert refresh_feature_table(train.limit(0), test.limit(0), table).count() == 0
+    refresh_feature_table(train, test, table)
+    assert _rows(read_feature_table(spark, table)) == _rows(ft.feature_table(combine_splits(train, test)))
+    assert refresh_feature_table(train.limit(0), test.limit(0), table).count() == 0
