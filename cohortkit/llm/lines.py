@@ -6,6 +6,10 @@ its length, and looks for the segments of lines as long or up to t shorter at
 the places where they can lie. Equal entries are candidates. Those whose letter
 counts rule out so few edits go, and a banded bit-parallel edit distance
 decides on the others.
+
+Lines that very many others share a segment with are not paired one by one.
+Their texts are brought together, and only as many links are kept as connect
+those that are close.
 """
 
 from __future__ import annotations
@@ -16,18 +20,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.runs import run_starts, whole_runs
+from cohortkit.llm.runs import whole_runs
 from cohortkit.llm.tables import read_table, stored, texts_of
+from cohortkit.operators.lookup import attach_by_key
 
 HASH_SEED = 42  # that of Spark's xxhash64
 # Candidate lines whose ids are sent to every task; more of them are joined by a shuffle.
 MAX_BROADCAST_LINES = 1_000_000
-# Groups of candidates over this size are compared by parts of their letter counts.
-LARGE_GROUP = 1_000
+# Lines that share a segment; more of them are compared where their texts are.
+MAX_PAIRED = 50
+# Groups over this size are compared by parts of their letter counts.
+LARGE_GROUP = 10_000
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -137,41 +144,84 @@ def _close_pairs(lines: np.ndarray, letters: np.ndarray, starts: np.ndarray, lim
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def _candidates(entries: DataFrame, limit: int) -> DataFrame:
-    """Pairs a < b of lines that share a segment and may be within `limit` edits."""
+def _candidates(entries: DataFrame, limit: int, max_paired: int) -> DataFrame:
+    """Pairs a < b of lines that share a segment and may be within `limit` edits.
+
+    Of a segment that more than `max_paired` entries share, each line is given
+    alone as a, with the segment's key as `shared` and its letters.
+    """
+
+    def rows(first: np.ndarray, *others: np.ndarray | None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(first), pa.int64()) if column is None else pa.array(column.view(np.int64)) for column in (first, *others)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "shared", "letters"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns, starts in whole_runs(batches, n_keys=1):
-            _, lines, letters = (column.view(np.uint64) for column in columns)
-            large = np.diff(starts) > LARGE_GROUP
-            groups = []
-            for i in np.flatnonzero(large):
-                # Of 2 * limit + 1 parts of the letter bits, one is equal in any pair that counts.
-                some, bits = lines[starts[i] : starts[i + 1]], letters[starts[i] : starts[i + 1]]
-                for part in range(2 * limit + 1):
-                    value = bits & np.uint64(sum(1 << bit for bit in range(1 + part, 64, 2 * limit + 1)))
-                    order = np.argsort(value, kind="stable")
-                    groups.append((some[order], bits[order], run_starts([value[order]])))
-            keep = np.repeat(~large, np.diff(starts))
-            groups.append((lines[keep], letters[keep], np.concatenate([[0], np.cumsum(np.diff(starts)[~large])])))
-            sides = [np.concatenate(side).view(np.int64) for side in zip(*(_close_pairs(*group, limit) for group in groups), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*sides)), pa.array(np.maximum(*sides))], ["a", "b"])
-
-    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(find, "a bigint, b bigint").distinct()
+            keys, lines, letters = (column.view(np.uint64) for column in columns)
+            sizes = np.diff(starts)
+            paired = np.repeat(sizes <= max_paired, sizes)
+            left, right = _close_pairs(lines[paired], letters[paired], np.concatenate([[0], np.cumsum(sizes[sizes <= max_paired])]), limit)
+            yield rows(np.minimum(left, right), np.maximum(left, right), None, None)
+            # Without the bit that marks what is looked for, a line comes once for each segment.
+            yield rows(lines[~paired], None, keys[~paired], letters[~paired] & ~np.uint64(1))
+
+    found = entries.repartition("key").sortWithinPartitions("key").mapInArrow(find, "a bigint, b bigint, shared bigint, letters bigint")
+    return found.distinct()
+
+
+def connecting_lines(lines: list[int], texts: list[str], letters: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Pairs of lines within `limit` edits that connect all which such pairs connect.
+
+    Each line is compared with those not reached yet, so near copies of one
+    line are all found by the first of them.
+    """
+    waiting, reached = np.arange(len(lines)), []
+    while len(waiting):
+        if not reached:
+            reached, waiting = [waiting[0]], waiting[1:]
+        one = reached.pop()
+        near = np.bitwise_count(letters[waiting] ^ letters[one]) <= 2 * limit
+        close = [other for other in waiting[near] if within(texts[one], texts[other], limit)]
+        yield from ((lines[one], lines[other]) for other in close)
+        reached += close
+        waiting = waiting[~np.isin(waiting, close)]
+
+
+def _links_of_shared(shared: DataFrame, texts: DataFrame, limit: int, large_group: int) -> DataFrame:
+    """Links a, b between the lines that share a common segment: columns line, shared and letters."""
+    sizes = shared.groupBy(F.col("shared").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    # Of 2 * limit + 1 parts of the letter bits, one is equal in any pair that counts.
+    masks = np.array([sum(1 << bit for bit in range(1 + part, 64, 2 * limit + 1)) for part in range(2 * limit + 1)], np.uint64)
+    parts = F.array(*(F.xxhash64(F.lit(i), F.col("letters").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks.view(np.int64).tolist())))
+    whole = F.array(F.lit(0).cast("bigint"))
+    dealt = shared.join(sizes, F.col("shared") == F.col("key")).withColumn("part", F.explode(F.when(F.col("n") > large_group, parts).otherwise(whole)))
+
+    def compare(group: pa.Table) -> pa.Table:
+        pairs = list(connecting_lines(group["line"].to_pylist(), group["line_text"].to_pylist(), group["letters"].to_numpy().view(np.uint64), limit))
+        sides = zip(*pairs, strict=True) if pairs else ([], [])
+        return pa.table([pa.array(side, pa.int64()) for side in sides], ["a", "b"])
+
+    return dealt.select("shared", "part", "line", "letters").join(texts, "line").groupBy("shared", "part").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _occurrences(documents: DataFrame, min_chars: int, *columns: str) -> DataFrame:
-    """doc_id, line_no (from 0) and line (its hash) of every line that is long enough and not blank."""
-    lines = texts_of(documents).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line_text"))
+    """doc_id, document, line_no (from 0) and line (its hash) of every line that is long enough and not blank."""
+    lines = texts_of(documents).select("doc_id", _document().alias("document"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line_text"))
     lines = lines.where((F.length("line_text") >= min_chars) & F.col("line_text").rlike(r"[^\x20\x09-\x0D]"))
-    return lines.select("doc_id", "line_no", F.xxhash64("line_text").alias("line"), *columns)
+    return lines.select("doc_id", "document", "line_no", F.xxhash64("line_text").alias("line"), *columns)
 
 
-def similar_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _document(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Tells documents apart by id and text, since ids may repeat."""
+    return F.xxhash64(F.col(doc_id).cast("bigint"), F.coalesce(text, F.lit("")))
+
+
+def similar_lines(documents: DataFrame, max_edits: int, min_chars: int, max_paired: int = MAX_PAIRED, large_group: int = LARGE_GROUP) -> DataFrame:
     """Links a, b between the hashes of different lines at most `max_edits` edits apart."""
-    pairs = stored(_candidates(_segment_entries(documents, max_edits, min_chars), max_edits), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    if pairs.count() <= MAX_BROADCAST_LINES // 2:
+    found = stored(_candidates(_segment_entries(documents, max_edits, min_chars), max_edits, max_paired), "line-pairs")
+    pairs, shared = found.where("shared is null").select("a", "b"), found.where("shared is not null").select(F.col("a").alias("line"), "shared", "letters")
+    wanted = found.select(F.explode(F.array("a", "b")).alias("line")).where("line is not null").distinct()
+    if found.count() <= MAX_BROADCAST_LINES // 2:
         wanted = F.broadcast(wanted)
     texts = stored(_occurrences(documents, min_chars, "line_text").join(wanted, "line", "left_semi").select("line", "line_text").dropDuplicates(["line"]), "line-texts")
     sides = [texts.select(F.col("line").alias(side), F.col("line_text").alias(f"text_{side}")) for side in "ab"]
@@ -181,11 +231,15 @@ def similar_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
             a, b = (batch.column(name) for name in ("text_a", "text_b"))
             yield batch.select(["a", "b"]).filter(pa.array([within(x.as_py(), y.as_py(), max_edits) for x, y in zip(a, b, strict=True)], pa.bool_()))
 
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
+    links = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
+    return links.unionByName(_links_of_shared(shared, texts, max_edits, large_group))
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """doc_id, n_lines, n_removed and removed_lines (numbers from 0) of every document.
+    """doc_id, document, n_lines, n_removed and removed_lines (numbers from 0) of every document.
+
+    `document` is a hash of the id and the text, which tells apart texts that
+    share an id.
 
     Lines at most `max_edits` edits apart are one class, also through other
     lines. The first line of a class stays, by document id and line number, and
@@ -194,17 +248,18 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20
     The limit is the same at every length: a long line in which a whole word was
     exchanged is no copy.
     One row per row; documents without an id lose nothing, and rows with the
-    same id count as one document.
+    same id and text count as one document.
     """
     places = stored(_occurrences(documents.where(F.col("doc_id").isNotNull()), 1), "lines")
     classes = connected_components(similar_lines(documents, max_edits, min_chars)).select(F.col("vertex").alias("line"), "component")
-    placed = places.join(classes, "line", "left").select("doc_id", "line_no", F.coalesce("component", "line").alias("class"))
-    firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = placed.join(firsts, "class").where(F.struct("doc_id", "line_no") != F.col("first"))
-    removed = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    sizes = texts_of(documents).select("doc_id", F.size(F.split("text", "\n", -1)).alias("n_lines"))
+    placed = places.join(classes, "line", "left").select("doc_id", "document", "line_no", F.coalesce("component", "line").alias("class"))
+    place = F.struct("doc_id", "document", "line_no")
+    firsts = placed.groupBy("class").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = attach_by_key(placed, firsts, ["class"], weight="n", values=["first"]).where(place != F.col("first"))
+    removed = later.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    sizes = texts_of(documents).select("doc_id", _document().alias("document"), F.size(F.split("text", "\n", -1)).alias("n_lines"))
     found = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    return sizes.join(removed, "doc_id", "left").select("doc_id", "n_lines", F.size(found).alias("n_removed"), found.alias("removed_lines"))
+    return sizes.join(removed, "document", "left").select("doc_id", "document", "n_lines", F.size(found).alias("n_removed"), found.alias("removed_lines"))
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -214,8 +269,8 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     elsewhere. Those that lose nothing, empty ones included, stay as they are.
     """
     repeated = repeated_lines(documents, max_edits, min_chars).where("n_removed > 0")
-    repeated = repeated.select(F.col("doc_id").alias("repeated_in"), "removed_lines").distinct()
-    joined = documents.select(F.struct("*").alias("document")).join(repeated, F.col("document.doc_id") == F.col("repeated_in"), "left")
+    repeated = repeated.select(F.col("document").alias("repeated_in"), "removed_lines").distinct()
+    joined = documents.select(F.struct("*").alias("document")).join(repeated, _document("document.doc_id", "document.text") == F.col("repeated_in"), "left")
     lines = F.filter(F.split("document.text", "\n", -1), lambda _, number: ~F.array_contains("removed_lines", number))
     text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(F.array_join(lines, "\n")).alias("text")
     rest = joined.where(F.col("removed_lines").isNull() | (F.trim(text) != ""))

@@ -9,7 +9,7 @@ import pytest
 from tests_prose import prose
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.lines import drop_repeated_lines, repeated_lines, within
+from cohortkit.llm.lines import drop_repeated_lines, repeated_lines, similar_lines, within
 from cohortkit.llm.near_duplicates import connecting_pairs, fingerprint, near_duplicate_groups
 from cohortkit.llm.substrings import remove_repeated_passages
 
@@ -136,5 +136,30 @@ def test_empty_table(no_documents):
     assert near_duplicate_groups(no_documents, 4, 4).count() == 0
 
 
+def test_links_of_common_lines_connect_the_same_lines(make_documents):
+    rng = random.Random(8)
+    lines = []
+    for seed in range(4):
+        base = prose(80 + seed, 6)
+        lines += [base[:at] + rng.choice("xyz") + base[at + 1 :] for at in rng.sample(range(len(base)), 15)]
+    documents = make_documents(list(enumerate(sorted(set(lines)))))
+    want = None
+    for max_paired, large_group in ((1_000, 1_000), (3, 1_000), (3, 5)):
+        groups = sorted(tuple(row) for row in connected_components(similar_lines(documents, 2, 20, max_paired, large_group)).collect())
+        want = want or groups
+        assert groups == want
+
+
+def test_two_texts_under_one_id_keep_their_own_lines(make_documents):
+    one, two, three = (prose(90 + i, 8) for i in range(3))
+    rows = [(1, one), (5, f"{one}\n{two}"), (5, f"{three}\n{two}"), (None, f"{one}\n{two}")]
+    kept = sorted((row["doc_id"] or 0, row["text"]) for row in drop_repeated_lines(make_documents(rows)).collect())
+    # Of the two texts with id 5, either may keep the line that both have.
+    assert kept in (
+        sorted([(1, one), (5, two), (5, three), (0, f"{one}\n{two}")]),
+        sorted([(1, one), (5, f"{three}\n{two}"), (0, f"{one}\n{two}")]),
+    )
+
+
 def test_lines_of_odd_documents(odd_documents, odd_rows):
     assert repeated_lines(odd_documents).count() >= len(odd_rows)
