@@ -63,9 +63,9 @@ class ItemSearch:
         holders = defaultdict(list)
         for item_id, text in items:
             words = WORD.findall(text.lower())
-            if len(words) < min_words:
+            if not words:
                 continue
-            budget = int(max_error * len(words))
+            budget = int(max_error * len(words)) if len(words) >= min_words else 0
             number = len(self.items)
             self.items[number] = item_id, words, budget
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
@@ -117,10 +117,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, max_error: fl
     """Each document and benchmark item found in it: doc_id, item_id, distance, start_word, end_word.
 
     An item is found if a passage differs from it by at most `max_error` of its
-    words; case and punctuation do not count. Items under `min_words` words, null
-    ones included, are too common to tell anything and are not looked for. The
+    words; case and punctuation do not count. Items under `min_words` words count
+    only if no word differs, and items without words are never found. The
     benchmark is a set of queries: it is read in passes of a bounded number of
-    items, each against all documents.
+    items, each against all documents. Rows that share an id are searched each
+    for itself, and null ids stay null.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("bigint").alias("item_id"), "text").distinct()
     passes = 1 + items.count() * 5 // (4 * ITEMS_PER_PASS)

@@ -65,6 +65,9 @@ def test_items_are_found_within_their_budget(spark, make_documents, no_documents
     found = find_contamination(make_documents([*rows, (98, None), (99, "")]), benchmark).collect()
     assert {(row["doc_id"], row["item_id"], row["distance"]) for row in found} == {(i, i % 5, i // 5) for i in range(60) if i // 5 <= 6}
     assert all(row["start_word"] == 25 for row in found if row["distance"] == 0)
+    short = benchmark.limit(1).selectExpr("item_id", "'Blue whale sings' as text")
+    texts = [(1, "a blue whale sings."), (2, "a blue whale sang"), (None, "Blue whale\nsings")]
+    assert sorted(str(row["doc_id"]) for row in find_contamination(make_documents(texts), short).collect()) == ["1", "None"]
     assert find_contamination(no_documents, benchmark).count() == 0
     assert find_contamination(make_documents(rows), benchmark.where("false")).count() == 0
 
