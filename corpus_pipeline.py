@@ -34,21 +34,34 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     have none are judged by their texts. A row without an id stays only if
     no row of its group has one.
     """
-    numbered = tables.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
-    texts = numbered.select(F.col("row").alias("doc_id"), "document.text")
-    groups = near_duplicates.near_duplicate_groups(texts, shingle_words=4, max_distance=4).select(F.col("doc_id").alias("row"), "component_id")
+    numbered = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(_texts(numbered), shingle_words=4, max_distance=4).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
     members = tables.stored(groups.join(numbered.select("row", order.alias("place")), "row"), "group-members")
     firsts = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     others = members.join(firsts, "component_id").where(F.col("place.row") != F.col("first.row")).select("row")
-    return numbered.join(others, "row", "left_anti").select("document.*")
+    return _without(numbered, others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    found = decontamination.find_contamination(docs, tables.read_table(spark, sf_dir, "benchmark"))
-    leaks = found.select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    """Documents that hold no item of the benchmark, each row judged by its own text."""
+    numbered = _numbered(docs)
+    found = decontamination.find_contamination(_texts(numbered), tables.read_table(spark, sf_dir, "benchmark"))
+    return _without(numbered, found.select(F.col("doc_id").alias("row")).distinct())
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, as ids may be missing or repeated."""
+    return tables.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """All documents but some. Their numbers are stored first, so that few of them are broadcast and no text is shuffled."""
+    return numbered.join(tables.stored(rows, "dropped-rows"), "row", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
