@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import decontamination, lines, near_duplicates, packing, tables, toxicity
 
+# Numbers of dropped rows that are sent to every task, eight bytes each.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model passes; it learns from all labelled documents but a held-out quarter."""
     labels = tables.read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out())
     model = toxicity.fit_toxicity(tables.read_table(spark, sf_dir, "documents"), labels)
-    return toxicity.drop_toxic_documents(docs, model, threshold=0.3)
+    numbered = _numbered(docs)
+    toxic = toxicity.score_toxicity(_texts(numbered), model).where("score >= 0.3")
+    return _without(numbered, toxic.select(F.col("doc_id").alias("row")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +65,11 @@ def _texts(numbered: DataFrame) -> DataFrame:
 
 
 def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    """All documents but some. Their numbers are stored first, so that few of them are broadcast and no text is shuffled."""
-    return numbered.join(tables.stored(rows, "dropped-rows"), "row", "left_anti").select("document.*")
+    """All documents but some. The numbers of these are stored and counted first: unless they are very many, no text is shuffled."""
+    dropped = tables.stored(rows, "dropped-rows")
+    if dropped.count() <= MAX_BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
