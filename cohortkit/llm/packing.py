@@ -66,7 +66,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
         letters = [self.letter(char) for char in stem] if stem.isalpha() and unicodedata.is_normalized("NFC", stem) else []
-        if stem.isalpha() and stem != word:
+        if stem.isalpha() and stem != word and self.letter(stem[-1]):
+            # Not after letters whose lower case ends in a combining mark: the mark belongs with the punctuation.
             ids = self[stem] + self[word[len(stem) :]]
         elif letters and all(letters):
             # A run of letters is one unit of the model, which takes it without the steps before.

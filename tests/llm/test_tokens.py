@@ -1,13 +1,14 @@
 """Token counts and packing against the tokenizer libraries."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from cohortkit.llm.packing import pack_documents, plan_sequences
+from cohortkit.llm.packing import pack_documents, plan_sequences, word_ids
 from cohortkit.llm.token_counts import count_tokens, merged_length
 
 
@@ -58,6 +59,17 @@ def test_packed_ids_equal_the_library(odd_documents, odd_rows, folder):
     assert len(sequences) <= sum(row["length"] for row in rows) / capacity * 1.1 + 1
 
 
+def test_ids_of_odd_words_equal_the_library(folder):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(folder, "word_bpe_49k.json")
+    tokenizer, words, rng = Tokenizer.from_file(file), word_ids(file), random.Random(5)
+    # Made-up strings of letters with unusual lower cases, combining marks and punctuation.
+    signs = "İIıßẞΣςéÉǅﬁ日本កំab" + "\u0301\u0307\u0323" + ".,-' 12\n\t"
+    for text in ["BELEDİYESİ.", *("".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(20_000))]:
+        assert words.of_text(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_empty_table(no_documents, folder):
     assert count_tokens(no_documents, os.path.join(folder, "piece_bpe_32k.model"), 10).count() == 0
     assert pack_documents(no_documents, os.path.join(folder, "word_bpe_49k.json"), 256, 1).count() == 0
