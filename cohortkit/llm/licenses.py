@@ -27,14 +27,16 @@ NOTICE_PHRASES = {
     "affero general public license": "agpl",
     "mozilla public license": "mpl",
     "bsd license": "bsd",
-    "cc by": "cc-by",
-    "cc by nc": "cc-by-nc",
-    "cc by sa": "cc-by-sa",
+    "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
     "creative commons attribution noncommercial": "cc-by-nc",
     "public domain": "public-domain",
     "all rights reserved": "proprietary",
 }
+# "CC BY" is also plain text; it names a licence where a version or the word licence follows.
+CC_TERMS = ["by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd"]
+CC_ENDINGS = ["1", "2", "3", "4", "license", "licence"]
+NOTICE_PHRASES |= {f"cc {terms} {ending}": f"cc {terms}".replace(" ", "-") for terms in CC_TERMS for ending in CC_ENDINGS}
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"SPDX-License-Identifier\W+([^\n]*)", re.I)
 TOKEN = re.compile(r"[()]|[\w.+-]+")
@@ -42,7 +44,7 @@ TOKEN = re.compile(r"[()]|[\w.+-]+")
 # How freely a text under each licence may be reused, from 0 to 1. Families are found by prefix.
 FREEDOM = {
     "public-domain": 1.0, "mit": 1.0, "bsd": 1.0, "apache": 1.0, "cc0": 1.0, "isc": 1.0, "cc-by": 0.9,
-    "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2, "proprietary": 0.0,
+    "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "proprietary": 0.0,
 }
 UNKNOWN_FREEDOM = 0.1
 BINDS = {"or": 1, "and": 2, "with": 3}
@@ -101,7 +103,8 @@ def evaluate(postfix: list[str]) -> tuple[float, set[str]]:
         elif token == "or":
             stack.append(max(left, right, key=lambda side: side[0]))
         else:
-            stack.append((min(left[0], right[0]), left[1] | right[1]))
+            left[1].update(right[1])
+            stack.append((min(left[0], right[0]), left[1]))
     return stack[-1] if stack else (0.0, set())
 
 
@@ -119,16 +122,23 @@ def scan_text(text: str) -> tuple:
     words = text.encode().translate(WORD_BYTES).split()
     line = b" ".join([b"", *words, b""]).decode()
     places, base, labels = [], set(), set()
+    n_read = at = 0  # words before the character `at`
+    tagged = False
     for end, phrase in _automaton().iter(line):
+        n_read += line.count(" ", at, end)
+        at = end
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            places.append(n_read - len(phrase.split()))
             base.add(BASE_PHRASES[phrase])
         elif phrase == TAG:
-            for expression in TAG_LINE.findall(text):
-                labels |= evaluate(parse_expression(expression))[1]
+            tagged = True
         else:
             labels.add(NOTICE_PHRASES[phrase])
+    for expression in TAG_LINE.findall(text) if tagged else []:
+        labels |= evaluate(parse_expression(expression))[1]
     labels |= base
+    if len(labels) > 1:  # notices that grant a licence reserve all other rights
+        labels.discard("proprietary")
     score = min(map(freedom, labels), default=0.0)
     ends = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), *ends, ",".join(sorted(base)), ",".join(sorted(labels)), score
@@ -150,7 +160,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     n_base counts the places of the three base phrases, first_word and last_word
     are the words where the first and the last of them start (null if none).
-    labels adds what other notices and tags name. score is the reuse that the
+    labels adds what other notices and tags name; `proprietary` stands only where
+    rights are reserved and no licence is granted. score is the reuse that the
     strictest licence allows, 0 if none is named. Null texts count as empty.
     """
 

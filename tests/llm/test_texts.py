@@ -10,7 +10,7 @@ from tests_prose import prose
 
 from cohortkit.llm import surrogates
 from cohortkit.llm.decontamination import find_contamination, nearest
-from cohortkit.llm.licenses import evaluate, parse_expression, scan_licenses
+from cohortkit.llm.licenses import evaluate, parse_expression, scan_licenses, scan_text
 from cohortkit.llm.quality import COMMON_WORDS, judge_quality
 from cohortkit.llm.surrogates import replace_private_data, surrogate
 from cohortkit.llm.toxicity import drop_toxic_documents, fit_toxicity, score_toxicity
@@ -136,6 +136,33 @@ def test_licence_scan(make_documents, odd_documents, odd_rows, no_documents):
     assert scan_licenses(no_documents).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "labels", "free"),
+    [
+        ("Copyright X. All rights reserved. Redistribution and use in source and binary forms, with or without", "bsd", 1.0),
+        ("All rights reserved.", "proprietary", 0.0),
+        ("This file was sent to you cc by Anna.", "", 0.0),
+        ("Text under CC BY-SA 4.0, pictures under CC-BY license", "cc-by,cc-by-sa", 0.5),
+        ("SPDX-License-Identifier: MIT\n" * 20_000, "mit", 1.0),
+    ],
+)
+def test_licence_labels(text, labels, free):
+    assert scan_text(text)[-2:] == (labels, free)
+
+
+def test_base_phrases_equal_a_plain_search():
+    rng = random.Random(3)
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    parts = ["MIT", "License", "license", "apache", "general", "Public", "smit", "é", "license1"]
+    for _ in range(2_000):
+        text = "".join(part + rng.choice([" ", "-", "\n", ". ", ""]) for part in rng.choices(parts, k=rng.randint(0, 30)))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = [(i, name) for i in range(len(words)) for phrase, name in phrases.items() if tuple(words[i : i + len(phrase)]) == phrase]
+        places = [i for i, _ in found]
+        want = (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({name for _, name in found})))
+        assert scan_text(text)[:5] == want, text
+
+
 # Made-up values of each kind.
 PRIVATE = {
     "email": "ann.lee7@mail.shop.org",
