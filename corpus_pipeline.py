@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import decontamination, lines, near_duplicates, packing, tables, toxicity
+from cohortkit.session import stored
 
 # Numbers of dropped rows that are sent to every task, eight bytes each.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -42,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     numbered = _numbered(docs)
     groups = near_duplicates.near_duplicate_groups(_texts(numbered), shingle_words=4, max_distance=4).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
-    members = tables.stored(groups.join(numbered.select("row", order.alias("place")), "row"), "group-members")
+    members = stored(groups.join(numbered.select("row", order.alias("place")), "row"), "group-members")
     firsts = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     others = members.join(firsts, "component_id").where(F.col("place.row") != F.col("first.row")).select("row")
     return _without(numbered, others)
@@ -57,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """The rows with a number each, as ids may be missing or repeated."""
-    return tables.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
 
 
 def _texts(numbered: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _texts(numbered: DataFrame) -> DataFrame:
 
 def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
     """All documents but some. The numbers of these are stored and counted first: unless they are very many, no text is shuffled."""
-    dropped = tables.stored(rows, "dropped-rows")
+    dropped = stored(rows, "dropped-rows")
     if dropped.count() <= MAX_BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return numbered.join(dropped, "row", "left_anti").select("document.*")
@@ -91,5 +92,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of the folder."""
     docs = tables.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = tables.stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
