@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.runs import whole_runs
-from cohortkit.llm.tables import read_table, stored
+from cohortkit.llm.tables import read_table
+from cohortkit.session import stored
 
 # Punctuation and line breaks end a piece of text; blanks end a word.
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table, stored
+from cohortkit.llm.tables import read_table
+from cohortkit.session import stored
 
 # Function words that make up much of any text in English, German, French and Spanish.
 COMMON_WORDS = sorted(set("""

@@ -1,14 +1,10 @@
-"""Reading the text tables, and storing a step that several later steps read."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.session import work_dir
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -20,14 +16,3 @@ def texts_of(documents: DataFrame) -> DataFrame:
     Operators start here, so other columns of a table never clash with theirs.
     """
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written as Parquet in the shared work folder and read back.
-
-    Every reader then prunes columns and pushes filters into the files, and a
-    lost executor costs a reread instead of a recomputation.
-    """
-    path = f"{work_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

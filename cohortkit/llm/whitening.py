@@ -21,8 +21,9 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read_table, stored
+from cohortkit.llm.tables import read_table
 from cohortkit.operators.lookup import attach_by_key
+from cohortkit.session import stored
 from cohortkit.sources.positions import with_positions
 
 # Numbers in a block: a megabyte of them.
