@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.session import work_dir
 from cohortkit.sources.manifest import LINE_COLUMNS, PARSED_COLUMNS, classify_lines, parsed_rows, quarantined
+from cohortkit.sources.versions import read_table, replace_table, table_folder
 
 LINE_SCHEMA = "line_id BIGINT, file STRING, line_no BIGINT, line STRING, loaded_at TIMESTAMP"
 TABLES = ("headers", "parsed", "quarantine", "pending")
@@ -109,10 +109,27 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("file", "line_no", "w.line", "w.reason")
 
 
+def resumable_folder(spark: SparkSession, source: str, base_dir: str) -> str:
+    """The output folder of the load of `source` under `base_dir`.
+
+    It stays the same while files are only added, so a load that was stopped,
+    or that finds new files, goes on where it ended. If a file that an earlier
+    call saw was replaced or removed, a new load begins in a folder of its own.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    seen = read_table(spark, f"{base_dir}/sources")
+    load = uuid.uuid4().hex
+    if seen is not None and (first := seen.first()) and seen.drop("load").exceptAll(files).isEmpty():
+        load = first["load"]
+    replace_table(files.withColumn("load", F.lit(load)), f"{base_dir}/sources")
+    return f"{base_dir}/{load}"
+
+
 def manifest_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored export lines under `data_dir` into a new folder and return the parsed table."""
-    out_dir = f"{work_dir(spark)}/manifest-stream-{uuid.uuid4().hex}"
+    """Stream the stored export lines under `data_dir` that no earlier call has loaded, and return the parsed table."""
     base = data_dir.rstrip("/")
-    query = start_incremental_load(spark, f"{base}/manifest_lines.parquet*", out_dir, base_path=base)
+    source = f"{base}/manifest_lines.parquet*"
+    out_dir = resumable_folder(spark, source, table_folder(spark, data_dir, "manifest-stream"))
+    query = start_incremental_load(spark, source, out_dir, base_path=base)
     query.awaitTermination()
     return read_parsed(spark, out_dir)
