@@ -7,11 +7,12 @@ attached to the other statistics as scalar subqueries of one-row results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import patterns
 from cohortkit.functions.columns import count_where, matches
+from cohortkit.operators.lookup import attach_by_key
 from cohortkit.operators.quantiles import approx_quantiles, exact_quantiles, quantile_columns
 from cohortkit.plans import features as ft
 from cohortkit.session import materialize
@@ -72,6 +73,47 @@ MEAN_AGE_BY_TITLE_CLASS_SQL = ft.with_titled(
 )
 
 
+def imputation_errors(titled: DataFrame) -> DataFrame:
+    """How far known ages lie from the mean that would replace them, per title and class.
+
+    Each known age is compared with the mean of the others: those of its title
+    and class (mean_error) and all (baseline_error). With n ages of sum s, that
+    distance is |n * age - s| / (n - 1), so counts per distinct age suffice.
+    """
+    counts = materialize(titled.groupBy("title", "Pclass", "Age").agg(F.count(F.lit(1)).alias("c")))
+    known = F.when(F.col("Age").isNotNull(), F.col("c"))
+    n, total = F.coalesce(F.sum(known), F.lit(0)), F.sum(F.col("Age") * F.col("c"))
+    missing = F.coalesce(F.sum(F.when(F.col("Age").isNull(), F.col("c"))), F.lit(0))
+    groups = counts.groupBy("title", "Pclass").agg(F.count(F.lit(1)).alias("n_ages"), n.alias("n_known"), total.alias("total"), missing.alias("n_missing"))
+    everyone = counts.agg(n.alias("n"), total.alias("total")).select(F.struct("n", "total")).scalar()
+    rows = attach_by_key(counts, groups, ["title", "Pclass"], weight="n_ages", values=["n_known", "total", "n_missing"])
+    rows = rows.withColumn("everyone", everyone)
+
+    def mean_distance(size: Column, total: Column) -> Column:
+        distance = F.try_divide(F.abs(size * F.col("Age") - total), size - 1)
+        return F.try_divide(F.sum(known * distance), F.sum(known))
+
+    return rows.groupBy("title", "Pclass").agg(
+        F.max("n_missing").alias("n_missing"),
+        F.max("n_known").alias("n_known"),
+        mean_distance(F.col("n_known"), F.col("total")).alias("mean_error"),
+        mean_distance(F.col("everyone.n"), F.col("everyone.total")).alias("baseline_error"),
+    )
+
+
+def age_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether title and class help to fill missing ages, measured on the known ones."""
+    return imputation_errors(ft.titled(load_combined(spark, data_dir, ["Name", "Sex", "Age", "Pclass"])))
+
+
+AGE_IMPUTATION_ERROR_SQL = ft.with_titled(
+    "SELECT title, Pclass, count(*) - count(Age) AS n_missing, count(Age) AS n_known, "
+    "avg(abs(Age - (s - Age) / nullif(n - 1, 0))) AS mean_error, avg(abs(Age - (t - Age) / nullif(m - 1, 0))) AS baseline_error "
+    "FROM (SELECT title, Pclass, Age, sum(Age) OVER g AS s, count(Age) OVER g AS n, sum(Age) OVER () AS t, count(Age) OVER () AS m "
+    "FROM titled WINDOW g AS (PARTITION BY title, Pclass)) GROUP BY title, Pclass"
+)
+
+
 def summary(rows: DataFrame, value: str, *, approximate: bool = False) -> DataFrame:
     """min, q1, median, mean, q3 and max of the non-null values, in one row."""
     q = quantile_columns((approx_quantiles if approximate else exact_quantiles)(rows, value, QUARTILES))

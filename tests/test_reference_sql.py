@@ -34,6 +34,7 @@ PAIRS = {
     "boys_without_title": (ages.boys_without_title, ages.BOYS_WITHOUT_TITLE_SQL),
     "masters_missing_age": (ages.masters_missing_age, ages.MASTERS_MISSING_AGE_SQL),
     "mean_age_by_title_class": (ages.mean_age_by_title_class, ages.MEAN_AGE_BY_TITLE_CLASS_SQL),
+    "age_imputation_error": (ages.age_imputation_error, ages.AGE_IMPUTATION_ERROR_SQL),
     "master_age_summary": (ages.master_age_summary, ages.MASTER_AGE_SUMMARY_SQL),
     "girl_recode_audit": (ages.girl_recode_audit, ages.GIRL_RECODE_AUDIT_SQL),
     "estimate_flag_fill_check": (ages.estimate_flag_fill_check, ages.ESTIMATE_FLAG_FILL_CHECK_SQL),
