@@ -5,11 +5,12 @@ the same format. So equal values get equal surrogates in every document, two
 different values never share one, and no value stays as it is. Card numbers
 keep their check digit right, or wrong.
 
-Names have no such closed set of values. Each word of a name gets an invented
-word of its script, with an ending of its gender for given names. Those can
-coincide, so the distinct names of the corpus are checked for collisions first,
-and names that collide get another word. Initials become other letters, and
-particles such as "van der" stay.
+Name words go through such a permutation letter by letter: vowels become vowels
+and consonants consonants of the same script, and accents and apostrophes stay.
+Names that end like women's (Anna, Анна) keep such an ending, and no others get
+one. So a name's surrogate depends on the key and the name alone, not on its
+title or on other documents. Initials become other letters, and particles such
+as "van der" stay.
 
 A name is found behind a title. Its words are then replaced wherever they stand
 in the same text with a capital, so later mentions without a title lead to the
@@ -19,29 +20,27 @@ and people who never have a title in a text are not found.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import read_table, texts_of
-from cohortkit.session import stored
 
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
 ROUNDS = 6
 
-# Titles before a name, by the gender they tell.
-TITLES = {
-    "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
-    "": ["Dr", "Dra", "Prof", "Professor"],
-}
-GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-ANY_TITLE = "|".join(sorted(GENDERS, key=len, reverse=True))
+# Titles before a name.
+TITLES = [
+    "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Professor", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme",
+    "Señor", "Señora", "Sr", "Sra", "Dra", "Господин", "Госпожа", "Κύριος", "Κυρία",
+]
+ANY_TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
 LETTER = r"[^\W\d_]"
 CAPITAL = rf"[^\W\d_{''.join(char for char in map(chr, range(0x2000)) if char.islower() and char.isalpha())}]"
 # An apostrophe belongs to the name in O'Brien, but not in Smith's or Smith'll.
@@ -54,19 +53,14 @@ NAME_WORD = rf"(?:{INITIAL})*(?:{PARTICLE})?(?!(?:{ANY_TITLE})\b){CAPITAL}(?:{LE
 GAP = r"(?:\.[ \t]*|[ \t]+)"
 NAME = re.compile(rf"\b((?:{ANY_TITLE})(?:{GAP}(?:{ANY_TITLE})\b)*)({GAP})({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}|{CAPITAL}(?![\w'’]))")
 NAME_OR_WORD = re.compile(rf"{NAME.pattern}|{WORD.pattern}")
-# Syllables by script, and endings of given names by gender.
-SYLLABLES = {
-    "latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "za", "lu", "pe", "ru"],
-    "cyrillic": ["ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во", "за", "лу", "пе", "ру"],
-    "greek": ["βα", "δε", "φι", "γο", "κα", "λε", "μι", "νο", "ρα", "σε", "τι", "βο", "ζα", "λυ", "πε", "ρυ"],
-}
-ENDINGS = {
-    "latin": {"m": "rd", "f": "na", "": "ler"},
-    "cyrillic": {"m": "н", "f": "на", "": "лер"},
-    "greek": {"m": "ρος", "f": "να", "": "λης"},
-}
-# Name words that needed another try and are sent to every task. More of them lengthen all invented names instead.
-MAX_RETRIES = 50_000
+# Vowels and consonants of each script.
+ALPHABETS = [
+    "aeiou", "bcdfghjklmnpqrstvwxyz",
+    "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ",
+]
+# Last letters of women's names, with the letter that surrogates have before them.
+FEMININE = {"a": "n", "а": "н", "я": "н", "α": "ν", "η": "ν"}
 
 ENTITY = re.compile(
     r"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
@@ -86,8 +80,8 @@ def _number(key: bytes, *parts: object) -> int:
 def permute(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
     """Another list of numbers below `sizes`, by a keyed permutation that moves every list.
 
-    A Feistel network maps the list to a number, one is added, and the network
-    is run backwards.
+    A Feistel network maps the list to a number, a fixed number is added, and
+    the network is run backwards.
     """
     half = len(sizes) // 2
     low, high = prod(sizes[:half]), prod(sizes[half:])
@@ -109,7 +103,8 @@ def permute(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[
         return a, b
 
     a, b = mix(joined(values[:half], sizes[:half]), joined(values[half:], sizes[half:]), 1)
-    a, b = mix(*divmod((a * high + b + 1) % (low * high), high), -1)
+    step = 1 + _number(key, kind, sizes) % (low * high - 1)
+    a, b = mix(*divmod((a * high + b + step) % (low * high), high), -1)
     out = []
     for total, limits in ((b, sizes[half:]), (a, sizes[:half])):
         for limit in reversed(limits):
@@ -175,15 +170,30 @@ def folded(word: str) -> str:
     return word.casefold().replace("’", "'")
 
 
-def invented_name(key: bytes, word: str, gender: str, attempt: int, syllables: int) -> str:
-    """A made-up name word in the script of `word`; upper case stays upper case."""
-    script = "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
-    number, name = _number(key, "name", gender, attempt, folded(word)), ""
-    for _ in range(syllables):
-        number, at = divmod(number, len(SYLLABLES[script]))
-        name += SYLLABLES[script][at]
-    name += ENDINGS[script][gender]
-    return name.upper() if word.isupper() else name.capitalize()
+@functools.cache
+def _letters_like(letter: str) -> str:
+    """The letters that may replace a small letter; of a rare script, those near it."""
+    for alphabet in ALPHABETS:
+        if letter in alphabet:
+            return alphabet
+    near = map(chr, range(ord(letter) & ~127, (ord(letter) | 127) + 1))
+    plain = (char for char in near if char.upper() != char == char.upper().lower() == char.casefold() and not unicodedata.decomposition(char))
+    return "".join(char for char in plain if not any(char in alphabet for alphabet in ALPHABETS))
+
+
+def invented_name(key: bytes, word: str) -> str:
+    """The replacement of a name word, which no other name word gets; upper case stays upper case."""
+    plain = unicodedata.normalize("NFD", folded(word))
+    ending = FEMININE.get(plain[-1], "") and FEMININE[plain[-1]] + plain[-1]
+    stem = plain[:-1] if ending else plain
+
+    def alphabet(i: int, char: str) -> str:
+        letters = _letters_like(char)
+        return letters if ending or i < len(stem) - 1 else "".join(letter for letter in letters if letter not in FEMININE)
+
+    name = unicodedata.normalize("NFC", _characters(key, "name", stem, alphabet) + ending)
+    name = name.upper() if word.isupper() else re.sub(r"(?:^|(?<='))\w", lambda match: match[0].upper(), name)
+    return name.replace("'", "’") if "’" in word else name
 
 
 def new_initial(key: bytes, letter: str) -> str:
@@ -192,73 +202,26 @@ def new_initial(key: bytes, letter: str) -> str:
     return _characters(key, "initial", letter, lambda *_: alphabet) if alphabet else UPPER[_number(key, "initial", letter) % len(UPPER)]
 
 
-def name_words(match: re.Match) -> list[tuple[str, str]]:
-    """The words and initials of a found name with the gender of given names; a last name has none."""
-    words = WORD.findall(match[3])
-    gender = next(filter(None, (GENDERS[title] for title in re.findall(LETTER + "+", match[1]))), "")
-    return [(word, gender if i < len(words) - 1 else "") for i, word in enumerate(words)]
-
-
-def names_in(text: str) -> dict[str, str]:
-    """Every word of the names that stand behind a title, in lower case, with its gender where a title tells it."""
-    found: dict[str, str] = {}
-    for match in NAME.finditer(text):
-        for word, gender in name_words(match):
-            if len(word) > 1:
-                found[folded(word)] = found.get(folded(word)) or gender
-    return found
+def names_in(text: str) -> set[str]:
+    """Every word of the names that stand behind a title, as they are compared."""
+    return {folded(word) for match in NAME.finditer(text) for word in WORD.findall(match[3]) if len(word) > 1}
 
 
 def _holds_title(text: str) -> bool:
-    return any(title in text for title in GENDERS)
-
-
-def _name_retries(texts: DataFrame, key: bytes) -> tuple[dict[tuple[str, str], int], int]:
-    """Attempts of the name words that collide with others, and the length that keeps them few."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {
-                name
-                for text in batch.column("text").to_pylist()
-                if _holds_title(text)
-                for name in names_in(text).items()
-            }
-            columns = zip(*found, strict=True) if found else [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["word", "gender"])
-
-    names = stored(texts.mapInArrow(find, "word string, gender string").distinct(), "names")
-    syllables = 3
-    while True:
-        retries: dict[tuple[str, str], int] = {}
-        while True:
-            made = F.udf(lambda word, gender, n=syllables, again=dict(retries): invented_name(key, word, gender, again.get((word, gender), 0), n).casefold())
-            by_name = names.withColumn("name", made("word", "gender")).groupBy("name")
-            first = by_name.agg(F.min(F.struct("word", "gender")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-            losers = names.withColumn("name", made("word", "gender")).join(first, "name").where(F.struct("word", "gender") != F.col("first"))
-            rows = losers.select("word", "gender").limit(MAX_RETRIES + 1).collect()
-            for row in rows:
-                retries[tuple(row)] = retries.get(tuple(row), 0) + 1
-            if not rows or len(retries) > MAX_RETRIES:
-                break
-        if len(retries) <= MAX_RETRIES:
-            return retries, syllables
-        syllables += 2
+    return any(title in text for title in TITLES)
 
 
 def replace_private_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Every document with surrogates for what is private in it.
 
     Columns: doc_id, text, n_replaced, kinds (sorted, comma-joined). The same
-    key gives the same surrogates in every run. One row per row; null texts
-    come back empty.
+    key gives the same surrogates in every run and for any other documents. One
+    row per row; null texts come back empty.
     """
-    texts = texts_of(documents)
-    retries, syllables = _name_retries(texts, key)
 
     def replace(text: str) -> tuple[str, int, str]:
         kinds: list[str] = []
-        known: dict[str, str] = {}
+        known: set[str] = set()
         end = -1
 
         def entity(match: re.Match) -> str:
@@ -266,11 +229,7 @@ def replace_private_data(documents: DataFrame, key: bytes) -> DataFrame:
             return surrogate(key, match.lastgroup, match[0])
 
         def new_word(match: re.Match) -> str:
-            word = match[0]
-            if len(word) == 1:
-                return new_initial(key, word)
-            name = (folded(word), known[folded(word)])
-            return invented_name(key, word, name[1], retries.get(name, 0), syllables)
+            return invented_name(key, match[0]) if len(match[0]) > 1 else new_initial(key, match[0])
 
         def name(match: re.Match) -> str:
             nonlocal end
@@ -301,7 +260,7 @@ def replace_private_data(documents: DataFrame, key: bytes) -> DataFrame:
             new = [pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.int32(), pa.string()], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *new], ["doc_id", "text", "n_replaced", "kinds"])
 
-    return texts.mapInArrow(rewrite, "doc_id bigint, text string, n_replaced int, kinds string")
+    return texts_of(documents).mapInArrow(rewrite, "doc_id bigint, text string, n_replaced int, kinds string")
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

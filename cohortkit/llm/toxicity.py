@@ -111,9 +111,12 @@ class ToxicityModel(dict):
             self[word] = weight
         return weight
 
-    def judge(self, text: str, threshold: float) -> tuple[float, list[dict]]:
-        """The text's score, and its sentences that score `threshold` or more."""
-        total, offending = 0.0, []
+    def judge(self, text: str, threshold: float, flagged: float = 1.0) -> tuple[float, list[dict]]:
+        """The text's score, and its sentences that score `threshold` or more.
+
+        If none does but the text scores `flagged` or more, its worst sentence comes.
+        """
+        total, offending, worst = 0.0, [], None
         base = math.log1p(math.exp(self.bias))
         for sentence in SENTENCE.finditer(text):
             weight = sum(map(self.__getitem__, sentence[0].split()))
@@ -122,9 +125,13 @@ class ToxicityModel(dict):
                 continue
             z = self.bias + weight
             total += max(z, 0) + math.log1p(math.exp(-abs(z)))
-            if (score := 1 / (1 + math.exp(-max(z, -500)))) >= threshold:
-                offending.append({"start": sentence.start(), "end": sentence.end(), "score": score})
-        return -math.expm1(-total), offending
+            found = {"start": sentence.start(), "end": sentence.end(), "score": 1 / (1 + math.exp(-max(z, -500)))}
+            if found["score"] >= threshold:
+                offending.append(found)
+            elif worst is None or found["score"] > worst["score"]:
+                worst = found
+        score = -math.expm1(-total)
+        return score, offending or [worst] * (worst is not None and score >= flagged)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 16_000, max_terms: int = 2_000, min_documents: int = 10) -> ToxicityModel:
@@ -161,18 +168,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 16
     return ToxicityModel(dict(zip(chosen, weights.tolist(), strict=True)), bias)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5, document_threshold: float = 0.3) -> DataFrame:
     """doc_id, score (0 to 1) and the offending sentences of every document.
 
     `offending` lists the character range and the score of each sentence that
-    reaches `sentence_threshold`. One row per row; null and empty texts have no
+    reaches `sentence_threshold`, or of the worst one if only the document
+    reaches `document_threshold`. One row per row; null and empty texts have no
     sentence and score 0.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offending = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
-            judged = [model.judge(text.as_py(), sentence_threshold) for text in batch.column("text")]
+            judged = [model.judge(text.as_py(), sentence_threshold, document_threshold) for text in batch.column("text")]
             columns = [batch.column("doc_id"), pa.array([j[0] for j in judged], pa.float64()), pa.array([j[1] for j in judged], offending)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "offending"])
 

@@ -13,7 +13,7 @@ from cohortkit.llm.decontamination import find_contamination, nearest
 from cohortkit.llm.licenses import evaluate, parse_expression, scan_licenses, scan_text
 from cohortkit.llm.quality import COMMON_WORDS, judge_quality
 from cohortkit.llm.surrogates import replace_private_data, surrogate
-from cohortkit.llm.toxicity import drop_toxic_documents, fit_toxicity, score_toxicity
+from cohortkit.llm.toxicity import ToxicityModel, drop_toxic_documents, fit_toxicity, score_toxicity
 
 
 def test_toxicity_finds_documents_and_sentences(spark, make_documents):
@@ -33,6 +33,15 @@ def test_toxicity_finds_documents_and_sentences(spark, make_documents):
     assert {900, 901} <= {row["doc_id"] for row in kept.select("doc_id").collect()}
 
 
+def test_flagged_documents_name_their_worst_sentence():
+    model = ToxicityModel({"bad": 3.0, "worse": 3.5}, -4.0)  # made-up weights
+    text = "All bad. Much worse. All bad."
+    score, offending = model.judge(text, 0.5, 0.3)
+    assert score > 0.3
+    assert [text[part["start"] : part["end"]] for part in offending] == [" Much worse."]
+    assert model.judge("All bad.", 0.5, 0.3)[1] == model.judge("Fine.", 0.5, 0.3)[1] == []
+
+
 def test_toxicity_without_examples(odd_documents, no_documents, odd_rows, spark):
     model = fit_toxicity(odd_documents, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert {row["score"] < 0.01 for row in score_toxicity(odd_documents, model).collect()} == {True}
@@ -210,7 +219,7 @@ def test_private_data_is_replaced_everywhere_alike(make_documents, odd_documents
     [
         ("Mrs. Anna Smith wrote. Later Smith said, and SMITH's note", "Anna Smith SMITH", r"Mrs\. (\w+) (?P<last>\w+) wrote\. Later (?P=last) said, and [A-Z]+'s note"),
         ("Smith came. Mr. J. Smith left", "J. Smith", r"(?P<last>\w+) came\. Mr\. [A-Z]\. (?P=last) left"),
-        ("Mr O'Brien's car; O’Brien", "Brien", r"Mr \w+'s car; \w+"),
+        ("Mr O'Brien's car; O’Brien", "Brien", r"Mr (?P<first>\w)'(?P<last>\w+)'s car; (?P=first)’(?P=last)"),
         ("Mr van der Berg and Berg", "Berg", r"Mr van der (?P<last>\w+) and (?P=last)"),
         ("Dr. Smith met Prof. Dr. Anna Lee; Mrs Anna Lee", "Smith Anna Lee", r"Dr\. \w+ met Prof\. Dr\. (?P<name>\w+na \w+); Mrs (?P=name)"),
         ("Mr John F. Kennedy", "John F. Kennedy", r"Mr \w+ [A-Z]\. \w+"),
@@ -223,9 +232,22 @@ def test_names_are_replaced_at_every_mention(make_documents, text, private, shap
     assert not set(private.split()) & set(re.findall(r"\w+\.?", new)), new
 
 
-def test_colliding_names_get_other_surrogates(make_documents, monkeypatch):
-    monkeypatch.setattr(surrogates, "MAX_RETRIES", 100)
-    names = ["Q" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(2000)]
+def test_names_get_surrogates_of_their_own(make_documents):
+    # Made-up names: all of four letters, and some in other scripts.
+    names = ["Q" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(17_576)]
+    names += ["Łukasz", "Zoë", "Zoe", "Anna", "Ann", "Annna", "Анна", "Иван", "Мария", "Γιώργος", "Ελένη", "Արամ", "O'Brien", "Obrien", "Øst", "Ost"]
     text = "\n".join(f"Mr {name}" for name in names)
-    new = replace_private_data(make_documents([(1, text)]), b"key").first()["text"].split("\n")
-    assert len(set(new)) == len(names)
+    new = [line[3:] for line in replace_private_data(make_documents([(1, text)]), b"key").first()["text"].split("\n")]
+    assert len({name.casefold() for name in new}) == len(names)
+    assert not any(a == b for a, b in zip(names, new, strict=True))
+    assert all((a[-1] == "a") == (b[-1] == "a") for a, b in zip(names, new, strict=True))
+
+
+def test_surrogates_of_names_depend_on_the_name_alone(make_documents):
+    # Made-up people.
+    alone = replace_private_data(make_documents([(1, "Mrs Anna Smith")]), b"key").first()["text"]
+    others = [(1, "Mrs Anna Smith"), (2, "Dr Anna Smith"), (3, "Mr Smith Anna"), *((9 + i, f"Mr Sm{chr(97 + i)}th") for i in range(26))]
+    rows = {row["doc_id"]: row["text"] for row in replace_private_data(make_documents(others), b"key").collect()}
+    _, first, last = alone.split()
+    assert (rows[1], rows[2], rows[3]) == (alone, f"Dr {first} {last}", f"Mr {last} {first}")
+    assert replace_private_data(make_documents(others), b"other").where("doc_id = 1").first()["text"] != alone
