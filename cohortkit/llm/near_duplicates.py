@@ -89,13 +89,12 @@ def _cut_large_buckets(entries: DataFrame, prints: DataFrame, max_distance: int,
 
     These differ in `max_distance` bits at most, so one of `max_distance` + 1
     parts of them is equal. Large buckets are told by the common values of whole
-    segments; the threshold grows with the number of fingerprints, so that there
-    are never more than a few thousand such values.
+    segments.
     """
     cuts = segments(max_distance // 2 + 1)
     values = F.array(*(F.col("bits").bitwiseAND(F.lit(_mask(range(start, end)))) for start, end in cuts))
     shared = prints.select(F.posexplode(values).alias("segment", "bits")).groupBy("segment", "bits").count()
-    common = shared.where(F.col("count") > max(large_bucket, prints.count() // 1_000) // 2)
+    common = stored(shared.where(F.col("count") > large_bucket // 2), "common-segments")
     if common.isEmpty():
         return entries
     segment = reduce(lambda case, i: case.when(F.col("variant") < cuts[i][1], F.lit(i)), range(1, len(cuts)), F.when(F.col("variant") < cuts[0][1], F.lit(0)))
@@ -105,8 +104,9 @@ def _cut_large_buckets(entries: DataFrame, prints: DataFrame, max_distance: int,
         others = [bit for bit in range(BITS) if not start <= bit < end]
         masks = [_mask(others[k :: max_distance + 1]) for k in range(max_distance + 1)]
         parts = parts.when(segment == i, F.array(*(F.xxhash64(F.lit(k), F.col("bits").bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks))))
-    cut = entries.join(F.broadcast(large), ["variant", "rest"]).select("variant", "rest", F.explode(parts).alias("part"), "bits")
-    return entries.join(F.broadcast(large), ["variant", "rest"], "left_anti").unionByName(cut)
+    marked = entries.drop("part").join(large.withColumn("large", F.lit(True)), ["variant", "rest"], "left")
+    part = F.explode(F.when(F.col("large"), parts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("part")
+    return marked.select("variant", "rest", part, "bits")
 
 
 def connecting_pairs(prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

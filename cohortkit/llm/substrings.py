@@ -38,6 +38,8 @@ INDEX_WORDS = 500_000
 REMEMBERED_WORDS = 1_000_000
 # Different stretches of one anchor, beyond which its passages are dealt one by one.
 CROWDED_ANCHOR = 20_000
+STRETCH_COLUMNS = ["doc_id", "start", "passages", "anchor", "stretch"]
+STRETCH_SCHEMA = ", ".join(f"{name} bigint" for name in STRETCH_COLUMNS)
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -86,12 +88,12 @@ def _name(hashes: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(hashes)
 
 
-def _stretches(texts: DataFrame, passage_words: int, crowded: list[int] | None = None) -> DataFrame:
-    """doc_id, start, passages, anchor and stretch (a hash of its words) of every stretch.
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
 
-    With `crowded` anchors, only their stretches come, passage by passage, each
-    with an anchor of its own.
-    """
+
+def _stretches(texts: DataFrame, passage_words: int) -> DataFrame:
+    """doc_id, start, passages, anchor and stretch (a hash of its words) of every stretch."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,20 +102,35 @@ def _stretches(texts: DataFrame, passage_words: int, crowded: list[int] | None =
                 words = WORD.findall(text.as_py())
                 if len(words) < passage_words:
                     continue
-                hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
+                hashes = _hashes(words)
                 starts, sizes, anchors = cut_stretches(hashes, passage_words)
-                if crowded is not None:
-                    of = np.isin(anchors.view(np.int64), crowded)
-                    starts = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, a + n) for a, n in zip(starts[of], sizes[of], strict=True))])
-                    sizes = np.ones_like(starts)
                 ends = (starts + sizes + passage_words - 1).tolist()
                 names = np.array([_name(hashes[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)], np.uint64).view(np.int64)
-                columns = [np.full(len(starts), doc_id), starts, sizes, names if crowded is not None else anchors.view(np.int64), names]
-                for column, values in zip(found, columns, strict=True):
+                for column, values in zip(found, [np.full(len(starts), doc_id), starts, sizes, anchors.view(np.int64), names], strict=True):
                     column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], ["doc_id", "start", "passages", "anchor", "stretch"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], STRETCH_COLUMNS)
+
+    return texts.mapInArrow(cut, STRETCH_SCHEMA)
+
+
+def _single_passages(texts: DataFrame, stretches: DataFrame, passage_words: int) -> DataFrame:
+    """The given stretches cut into their passages, each a stretch with an anchor of its own."""
+    wanted = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("start", "passages", "stretch")).alias("wanted"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted"), strict=True):
+                hashes = _hashes(WORD.findall(text.as_py()))
+                starts = []
+                for part in wanted.as_py():
+                    end = part["start"] + part["passages"]
+                    if _name(hashes[part["start"] : end + passage_words - 1]) == part["stretch"] % (1 << 64):  # else another text has the same id
+                        starts += range(part["start"], end)
+                names = np.array([_name(hashes[at : at + passage_words]) for at in starts], np.uint64).view(np.int64)
+                columns = [np.full(len(starts), doc_id), np.array(starts, np.int64), np.ones(len(starts), np.int64), names, names]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], STRETCH_COLUMNS)
 
-    return texts.mapInArrow(cut, "doc_id bigint, start bigint, passages bigint, anchor bigint, stretch bigint")
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(cut, STRETCH_SCHEMA)
 
 
 class WaveletMatrix:
@@ -232,8 +249,7 @@ def _with_words(texts: DataFrame, kinds: DataFrame, passage_words: int) -> DataF
                 words = WORD.findall(text.as_py())
                 for part in wanted.as_py():
                     some = words[part["start"] : part["start"] + part["passages"] + passage_words - 1]
-                    hashes = np.fromiter(map(_word_hashes().__getitem__, some), np.uint64, len(some))
-                    if _name(hashes) == part["stretch"] % (1 << 64):  # else another text has the same id
+                    if _name(_hashes(some)) == part["stretch"] % (1 << 64):  # else another text has the same id
                         rows.append((part["anchor"], part["stretch"], doc_id, " ".join(some)))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
@@ -286,14 +302,12 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = 50, crow
     known = texts.where(F.col("doc_id").isNotNull())
     stretches = stored(_shared(_stretches(known, passage_words)), "stretches")
     kinds = stored(_kinds(stretches), "stretch-kinds")
-    # The limit grows with the corpus, so that at most a thousand anchors exceed it.
-    limit = max(crowded_anchor, kinds.count() // 1_000)
-    crowded = [row["anchor"] for row in kinds.groupBy("anchor").count().where(F.col("count") > limit).collect()]
-    if crowded:
-        others = ~F.col("anchor").isin(crowded)
-        single = stored(_shared(_stretches(known, passage_words, crowded)), "stretches")
-        stretches = stretches.where(others).unionByName(single)
-        kinds = kinds.where(others).unionByName(_kinds(single))
+    crowded = stored(kinds.groupBy("anchor").count().where(F.col("count") > crowded_anchor).select("anchor"), "crowded-anchors")
+    if not crowded.isEmpty():
+        single = _single_passages(known, stretches.join(crowded, "anchor", "left_semi"), passage_words)
+        single = stored(_shared(single), "single-passages")
+        stretches = stretches.join(crowded, "anchor", "left_anti").unionByName(single)
+        kinds = kinds.join(crowded, "anchor", "left_anti").unionByName(_kinds(single))
     holders = _first_holders(_with_words(known, kinds, passage_words), passage_words)
     held = stretches.join(holders, ["anchor", "stretch"]).select("doc_id", "start", F.explode("held").alias("held")).where("held.first < doc_id")
     cover = F.struct((F.col("start") + F.col("held.low")).alias("low"), (F.col("start") + F.col("held.high") + passage_words - 1).alias("high"))
