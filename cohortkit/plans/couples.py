@@ -81,14 +81,19 @@ def couple_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("last_name", *MEMBER_FIELDS)
 
 
-def couple_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    members = _members(complete_pairs(couple_rows(spark, data_dir)), "last_name")
+def candidates(rows: DataFrame) -> DataFrame:
+    """The rows that are one half of a couple; `rows` are as for `pair_groups`."""
+    members = _members(complete_pairs(rows), "last_name")
     return members.where("candidate").select(
         F.col("m.PassengerId").alias("PassengerId"), "last_name",
         F.col("m.Ticket").alias("Ticket"), F.col("m.Sex").alias("Sex"),
     )
 
 
+def couple_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candidates(couple_rows(spark, data_dir))
+
+
 def complete_couples(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(complete_pairs(couple_rows(spark, data_dir)).where("complete"), "last_name")
     return members.select(

@@ -24,6 +24,7 @@ ADULT_TITLES = ["Mr.", "Mrs.", "Miss."]
 # Numbers of companions from here on are one class.
 MANY_COMPANIONS = 3
 COMPARED_FEATURES = ["Sex", "Pclass", "Embarked", "title", "deck", "family_size", "group_size", "age_na", "age_estimated"]
+RELEVANT_FEATURES = [*COMPARED_FEATURES, "ticket_prefix"]
 
 
 def _outcome(n: Column, survived: Column) -> Column:
@@ -166,14 +167,18 @@ FROM family WHERE len(wives) = 1 AND len(husbands) = 1 AND wives[1] IS NOT NULL
 GROUP BY ALL""")
 
 
-def _feature_values(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
-    """(feature, value, train_test, Survived) of every row and feature, values as text."""
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger with all features, the ticket prefix included."""
     columns = ["Name", "Sex", "Age", "Pclass", "SibSp", "Parch", "Ticket", "Cabin", "Embarked"]
     combined = ft.stored_combined(spark, data_dir, columns)
     rows = ft.attach_ticket_stats(ft.row_features(ft.imputed(combined)), ft.ticket_stats(combined))
-    rows = rows.withColumn("ticket_prefix", first_match("Ticket", patterns.TICKET_PREFIX))
+    return rows.withColumn("ticket_prefix", first_match("Ticket", patterns.TICKET_PREFIX))
+
+
+def _feature_values(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
+    """(feature, value, train_test, Survived) of every row and feature, values as text."""
     pairs = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value")) for name in features))
-    return rows.select("train_test", "Survived", F.inline(pairs))
+    return feature_rows(spark, data_dir).select("train_test", "Survived", F.inline(pairs))
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,19 +217,18 @@ def _entropy(positive: Column, n: Column) -> Column:
 
 def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature tells about survival: its information gain in bits over labelled rows."""
-    features = [*COMPARED_FEATURES, "ticket_prefix"]
-    labelled = _feature_values(spark, data_dir, features).where(F.col("Survived").isNotNull())
+    labelled = _feature_values(spark, data_dir, RELEVANT_FEATURES).where(F.col("Survived").isNotNull())
     values = labelled.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"), count_where(F.col("Survived") == 1).alias("k"))
     totals = values.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_values"), F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum(F.col("n") * _entropy(F.col("k"), F.col("n"))).alias("within")
     )
     gain = F.greatest(_entropy(F.col("k"), F.col("n")) - F.col("within") / F.col("n"), F.lit(0.0))
-    names = spark.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, RELEVANT_FEATURES))).alias("feature"))
     found = names.join(totals.select("feature", "n_values", gain.alias("information_gain")), "feature", "left")
     return found.select("feature", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"), "information_gain")
 
 
-FEATURE_RELEVANCE_SQL = ft.with_features(_values_sql([*COMPARED_FEATURES, "ticket_prefix"]) + """, counts AS (
+FEATURE_RELEVANCE_SQL = ft.with_features(_values_sql(RELEVANT_FEATURES) + """, counts AS (
   SELECT feature, value, count(*) AS n, entropy(Survived) AS h FROM vals WHERE Survived IS NOT NULL GROUP BY feature, value
 ), whole AS (SELECT entropy(Survived) AS h FROM features WHERE Survived IS NOT NULL)
 SELECT feature, count(*) AS n_values, greatest((SELECT h FROM whole) - sum(n * h) / sum(n), 0) AS information_gain

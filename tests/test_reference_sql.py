@@ -6,9 +6,11 @@ import os
 import duckdb
 import pytest
 
-from cohortkit.plans import ages, cohorts, couples, fares, features, manifest, parties, quality, roster, tickets
+from cohortkit.plans import ages, cohorts, couples, fares, features, influences, manifest, parties, quality, roster, tickets
 
 PAIRS = {
+    "cohort_search": (influences.cohort_search, influences.COHORT_SEARCH_SQL),
+    "adjusted_survival": (influences.adjusted_survival, influences.ADJUSTED_SURVIVAL_SQL),
     "passenger_roster": (roster.passenger_roster, roster.PASSENGER_ROSTER_SQL),
     "missing_value_positions": (manifest.missing_value_positions, manifest.MISSING_VALUE_POSITIONS_SQL),
     "outcome_counts_by_class": (cohorts.outcome_counts_by_class, cohorts.OUTCOME_COUNTS_BY_CLASS_SQL),
