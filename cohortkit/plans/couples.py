@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.operators.distinct import attach_distinct_counts
 from cohortkit.plans import features as ft
+from cohortkit.session import materialize
 from cohortkit.sources.passengers import load_combined
 
 # Titles that rule a row out of being a spouse.
@@ -94,6 +96,23 @@ def couple_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates(couple_rows(spark, data_dir))
 
 
+def surname_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger with the size of the surname's group and its different titles, sexes and tickets.
+
+    They tell families from namesakes, also where more than two share a surname.
+    """
+    rows = materialize(couple_rows(spark, data_dir).select("PassengerId", "last_name", "title", "Sex", "Ticket"))
+    counted = attach_distinct_counts(rows, "last_name", {"title": "n_titles", "Sex": "n_sexes", "Ticket": "n_tickets"}, size="surname_size")
+    return counted.select("PassengerId", "last_name", "surname_size", "n_titles", "n_sexes", "n_tickets")
+
+
+SURNAME_GROUPS_SQL = ft.with_features("""
+SELECT PassengerId, last_name, count(*) OVER g AS surname_size,
+       count(DISTINCT coalesce('=' || title, '')) OVER g AS n_titles, count(DISTINCT coalesce('=' || Sex, '')) OVER g AS n_sexes,
+       count(DISTINCT coalesce('=' || Ticket, '')) OVER g AS n_tickets
+FROM features WINDOW g AS (PARTITION BY last_name)""")
+
+
 def complete_couples(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(complete_pairs(couple_rows(spark, data_dir)).where("complete"), "last_name")
     return members.select(

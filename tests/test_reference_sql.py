@@ -69,6 +69,7 @@ PAIRS = {
     "fare_decile_bins": (fares.fare_decile_bins, fares.FARE_DECILE_BINS_SQL),
     "fare_decile_survival": (fares.fare_decile_survival, fares.FARE_DECILE_SURVIVAL_SQL),
     "couple_candidates": (couples.couple_candidates, couples.COUPLE_CANDIDATES_SQL),
+    "surname_groups": (couples.surname_groups, couples.SURNAME_GROUPS_SQL),
     "complete_couples": (couples.complete_couples, couples.COMPLETE_COUPLES_SQL),
     "couple_outcomes": (couples.couple_outcomes, couples.COUPLE_OUTCOMES_SQL),
     "discordant_couple_survivors": (couples.discordant_couple_survivors, couples.DISCORDANT_COUPLE_SURVIVORS_SQL),
