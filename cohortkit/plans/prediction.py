@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
 from cohortkit.plans.manifest import upsert_passengers
-from cohortkit.session import materialize, work_dir
+from cohortkit.plans.merge import passenger_table_merge
+from cohortkit.session import materialize, stored, work_dir
 from cohortkit.sources.manifest import classify_lines, read_manifest_lines
 from cohortkit.sources.passengers import conform, load_combined, read_passengers, tag_split
 
@@ -152,3 +153,22 @@ def manifest_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_survival_model(materialize(model_frame(ft.feature_table(labelled)))).write().save(path)
     merged = materialize(upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))))
     return score_exports(PipelineModel.load(path), merged)
+
+
+def grade_predictions(predictions: DataFrame, passengers: DataFrame) -> DataFrame:
+    """`predictions` beside what is known by now; `actual` and `correct` are null where nothing is."""
+    known = passengers.where(F.col("Survived").isNotNull()).select("PassengerId", F.col("Survived").alias("actual"))
+    graded = predictions.join(known, "PassengerId", "left")
+    return graded.select("PassengerId", "survival_probability", "predicted", "actual", (F.col("predicted") == F.col("actual")).alias("correct"))
+
+
+def prediction_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the unlabelled passengers, graded by the labels that later exports brought.
+
+    The predictions are written before the exports are read, so these can't influence them.
+    """
+    probability = F.col("probability")
+    predicted = survival_prediction(spark, data_dir).select(
+        "PassengerId", probability.alias("survival_probability"), (probability >= 0.5).cast("int").alias("predicted")
+    )
+    return grade_predictions(stored(predicted, "predictions"), passenger_table_merge(spark, data_dir))

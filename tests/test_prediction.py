@@ -39,3 +39,11 @@ def test_scores_of_exported_passengers(spark, data_root):
     known = [r for r in rows if r["actual"] is not None]
     survived = sum(r["actual"] for r in known)
     assert sum(r["actual"] == r["predicted"] for r in known) > max(survived, len(known) - survived)
+
+
+def test_predictions_are_graded_by_known_labels(spark):
+    # Made-up predictions; nothing is known of the third passenger, and the fourth was not predicted.
+    predictions = spark.createDataFrame([(1, 0.9, 1), (2, 0.7, 1), (3, 0.1, 0)], "PassengerId bigint, survival_probability double, predicted int")
+    passengers = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1)], "PassengerId bigint, Survived int")
+    graded = prediction.grade_predictions(predictions, passengers).orderBy("PassengerId")
+    assert [tuple(row)[2:] for row in graded.collect()] == [(1, 1, True), (1, 0, False), (0, None, None)]
