@@ -4,9 +4,9 @@ Lines can arrive days late and out of line order, and a data line can arrive
 before its file's header. Each micro-batch, in `foreachBatch`:
 
 1. records the header lines it brought (one small row per file);
-2. takes its own lines plus the lines still waiting from earlier batches, and
-   parses those whose file header is now known, by the same rules as the
-   batch job (`classify_lines`);
+2. takes its own lines plus the lines still waiting from earlier batches,
+   deals them to all tasks, and parses once those whose file header is now
+   known, by the same rules as the batch job (`classify_lines`);
 3. writes the parsed rows and the quarantined lines of this batch, and the
    lines still waiting for a header, each under `batch=<id>`.
 
@@ -30,6 +30,8 @@ from cohortkit.sources.versions import read_table, replace_table, table_folder
 
 LINE_SCHEMA = "line_id BIGINT, file STRING, line_no BIGINT, line STRING, loaded_at TIMESTAMP"
 TABLES = ("headers", "parsed", "quarantine", "pending")
+# A backlog is loaded in this many batches or fewer, so a stop loses at most one such share of the work.
+BACKLOG_BATCHES = 4
 
 
 def _batch_path(out_dir: str, table: str, batch_id: int) -> str:
@@ -58,14 +60,21 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     # The last batch already holds all lines that earlier ones left waiting.
     waiting = spark.read.schema(LINE_SCHEMA).parquet(_batch_path(out_dir, "pending", batch_id - 1)) if batch_id > 0 else None
     candidates = lines if waiting is None else lines.unionByName(waiting.select(*LINE_COLUMNS))
+    # Few large files would be read, and so parsed, by few tasks.
+    candidates = candidates.repartition(spark.sparkContext.defaultParallelism).persist()
     known = headers.select("file").distinct()
     ready = candidates.join(known, "file", "left_semi")
     still_waiting = candidates.join(known, "file", "left_anti")
 
-    classified = classify_lines(ready, headers)
-    parsed_rows(classified).write.mode("overwrite").parquet(_batch_path(out_dir, "parsed", batch_id))
-    quarantined(classified).write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
-    still_waiting.write.mode("overwrite").parquet(_batch_path(out_dir, "pending", batch_id))
+    classified = classify_lines(ready, headers).where(F.col("kind").isin("row", "bad"))
+    classified = classified.withColumn("line", F.when(F.col("kind") == "bad", F.col("line"))).persist()
+    try:
+        parsed_rows(classified).write.mode("overwrite").parquet(_batch_path(out_dir, "parsed", batch_id))
+        quarantined(classified).write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
+        still_waiting.write.mode("overwrite").parquet(_batch_path(out_dir, "pending", batch_id))
+    finally:
+        classified.unpersist()
+        candidates.unpersist()
 
 
 def start_incremental_load(
@@ -130,6 +139,7 @@ def manifest_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     base = data_dir.rstrip("/")
     source = f"{base}/manifest_lines.parquet*"
     out_dir = resumable_folder(spark, source, table_folder(spark, data_dir, "manifest-stream"))
-    query = start_incremental_load(spark, source, out_dir, base_path=base)
+    n_files = spark.read.format("binaryFile").load(source).select("path").count()
+    query = start_incremental_load(spark, source, out_dir, base_path=base, files_per_batch=max(1, -(-n_files // BACKLOG_BATCHES)))
     query.awaitTermination()
     return read_parsed(spark, out_dir)
