@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import count_where
+from cohortkit.operators.lookup import attach_by_key
 from cohortkit.plans import features as ft
 from cohortkit.session import materialize
 from cohortkit.sources.passengers import INPUT_NAMES, combine_splits, conform, read_passengers
@@ -43,9 +44,18 @@ def _digests(train: DataFrame, test: DataFrame, parts: int) -> DataFrame:
     return stacked.groupBy(_part(parts).alias("part")).agg(F.sum(row).alias("digest"), F.count(F.lit(1)).alias("n_inputs"))
 
 
-def _row_and_ticket_features(combined: DataFrame) -> DataFrame:
-    """All features but those that need other tickets' rows: ages stay missing, titles as collapsed."""
-    return ft.attach_ticket_stats(ft.row_features(ft.titled(combined)), ft.ticket_stats(combined)).select(*ft.FEATURE_COLUMNS)
+def _row_and_ticket_features(combined: DataFrame, parts: int | None = None) -> DataFrame:
+    """All features but those that need other tickets' rows: ages stay missing, titles as collapsed.
+
+    With `parts`, rows of a `part` are brought together. What a row tells by
+    itself is added last, so that it is not moved.
+    """
+    counts = ["group_size", "num_na_survived", "num_survived"]
+    counted = attach_by_key(combined, ft.ticket_stats(combined), ["Ticket"], weight="group_size", values=counts)
+    if parts is not None:
+        # Rows of a part go to one file, or to several if one ticket has very many.
+        counted = counted.withColumn("part", _part(parts)).hint("rebalance", "part")
+    return ft.row_features(ft.titled(ft.shared_fate_flags(counted))).select(*ft.FEATURE_COLUMNS, *([] if parts is None else ["part"]))
 
 
 def _stored_rows(spark: SparkSession, table_dir: str, parts: DataFrame | None) -> DataFrame:
@@ -93,11 +103,9 @@ def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str, par
     if old is not None and not changed and kept.count() == old.count():
         return read_feature_table(spark, table_dir)
 
-    rows = materialize(combine_splits(train, test).where(_part(parts).isin(changed)))
+    rows = combine_splits(train, test).where(_part(parts).isin(changed))
     folder = f"parts/{uuid.uuid4().hex}"
-    # Rows of a part go to one file, or to several if one ticket has very many.
-    dealt = _row_and_ticket_features(rows).withColumn("part", _part(parts)).hint("rebalance", "part")
-    dealt.write.partitionBy("part").parquet(f"{table_dir}/{folder}")
+    _row_and_ticket_features(rows, parts).write.partitionBy("part").parquet(f"{table_dir}/{folder}")
     written = spark.createDataFrame([(part, folder) for part in changed], "part int, folder string")
     new = _stored_rows(spark, table_dir, written)
 

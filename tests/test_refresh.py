@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
-from cohortkit.plans.refresh import read_feature_table, refresh_feature_table
+from cohortkit.plans.refresh import _row_and_ticket_features, read_feature_table, refresh_feature_table
 from cohortkit.sources.passengers import combine_splits
 from cohortkit.sources.versions import read_table
 from fixture import fixture_tables
@@ -64,3 +64,10 @@ def test_refresh_to_and_from_empty_tables(spark, scratch_dir):
     refresh_feature_table(train, test, table)
     assert _rows(read_feature_table(spark, table)) == _rows(ft.feature_table(combine_splits(train, test)))
     assert refresh_feature_table(train.limit(0), test.limit(0), table).count() == 0
+
+
+def test_what_a_row_tells_by_itself_is_not_moved(spark):
+    rows = _row_and_ticket_features(combine_splits(*fixture_tables(spark)), parts=8)
+    after, before = rows._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    for name in ("title", "last_name", "deck", "age_na", "all_survived"):
+        assert f" AS {name}#" in after and f" AS {name}#" not in before
