@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cohortkit.plans import ticket_benefit
 from cohortkit.plans.ticket_benefit import compare_feature_sets
 from cohortkit.sources.passengers import tag_split
 from fixture import TRAIN_SCHEMA
@@ -45,3 +46,15 @@ def test_too_few_passengers(spark):
     one = _passengers(spark, 3).where("PassengerId = 1")
     assert [tuple(row)[1:] for row in compare_feature_sets(one).collect()] == [(1, 1, 0, 0)] * 2
     assert compare_feature_sets(one.limit(0)).count() == 0
+
+
+def test_own_values_are_hashed_once_for_all_models(spark, monkeypatch):
+    made, plain = [], ticket_benefit.FeatureHasher
+
+    def hasher(**settings):
+        made.append(settings["inputCols"])
+        return plain(**settings)
+
+    monkeypatch.setattr(ticket_benefit, "FeatureHasher", hasher)
+    assert compare_feature_sets(_passengers(spark, 60)).count() == 10
+    assert made == [ticket_benefit.PERSON]
