@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans import features as ft
 from cohortkit.plans.manifest import upsert_passengers
 from cohortkit.plans.merge import passenger_table_merge
-from cohortkit.session import materialize, stored, work_dir
+from cohortkit.session import stored, work_dir
 from cohortkit.sources.manifest import classify_lines, read_manifest_lines
 from cohortkit.sources.passengers import conform, load_combined, read_passengers, tag_split
 
@@ -51,8 +51,9 @@ def model_frame(features: DataFrame, *keep: str) -> DataFrame:
     return out
 
 
-def survival_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+def feature_pipeline() -> Pipeline:
+    """From the columns of `model_frame` to one vector; the categories are counted in one pass."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
@@ -61,13 +62,19 @@ def survival_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC], outputCol="features"
     )
-    model = LogisticRegression(maxIter=max_iter, regParam=reg_param, labelCol="label", featuresCol="features")
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler])
 
 
-def fit_survival_model(labelled: DataFrame) -> PipelineModel:
-    """Fit the pipeline on rows of `model_frame` that have a label."""
-    return survival_pipeline().fit(labelled.where(F.col("label").isNotNull()))
+def fit_survival_model(labelled: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> PipelineModel:
+    """Fit features and regression on rows of `model_frame` that have a label.
+
+    The regression reads its input several times, so the vectors are stored.
+    """
+    labelled = labelled.where(F.col("label").isNotNull())
+    to_features = feature_pipeline().fit(labelled)
+    vectors = stored(to_features.transform(labelled).select("label", "features"), "survival-features")
+    model = LogisticRegression(maxIter=max_iter, regParam=reg_param, labelCol="label", featuresCol="features").fit(vectors)
+    return PipelineModel(stages=[*to_features.stages, model])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -81,13 +88,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def stored_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs of the tables under `data_dir`, materialized once.
+    """The model inputs of the tables under `data_dir`, stored once.
 
-    Fitting reads its input once per indexer, once for the imputer and on
-    every optimizer iteration; reading a stored frame keeps those passes from
-    rebuilding the feature table each time.
+    Fitting reads its input for the categories, for the medians and for the
+    vectors; reading a stored frame keeps those passes from rebuilding the
+    feature table each time.
     """
-    return materialize(model_frame(ft.feature_table(load_combined(spark, data_dir))))
+    return stored(model_frame(ft.feature_table(load_combined(spark, data_dir))), "model-inputs")
 
 
 def survival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +155,10 @@ def manifest_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     as a job that scores later exports would.
     """
     train, _ = read_passengers(spark, data_dir)
-    labelled = materialize(tag_split(conform(train).distinct()))
+    labelled = stored(tag_split(conform(train).distinct()), "labelled-passengers")
     path = f"{work_dir(spark)}/survival-model-{uuid.uuid4().hex}"
-    fit_survival_model(materialize(model_frame(ft.feature_table(labelled)))).write().save(path)
-    merged = materialize(upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))))
+    fit_survival_model(stored(model_frame(ft.feature_table(labelled)), "model-inputs")).write().save(path)
+    merged = stored(upsert_passengers(classify_lines(read_manifest_lines(spark, data_dir))), "exported-passengers")
     return score_exports(PipelineModel.load(path), merged)
 
 

@@ -1,9 +1,11 @@
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
 from cohortkit.plans import manifest, prediction
 from cohortkit.plans.prediction import fit_survival_model, model_frame, predict
-from cohortkit.sources.passengers import load_combined
+from cohortkit.sources.passengers import combine_splits, load_combined
+from fixture import fixture_tables
 
 
 def test_held_out_accuracy_beats_the_majority_class(spark, data_root):
@@ -47,3 +49,9 @@ def test_predictions_are_graded_by_known_labels(spark):
     passengers = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1)], "PassengerId bigint, Survived int")
     graded = prediction.grade_predictions(predictions, passengers).orderBy("PassengerId")
     assert [tuple(row)[2:] for row in graded.collect()] == [(1, 1, True), (1, 0, False), (0, None, None)]
+
+
+def test_all_categories_are_counted_in_one_pass(spark):
+    model = fit_survival_model(model_frame(ft.feature_table(combine_splits(*fixture_tables(spark)))))
+    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    assert [stage.getInputCols() for stage in indexers] == [prediction.CATEGORICAL]
