@@ -4,7 +4,8 @@ A phrase of several words is looked for among all suffixes of the texts, each
 cut after its fourth word. How often its first two and three words stand
 together anywhere decides whether a suffix can start a frequent phrase. Those
 that can are dealt to tasks by their first three words, so that every phrase of
-that length or more is counted in one place.
+that length or more is counted in one place. Frequent pairs join them with their
+counts from the first step, one row for each.
 
 There, a quicksort with several keys parts the suffixes into those whose next
 word is smaller, equal or larger than that of a pivot. The equal ones are the
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,49 +34,78 @@ from cohortkit.session import stored
 
 # Punctuation and line breaks end a piece of text; blanks end a word.
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
+GAP = re.compile(rb"[\x20\x09.,;:!?\x0A-\x0D]")
+ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 MAX_WORDS = 4
-# Words that are sorted and counted at once, unless a single text has more.
+# Words that are sorted and counted at once, about, unless a single text has more.
 WORDS_AT_ONCE = 1_000_000
+BYTES_PER_WORD = 5
+# Bytes of text whose words are hashed at once.
+BYTES_AT_ONCE = 1 << 17
+# A number for each byte of a word, 0 for all others; BASE times INVERSE is 1 in 64 bits.
+LETTERS = np.array([0 if GAP.match(bytes([code])) else xxhash.xxh64_intdigest(bytes([code])) for code in range(256)], np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# Longer words, in bytes, are hashed one by one.
+LONG_WORD = 64
 # Bits of the table that tells which words can start a frequent phrase. Chance hits only cost time.
 TABLE_BITS = 1 << 26
 # Parts in which the phrases of a language are ranked before they are ranked together.
 RANKING_PARTS = 64
 
 
-class _Words(dict):
-    """Hashes of the words of one language as they come up; 0 for what ends a piece."""
-
-    def __init__(self, lang: str) -> None:
-        self.seed = xxhash.xxh64_intdigest(lang.encode())
-
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = 0 if word[0] in b".,;:!?\n\v\f\r" else xxhash.xxh64_intdigest(word, self.seed) or 1
-        return found
-
-
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, _Words], np.ndarray]]:
-    """Word hashes of whole texts, with 0 between pieces and three of them at the end, and the words of each language."""
+def _hashes(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where words and ends of pieces start in a text, and the hashes of the words; 0 for the end of a piece."""
+    seed, places, hashes, start = np.uint64(xxhash.xxh64_intdigest(lang.encode())), [], [], 0
+    while start < len(text):
+        # Parts end in front of a blank or a punctuation mark, so no word is cut.
+        gap = GAP.search(text, start + BYTES_AT_ONCE)
+        end = gap.start() if gap else len(text)
+        codes = np.frombuffer(text, np.uint8, end - start, start)
+        inside = LETTERS[codes] > 0
+        begins = ENDS_PIECE[codes] | inside
+        begins[1:] &= ~(inside[1:] & inside[:-1])
+        at = np.flatnonzero(begins)
+        if len(at):
+            # The sum of a word's letters, each times a power of BASE that tells its place in the word.
+            powers, inverses = (np.full(len(codes), base).cumprod() for base in (BASE, INVERSE))
+            found = np.add.reduceat(LETTERS[codes] * powers, at) * inverses[at]
+            for i in np.flatnonzero(np.diff(at, append=len(codes)) > LONG_WORD).tolist():
+                # Such sums may be equal for different words of a thousand letters.
+                word = TOKEN.match(text, start + int(at[i]))[0]
+                if len(word) > LONG_WORD:
+                    found[i] = xxhash.xxh64_intdigest(word)
+            found = (found ^ seed) * BASE
+            found = (found ^ found >> np.uint64(32)) * BASE
+            places.append(at + start)
+            hashes.append(np.where(inside[at], np.maximum(found ^ found >> np.uint64(29), np.uint64(1)), np.uint64(0)))
+        start = end
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray]]:
+    """A language, whole texts in lower case, and places and hashes of their words, with 0 between pieces and three of them at the end."""
     for batch in batches:
-        words: dict[str, _Words] = {}
-        held, size = [], 0
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-            if lang not in words:
-                words[lang] = _Words(lang)
-            tokens = TOKEN.findall(text.as_py().encode().lower())
-            held += [np.fromiter(map(words[lang].__getitem__, tokens), np.uint64, len(tokens)), np.zeros(1, np.uint64)]
-            size += len(tokens)
-            if size > WORDS_AT_ONCE:
-                yield words, np.concatenate([*held, np.zeros(2, np.uint64)])
-                words, held, size = {}, [], 0
-        if size:
-            yield words, np.concatenate([*held, np.zeros(2, np.uint64)])
+        rows = batch.sort_by("lang")
+        for lang, texts in groupby(zip(rows.column("lang").to_pylist(), rows.column("text"), strict=True), itemgetter(0)):
+            held, size = [], 0
+            for _, text in texts:
+                held.append(text.as_py().encode().lower())
+                size += len(held[-1])
+                if size > WORDS_AT_ONCE * BYTES_PER_WORD:
+                    joined = b"\n".join([*held, b"\n\n"])
+                    yield lang, joined, *_hashes(joined, lang)
+                    held, size = [], 0
+            if held:
+                joined = b"\n".join([*held, b"\n\n"])
+                yield lang, joined, *_hashes(joined, lang)
 
 
 def phrase_id(*words: np.ndarray) -> np.ndarray:
     """One number for each sequence of word hashes; that of a single word is its hash."""
     found = words[0]
     for word in words[1:]:
-        found = (found ^ found >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word
+        found = (found ^ found >> np.uint64(29)) * BASE + word
     return found
 
 
@@ -81,11 +113,11 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """id, lang, word and n, the number of times it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, sequence in _sequences(batches):
-            found, counts = np.unique(sequence[sequence > 0], return_counts=True)
-            names = {number: (lang, word.decode()) for lang, own in words.items() for word, number in own.items()}
-            langs, texts = zip(*(names[number] for number in found.tolist()), strict=True) if len(found) else ((), ())
-            columns = [pa.array(found.view(np.int64)), pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(counts)]
+        for lang, text, places, sequence in _sequences(batches):
+            # The first is 0, which each sequence ends with.
+            found, firsts, counts = (column[1:] for column in np.unique(sequence, return_index=True, return_counts=True))
+            words = [TOKEN.match(text, place)[0].decode() for place in places[firsts].tolist()]
+            columns = [pa.array(found.view(np.int64)), pa.array([lang] * len(words), pa.string()), pa.array(words, pa.string()), pa.array(counts)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "word", "n"])
 
     counted = texts.mapInArrow(count, "id bigint, lang string, word string, n bigint")
@@ -114,38 +146,62 @@ def _possible(sequence: np.ndarray, table: np.ndarray, n_words: int) -> np.ndarr
     return places
 
 
-def _add_frequent(texts: DataFrame, table: np.ndarray, n_words: int, min_count: int) -> np.ndarray:
-    """`table` with a bit set for each frequent phrase of so many words; it must hold the shorter ones."""
+def _frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+    """Words a and b of each frequent pair, and n, the number of times it occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, sequence in _sequences(batches):
+            places = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
+            _, firsts, counts = np.unique(_ids(sequence, places, 2), return_index=True, return_counts=True)
+            columns = [sequence[places[firsts] + i].view(np.int64) for i in range(2)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, counts)], ["a", "b", "n"])
+
+    return texts.mapInArrow(count, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+
+def _pair_ids(pairs: DataFrame) -> DataFrame:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = phrase_id(*(column.to_numpy(zero_copy_only=False).view(np.uint64) for column in batch.columns))
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64))], ["id"])
+
+    return pairs.select("a", "b").mapInArrow(number, "id bigint")
+
+
+def _frequent_triples(texts: DataFrame, table: np.ndarray, min_count: int) -> DataFrame:
+    """id of each frequent phrase of three words; `table` must hold the pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sequence in _sequences(batches):
-            ids, counts = np.unique(_ids(sequence, _possible(sequence, table, n_words), n_words), return_counts=True)
+        for *_, sequence in _sequences(batches):
+            ids, counts = np.unique(_ids(sequence, _possible(sequence, table, 3), 3), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["id", "n"])
 
-    frequent = texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("id")
+
+
+def _with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """`table` with a bit set for the id of each phrase."""
     bit = F.pmod("id", F.lit(TABLE_BITS))
     set_bit = F.expr(f"shiftleft(1L, cast(pmod(id, {TABLE_BITS}) % 64 as int))")
-    found = frequent.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(set_bit).alias("bits")).toArrow()
+    found = phrases.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(set_bit).alias("bits")).toArrow()
     added = table.copy()
     added[found.column("place").to_numpy()] |= found.column("bits").to_numpy()
     return added
 
 
 def _suffixes(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """Words a to d and n: pairs, and suffixes of three or four words, that may be frequent; 0 stands for no word."""
+    """Words a to d and n: suffixes of three or four words that may be frequent; 0 stands for no word."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sequence in _sequences(batches):
-            for n_words in (2, 3):
-                places = _possible(sequence, table, n_words)
-                places = places[_listed(table, _ids(sequence, places, n_words))]
-                words = [sequence[places + i] if i < n_words else np.zeros(len(places), np.uint64) for i in range(MAX_WORDS)]
-                if n_words == 3:
-                    goes_on = np.isin(places, _possible(sequence, table, 4), assume_unique=True)
-                    words[3][goes_on] = sequence[places[goes_on] + 3]
-                _, firsts, counts = np.unique(phrase_id(*words), return_index=True, return_counts=True)
-                columns = [*(word[firsts].view(np.int64) for word in words), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "c", "d", "n"])
+        for *_, sequence in _sequences(batches):
+            places = _possible(sequence, table, 3)
+            places = places[_listed(table, _ids(sequence, places, 3))]
+            words = [*(sequence[places + i] for i in range(3)), np.zeros(len(places), np.uint64)]
+            goes_on = np.isin(places, _possible(sequence, table, MAX_WORDS), assume_unique=True)
+            words[3][goes_on] = sequence[places[goes_on] + 3]
+            _, firsts, counts = np.unique(phrase_id(*words), return_index=True, return_counts=True)
+            columns = [*(word[firsts].view(np.int64) for word in words), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "c", "d", "n"])
 
     return texts.mapInArrow(cut, "a bigint, b bigint, c bigint, d bigint, n bigint")
 
@@ -233,10 +289,11 @@ def collocations(documents: DataFrame, min_count: int = 30, top: int = 2_000, he
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     words = stored(_word_counts(texts), "words")
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    for n_words in (2, 3):
-        table = _add_frequent(texts, table, n_words, min_count)
-    phrases = stored(_frequent_phrases(_suffixes(texts, table), min_count), "frequent-phrases")
+    pairs = stored(_frequent_pairs(texts, min_count), "frequent-pairs")
+    table = _with_bits(np.zeros(TABLE_BITS // 64, np.int64), _pair_ids(pairs))
+    table = _with_bits(table, _frequent_triples(texts, table, min_count))
+    suffixes = _suffixes(texts, table).unionByName(pairs.select("a", "b", F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d"), "n"))
+    phrases = stored(_frequent_phrases(suffixes, min_count), "frequent-phrases")
 
     frequent = words.where(F.col("n") >= min_count)
     scores = _weakest_cuts(phrases, frequent.select("id", "n").unionByName(phrases.select("id", F.col("a").alias("n"))))

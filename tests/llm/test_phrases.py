@@ -51,6 +51,7 @@ def made_up(seed, n):
 @pytest.mark.parametrize(("at_once", "top"), [(2_000_000, 2_000), (50, 20)])
 def test_phrases_equal_counts_in_memory(spark, monkeypatch, at_once, top):
     monkeypatch.setattr(phrases, "WORDS_AT_ONCE", at_once)
+    monkeypatch.setattr(phrases, "BYTES_AT_ONCE", at_once)
     rows = [*made_up(1, 300), ("en", None), ("en", ""), ("en", " . ,\n"), ("xx", "alone"), *[("fr", "un deux trois")] * 40]
     table = spark.createDataFrame([(i, text, lang, "made up", 1, "x", 2) for i, (lang, text) in enumerate(rows)], SCHEMA).repartition(3)
     got = sorted(tuple(row) for row in phrases.collocations(table, min_count=12, top=top).collect())
@@ -58,6 +59,21 @@ def test_phrases_equal_counts_in_memory(spark, monkeypatch, at_once, top):
     assert len(got) > 30
 
 
+def test_words_have_hashes_of_their_own_wherever_they_stand(monkeypatch):
+    monkeypatch.setattr(phrases, "BYTES_AT_ONCE", 20)
+    # Two made-up words of 4,096 letters, in which plain sums of powers would be equal.
+    even = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    odd = even.translate(str.maketrans("ab", "ba"))
+    text = f"  ab ba, ab\t{even}. {odd} größer\x00 ab {odd}  \n{even} ba\n\n\n".encode()
+    places, hashes = phrases._hashes(text, "en")
+    tokens = [(match.start(), match[0]) for match in phrases.TOKEN.finditer(text)]
+    assert places.tolist() == [place for place, _ in tokens]
+    assert [number == 0 for number in hashes.tolist()] == [token in (b",", b".", b"\n") for _, token in tokens]
+    pairs = {(token, number) for (_, token), number in zip(tokens, hashes.tolist(), strict=True) if number}
+    assert len(pairs) == len({token for token, _ in pairs}) == len({number for _, number in pairs}) == 5
+    assert not {number for _, number in pairs} & set(phrases._hashes(text, "de")[1].tolist())
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -69,6 +85,17 @@ def test_a_full_table_changes_nothing(spark, monkeypatch):
     assert sorted(tuple(row) for row in phrases.collocations(table, min_count=5).collect()) == expected(rows, 5, 2_000)
 
 
+def test_each_pair_is_dealt_out_once_however_long_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 50)
+    dealt, mine = [], phrases._frequent_phrases
+    monkeypatch.setattr(phrases, "_frequent_phrases", lambda suffixes, min_count: dealt.append(suffixes) or mine(suffixes, min_count))
+    rows = made_up(3, 200)
+    table = spark.createDataFrame([(i, text, lang, "made up", 1, "x", 2) for i, (lang, text) in enumerate(rows)], SCHEMA)
+    phrases.collocations(table, min_count=12)
+    pairs = sorted(row.n for row in dealt[0].where("c = 0").collect())
+    assert pairs == sorted(a for counts in counted(rows).values() for phrase, a in counts.items() if len(phrase) == 2 and a >= 12)
+
+
 def test_sorting_finds_all_frequent_beginnings():
     draw = np.random.default_rng(1)
     words = draw.integers(1, 4, (500, 4)).astype(np.uint64)
