@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than they do apart.
 
-A phrase of several words is looked for among all suffixes of the texts, each
-cut after its fourth word. How often its first two and three words stand
-together anywhere decides whether a suffix can start a frequent phrase. Those
-that can are dealt to tasks by their first three words, so that every phrase of
-that length or more is counted in one place. Frequent pairs join them with their
-counts from the first step, one row for each.
+Phrases of two, three and four words are counted one length after the other, as
+only a phrase whose shorter parts are all frequent can be frequent itself. What
+is counted for two and three words is final and goes on as one row a phrase. For
+four words, all suffixes of the texts that may start with a frequent phrase are
+cut after their fourth word and dealt to tasks by their first three words, so
+that every phrase is counted in one place.
 
 There, a quicksort with several keys parts the suffixes into those whose next
 word is smaller, equal or larger than that of a pivot. The equal ones are the
@@ -36,7 +36,8 @@ from cohortkit.session import stored
 TOKEN = re.compile(rb"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 GAP = re.compile(rb"[\x20\x09.,;:!?\x0A-\x0D]")
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-MAX_WORDS = 4
+# Columns for the words of a phrase.
+WORDS = ["a", "b", "c", "d"]
 # Words that are sorted and counted at once, about, unless a single text has more.
 WORDS_AT_ONCE = 1_000_000
 BYTES_PER_WORD = 5
@@ -86,18 +87,19 @@ def _hashes(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray]:
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray]]:
     """A language, whole texts in lower case, and places and hashes of their words, with 0 between pieces and three of them at the end."""
     for batch in batches:
-        rows = batch.sort_by("lang")
-        for lang, texts in groupby(zip(rows.column("lang").to_pylist(), rows.column("text"), strict=True), itemgetter(0)):
+        langs, texts = batch.column("lang").to_pylist(), batch.column("text")
+        for lang, rows in groupby(sorted(range(len(langs)), key=langs.__getitem__), langs.__getitem__):
             held, size = [], 0
-            for _, text in texts:
-                held.append(text.as_py().encode().lower())
+            for row in rows:
+                held.append(texts[row].as_py().encode().lower())
                 size += len(held[-1])
                 if size > WORDS_AT_ONCE * BYTES_PER_WORD:
                     joined = b"\n".join([*held, b"\n\n"])
-                    yield lang, joined, *_hashes(joined, lang)
                     held, size = [], 0
+                    yield lang, joined, *_hashes(joined, lang)
             if held:
                 joined = b"\n".join([*held, b"\n\n"])
+                held = []
                 yield lang, joined, *_hashes(joined, lang)
 
 
@@ -146,37 +148,38 @@ def _possible(sequence: np.ndarray, table: np.ndarray, n_words: int) -> np.ndarr
     return places
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> DataFrame:
-    """Words a and b of each frequent pair, and n, the number of times it occurs."""
+def _phrase_counts(texts: DataFrame, table: np.ndarray, n_words: int) -> DataFrame:
+    """Words of phrases that may be frequent, from a on, and n, how often some of the texts hold them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, sequence in _sequences(batches):
-            places = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
-            _, firsts, counts = np.unique(_ids(sequence, places, 2), return_index=True, return_counts=True)
-            columns = [sequence[places[firsts] + i].view(np.int64) for i in range(2)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, counts)], ["a", "b", "n"])
+    `table` must hold all frequent phrases of two words or more that are shorter.
+    """
+    names = [*WORDS[:n_words], "n"]
 
-    return texts.mapInArrow(count, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    def count(sequence: np.ndarray) -> pa.RecordBatch:
+        places = _possible(sequence, table, n_words)
+        _, firsts, counts = np.unique(_ids(sequence, places, n_words), return_index=True, return_counts=True)
+        places = places[firsts]
+        return pa.RecordBatch.from_arrays([*(pa.array(sequence[places + i].view(np.int64)) for i in range(n_words)), pa.array(counts)], names)
 
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Nothing of one sequence is held while the next one is made.
+        return map(count, map(itemgetter(-1), _sequences(batches)))
 
-def _pair_ids(pairs: DataFrame) -> DataFrame:
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = phrase_id(*(column.to_numpy(zero_copy_only=False).view(np.uint64) for column in batch.columns))
-            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64))], ["id"])
+    return texts.mapInArrow(count_all, ", ".join(f"{name} bigint" for name in names))
 
-    return pairs.select("a", "b").mapInArrow(number, "id bigint")
 
+def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
+    """Each frequent phrase once, n being the number of times it occurs."""
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
-def _frequent_triples(texts: DataFrame, table: np.ndarray, min_count: int) -> DataFrame:
-    """id of each frequent phrase of three words; `table` must hold the pairs."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, sequence in _sequences(batches):
-            ids, counts = np.unique(_ids(sequence, _possible(sequence, table, 3), 3), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], ["id", "n"])
+def _phrase_ids(phrases: DataFrame) -> DataFrame:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = phrase_id(*(column.to_numpy(zero_copy_only=False).view(np.uint64) for column in batch.columns))
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64))], ["id"])
 
-    return texts.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("id")
+    return phrases.drop("n").mapInArrow(number, "id bigint")
 
 
 def _with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
@@ -189,23 +192,6 @@ def _with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
     return added
 
 
-def _suffixes(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """Words a to d and n: suffixes of three or four words that may be frequent; 0 stands for no word."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, sequence in _sequences(batches):
-            places = _possible(sequence, table, 3)
-            places = places[_listed(table, _ids(sequence, places, 3))]
-            words = [*(sequence[places + i] for i in range(3)), np.zeros(len(places), np.uint64)]
-            goes_on = np.isin(places, _possible(sequence, table, MAX_WORDS), assume_unique=True)
-            words[3][goes_on] = sequence[places[goes_on] + 3]
-            _, firsts, counts = np.unique(phrase_id(*words), return_index=True, return_counts=True)
-            columns = [*(word[firsts].view(np.int64) for word in words), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["a", "b", "c", "d", "n"])
-
-    return texts.mapInArrow(cut, "a bigint, b bigint, c bigint, d bigint, n bigint")
-
-
 def frequent_sequences(words: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[tuple[int, int, int]]:
     """A row, a number of words and a count for all that at least `min_count` rows begin with.
 
@@ -238,11 +224,12 @@ def _frequent_phrases(suffixes: DataFrame, min_count: int) -> DataFrame:
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (*words, counts), _ in whole_runs(batches, n_keys=3):
             matrix, found = np.stack(words, axis=1).view(np.uint64), []
-            pair = matrix[:, 2] == 0
-            for rows, shortest in ((np.flatnonzero(pair), 2), (np.flatnonzero(~pair), 3)):
-                # Shorter phrases also go on elsewhere, so they are not counted here.
-                for row, length, total in frequent_sequences(matrix[rows], counts[rows], min_count) if len(rows) else ():
-                    if length >= shortest:
+            sizes = np.count_nonzero(matrix, axis=1)
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                # Shorter phrases have rows of their own, so they are not counted here.
+                for row, length, total in frequent_sequences(matrix[rows], counts[rows], min_count):
+                    if length == size:
                         phrase = matrix[rows[row] : rows[row] + 1, :length].T
                         part = {(i, j): phrase_id(*phrase[i:j]).view(np.int64)[0] for i in range(length) for j in range(i + 1, length + 1)}
                         found.append(
@@ -289,10 +276,13 @@ def collocations(documents: DataFrame, min_count: int = 30, top: int = 2_000, he
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     words = stored(_word_counts(texts), "words")
-    pairs = stored(_frequent_pairs(texts, min_count), "frequent-pairs")
-    table = _with_bits(np.zeros(TABLE_BITS // 64, np.int64), _pair_ids(pairs))
-    table = _with_bits(table, _frequent_triples(texts, table, min_count))
-    suffixes = _suffixes(texts, table).unionByName(pairs.select("a", "b", F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d"), "n"))
+    table, frequent_parts = np.zeros(TABLE_BITS // 64, np.int64), []
+    for n_words in range(2, len(WORDS)):
+        frequent_parts.append(stored(_frequent(_phrase_counts(texts, table, n_words), min_count), f"frequent-{n_words}-words"))
+        table = _with_bits(table, _phrase_ids(frequent_parts[-1]))
+    suffixes = _phrase_counts(texts, table, len(WORDS))
+    for part in frequent_parts:
+        suffixes = suffixes.unionByName(part.withColumns({word: F.lit(0).cast("bigint") for word in WORDS if word not in part.columns}))
     phrases = stored(_frequent_phrases(suffixes, min_count), "frequent-phrases")
 
     frequent = words.where(F.col("n") >= min_count)

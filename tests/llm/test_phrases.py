@@ -96,6 +96,21 @@ def test_each_pair_is_dealt_out_once_however_long_the_corpus(spark, monkeypatch)
     assert pairs == sorted(a for counts in counted(rows).values() for phrase, a in counts.items() if len(phrase) == 2 and a >= 12)
 
 
+def test_phrases_of_three_words_are_dealt_out_once_and_longer_ones_only_if_their_parts_are_frequent(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 50)
+    dealt, mine = [], phrases._frequent_phrases
+    monkeypatch.setattr(phrases, "_frequent_phrases", lambda suffixes, min_count: dealt.append(suffixes) or mine(suffixes, min_count))
+    rows = made_up(3, 200)
+    table = spark.createDataFrame([(i, text, lang, "made up", 1, "x", 2) for i, (lang, text) in enumerate(rows)], SCHEMA)
+    phrases.collocations(table, min_count=12)
+    every = [(phrase, a, counts) for counts in counted(rows).values() for phrase, a in counts.items()]
+    triples = sorted(row.n for row in dealt[0].where("c != 0 and d = 0").collect())
+    assert triples == sorted(a for phrase, a, _ in every if len(phrase) == 3 and a >= 12)
+    longer = sorted(row.n for row in dealt[0].where("d != 0").groupBy("a", "b", "c", "d").agg({"n": "sum"}).toDF("a", "b", "c", "d", "n").collect())
+    assert longer == sorted(a for phrase, a, counts in every if len(phrase) == 4 and min(counts[phrase[:3]], counts[phrase[1:]]) >= 12)
+    assert len(triples) > 10 and len(longer) > 10
+
+
 def test_sorting_finds_all_frequent_beginnings():
     draw = np.random.default_rng(1)
     words = draw.integers(1, 4, (500, 4)).astype(np.uint64)
