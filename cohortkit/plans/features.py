@@ -16,6 +16,8 @@ one join that brings ticket counts back to rows whose ticket is not hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,10 @@ FEATURE_COLUMNS = [
     "all_died",
 ]
 
+# What `ticket_stats` counts per ticket, and the flags that follow from the counts.
+TICKET_COUNTS = ["group_size", "num_na_survived", "num_survived"]
+TICKET_FLAGS = ["all_survived", "all_died"]
+
 # Titles the collapse keeps, by sex, and the title given otherwise.
 KEPT_TITLES = {"male": ["Mr.", "Master."], "female": ["Miss.", "Mrs."]}
 DEFAULT_TITLE = {"male": "Mr.", "female": "Mrs."}
@@ -177,21 +183,19 @@ def row_features(df: DataFrame) -> DataFrame:
     return with_surname(with_family_size(df).withColumn("deck", F.substring(F.col("Cabin"), 1, 1)))
 
 
-def attach_ticket_stats(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def attach_ticket_stats(df: DataFrame, stats: DataFrame | None = None, values: Sequence[str] = (*TICKET_COUNTS, *TICKET_FLAGS)) -> DataFrame:
     stats = stats if stats is not None else ticket_stats(df)
-    return attach_by_key(
-        df,
-        stats,
-        ["Ticket"],
-        weight="group_size",
-        values=["group_size", "num_na_survived", "num_survived", "all_survived", "all_died"],
-    )
+    return attach_by_key(df, stats, ["Ticket"], weight="group_size", values=values)
 
 
 def feature_table(combined: DataFrame) -> DataFrame:
-    """Every input column plus all derived features, one row per combined row."""
-    stats = ticket_stats(combined)
-    out = attach_ticket_stats(row_features(imputed(combined)), stats)
+    """Every input column plus all derived features, one row per combined row.
+
+    Attaching ticket counts moves the rows, so what follows from the counts or
+    from the row itself is derived afterwards.
+    """
+    counted = attach_ticket_stats(imputed(combined), ticket_stats(combined), TICKET_COUNTS)
+    out = shared_fate_flags(row_features(counted))
     return out.select(*FEATURE_COLUMNS, *[c for c in out.columns if c not in FEATURE_COLUMNS])
 
 

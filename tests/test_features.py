@@ -1,8 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
-from cohortkit.sources.passengers import combine_splits
+from cohortkit.sources.passengers import INPUT_COLUMNS, combine_splits
 from fixture import fixture_tables
 
 # (PassengerId, title, Age, age_estimated, group_size, family_size, deck, last_name, all_survived, all_died)
@@ -90,3 +92,29 @@ def test_null_keys_join_each_other(spark):
     table = spark.createDataFrame([(None, 10, 2), ("a", 20, 1)], "k STRING, v INT, n BIGINT")
     got = attach_by_key(rows, table, ["k"], weight="n", values=["v"]).orderBy("id").collect()
     assert [r["v"] for r in got] == [10, 20, 10]
+
+
+def test_derived_columns_are_not_moved_to_their_tickets(spark):
+    plan = ft.feature_table(combine_splits(*fixture_tables(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    after, before = re.split(r"Join LeftOuter, .*Ticket#\d+ <=> ", plan, maxsplit=1)
+    for name in ("last_name", "deck", "family_size", "all_survived", "all_died"):
+        assert f" AS {name}#" in after and f" AS {name}#" not in before
+
+
+def test_features_of_missing_and_empty_values(spark):
+    train, test = fixture_tables(spark)
+    # Made-up rows: all values missing, an id that comes twice, and empty texts. The first and last have no title or class, so they share a mean age.
+    odd = spark.createDataFrame(
+        [(None,) * 12, (1, 1, 3, None, "female", None, None, 0, None, None, None, None), (98, 0, None, "", "", 5.5, 0, 0, "", 0.0, "", "")],
+        ", ".join(f"{name} {kind}" for name, kind in INPUT_COLUMNS),
+    )
+    out = ft.feature_table(combine_splits(train.unionByName(odd), test))
+    got = out.where("Name IS NULL OR Name = ''").orderBy("PassengerId").select(
+        "PassengerId", "Age", "age_estimated", "title", "family_size", "deck", "last_name", *ft.TICKET_COUNTS, *ft.TICKET_FLAGS
+    )
+    assert [tuple(row) for row in got.collect()] == [
+        (None, 5.5, "imputed", None, None, None, None, 2, 1, 1, "NO", "NO"),
+        (1, 32.0, "imputed", "Mrs.", None, None, None, 2, 1, 1, "NO", "NO"),
+        (98, 5.5, "YES", None, 1, "", None, 1, 0, 0, "NO", "YES"),
+    ]
+    assert out.count() == 25
