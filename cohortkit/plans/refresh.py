@@ -89,6 +89,11 @@ def change_counts(old: DataFrame, new: DataFrame, key: str = "PassengerId") -> D
     )
 
 
+def _n_rows(entries: DataFrame) -> F.Column:
+    """The number of table rows in some parts, as the list of parts has it."""
+    return F.coalesce(entries.select(F.explode("ages.n_rows").alias("n")).agg(F.sum("n")).scalar(), F.lit(0))
+
+
 def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str, parts: int = PARTS) -> DataFrame:
     """Bring the feature table in `table_dir` up to date with `train` and `test`; returns it as written.
 
@@ -115,9 +120,13 @@ def refresh_feature_table(train: DataFrame, test: DataFrame, table_dir: str, par
     ages = ages.groupBy("part").agg(F.collect_list(F.struct("title", "Pclass", "total", "n_known", "n_rows")).alias("ages"))
     entries = digests.join(written, "part").join(ages, "part").select("part", "digest", "n_inputs", "folder", "ages")
     replaced = _stored_rows(spark, table_dir, None if old is None else old.join(same.select("part"), "part", "left_anti"))
-    untouched = F.lit(0) if kept is None else F.coalesce(kept.select(F.explode("ages.n_rows").alias("n")).agg(F.sum("n")).scalar(), F.lit(0))
-    counts = change_counts(replaced, new).withColumn("unchanged", F.col("unchanged") + untouched)
-    replace_table(entries if kept is None else entries.unionByName(kept.select(*entries.columns)), table_dir, describe=lambda *_: counts)
+    if old is None:
+        # All rows of a first load are added. The list of parts counts them, so they aren't read again to be compared.
+        counts = change_counts(replaced, new.limit(0))
+        replace_table(entries, table_dir, describe=lambda _, listed: counts.withColumn("added", _n_rows(listed)))
+    else:
+        counts = change_counts(replaced, new).withColumn("unchanged", F.col("unchanged") + _n_rows(kept))
+        replace_table(entries.unionByName(kept.select(*entries.columns)), table_dir, describe=lambda *_: counts)
     return read_feature_table(spark, table_dir)
 
 

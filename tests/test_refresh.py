@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cohortkit.plans import features as ft
+from cohortkit.plans import refresh
 from cohortkit.plans.refresh import _row_and_ticket_features, read_feature_table, refresh_feature_table
 from cohortkit.sources.passengers import combine_splits
 from cohortkit.sources.versions import read_table
@@ -71,3 +72,17 @@ def test_what_a_row_tells_by_itself_is_not_moved(spark):
     after, before = rows._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
     for name in ("title", "last_name", "deck", "age_na", "all_survived"):
         assert f" AS {name}#" in after and f" AS {name}#" not in before
+
+
+def test_a_first_load_compares_no_rows(spark, scratch_dir, monkeypatch):
+    compared, count = [], refresh.change_counts
+    monkeypatch.setattr(refresh, "change_counts", lambda old, new: compared.append(new) or count(old, new))
+    train, test = fixture_tables(spark)
+    # Made-up rows: copies, an id that comes twice, and a passenger without id and ticket.
+    odd = train.limit(2).unionByName(train.limit(1).withColumn("Ticket", F.lit("NEW 1")))
+    odd = odd.unionByName(train.limit(1).withColumn("PassengerId", F.lit(None)).withColumn("Ticket", F.lit(None)))
+    table = f"{scratch_dir}/features"
+    assert refresh_feature_table(train.unionByName(odd), test, table).count() == 24
+    assert [new.isEmpty() for new in compared] == [True]
+    log = spark.read.parquet(f"{table}/log").select("added", "replaced", "removed", "unchanged").collect()
+    assert [tuple(row) for row in log] == [(24, 0, 0, 0)]
