adjusted_survival: move only the columns that are counted

Symptom: Passengers were moved with every feature, names and cabins included, to attach ticket counts, and again with all counted features to find couples.
Evidence: Over 0.08 GB of passenger tables, 661 MB were shuffled, 307 MB of it for ticket counts and 86 MB for couples; the largest task held 113 MB.
Fix: Columns that nothing counts are dropped before the rows are stored, and couples are counted apart from the other features, so that their join moves only ids, surnames and what tells the expected rate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 1278 s, shuffle 6.74 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6496 -> 6445 s, shuffle 40.49 -> 28.00 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1491 -> 1418 s, shuffle 6.74 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,6 +21,7 @@ from cohortkit.session import materialize
 
 MAX_COHORT_FEATURES = 3
 ADJUSTED_FEATURES = ["Embarked", "title", "deck", "family_size", "group_size", "ticket_prefix", "couple"]
+STRATA = ["Sex", "Pclass"]
 COUPLE_KEY = ["PassengerId", "last_name", "Sex"]
 
 
@@ -103,8 +104,16 @@ def with_couple(rows: DataFrame) -> DataFrame:
 
 
 def adjusted_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether port, title, deck, family, ticket or marriage matter beyond sex and class."""
-    return adjusted_rates(with_couple(materialize(feature_rows(spark, data_dir))), ADJUSTED_FEATURES, ["Sex", "Pclass"])
+    """Whether port, title, deck, family, ticket or marriage matter beyond sex and class.
+
+    Finding couples moves rows by surname and id. Each feature is counted by
+    itself, so only what the couples need is moved, and the other features are
+    counted where the rows lie.
+    """
+    of_rows = [name for name in ADJUSTED_FEATURES if name != "couple"]
+    needed = dict.fromkeys([*STRATA, *of_rows, *COUPLE_KEY, *couples.MEMBER_FIELDS])
+    rows = materialize(feature_rows(spark, data_dir).select(*needed))
+    return adjusted_rates(rows, of_rows, STRATA).unionByName(adjusted_rates(with_couple(rows), ["couple"], STRATA))
 
 
 ADJUSTED_SURVIVAL_SQL = ft.with_features(f""", labelled AS MATERIALIZED (
